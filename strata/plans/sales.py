@@ -451,3 +451,86 @@ UNION ALL
 SELECT 'seller', seller_id, 'seller_sales_value', CAST(round(sum(CAST(price AS DECIMAL(20,2))), 2) AS DOUBLE)
 FROM ({LINES_SQL}) GROUP BY seller_id
 """
+
+
+# --- diagnostic_workflow -------------------------------------------------------------------
+
+DIAGNOSTIC_STEPS = ["revenue", "order_count", "aov", "period_comparison", "category_contribution"]
+
+
+def build_diagnostic_workflow(market_orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Five diagnostic steps over one base of joined lines, as (step, key, metric, value, status).
+
+    Steps run in order; if a step cannot be planned, later steps are left out
+    and every row carries status PARTIAL_SUCCESS.
+    """
+    base = build_joined_lines(market_orders, order_items).select(
+        "order_id", "product_id", F.col("price").cast("decimal(20,2)").alias("p"),
+        year_month("order_purchase_timestamp").alias("year_month"))
+
+    def revenue():
+        return base.agg(F.lit("revenue").alias("step"), F.lit("all").alias("key"), F.lit("revenue").alias("metric"),
+                        round_half_up(F.sum("p"), 2).alias("value"))
+
+    def order_count():
+        return base.agg(F.lit("order_count").alias("step"), F.lit("all").alias("key"),
+                        F.lit("orders").alias("metric"), F.count_distinct("order_id").cast("double").alias("value"))
+
+    def aov_series():
+        return base.groupBy("year_month").agg(
+            round_half_up(F.sum("p") / F.count_distinct("order_id"), 2).alias("value"))
+
+    def aov():
+        return aov_series().select(F.lit("aov").alias("step"), F.col("year_month").alias("key"),
+                                   F.lit("aov").alias("metric"), "value")
+
+    def comparison():
+        pc = A.period_comparison(aov_series(), "year_month", "value")
+        return pc.select(F.explode(F.array(
+            F.struct(F.lit("absolute_change").alias("metric"), F.col("absolute_change").alias("value")),
+            F.struct(F.lit("pct_change").alias("metric"), F.col("pct_change").alias("value")))).alias("m")) \
+            .select(F.lit("period_comparison").alias("step"), F.lit("all").alias("key"), "m.metric", "m.value")
+
+    def contribution():
+        cat = base.join(products.select("product_id", "product_category_name"), "product_id") \
+            .groupBy("product_category_name").agg(F.sum("p").alias("v"))
+        c = A.contribution(cat, "product_category_name", "v")
+        return c.select(F.lit("category_contribution").alias("step"), F.col("product_category_name").alias("key"),
+                        F.lit("contribution_pct").alias("metric"), F.col("contribution_pct").alias("value"))
+
+    parts, status = [], "SUCCESS"
+    for step in (revenue, order_count, aov, comparison, contribution):
+        try:
+            parts.append(step())
+        except Exception:  # a failed step leaves the later steps out
+            status = "PARTIAL_SUCCESS"
+            break
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("value", F.col("value").cast("double")).withColumn("status", F.lit(status))
+
+
+def diagnostic_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue diagnostic: revenue, orders, monthly order value, first-vs-last change, category shares."""
+    s = Sources(spark, source_dir)
+    return build_diagnostic_workflow(s.market_orders, s.order_items, s.products)
+
+
+DIAGNOSTIC_WORKFLOW_SQL = f"""
+WITH b AS (SELECT order_id, product_id, CAST(price AS DECIMAL(20,2)) AS p,
+                  strftime(order_purchase_timestamp, '%Y-%m') AS year_month FROM ({JOINED_LINES_SQL})),
+a AS (SELECT year_month, {R2.format(x='sum(p) / count(DISTINCT order_id)')} AS value FROM b GROUP BY 1),
+pc AS (SELECT arg_min(value, year_month) AS f, arg_max(value, year_month) AS l FROM a),
+c AS (SELECT product_category_name, coalesce(sum(p), 0) AS v FROM b JOIN products USING (product_id) GROUP BY 1)
+SELECT 'revenue' AS step, 'all' AS key, 'revenue' AS metric, CAST(round(sum(p), 2) AS DOUBLE) AS value,
+       'SUCCESS' AS status FROM b
+UNION ALL SELECT 'order_count', 'all', 'orders', CAST(count(DISTINCT order_id) AS DOUBLE), 'SUCCESS' FROM b
+UNION ALL SELECT 'aov', year_month, 'aov', value, 'SUCCESS' FROM a
+UNION ALL SELECT 'period_comparison', 'all', 'absolute_change', {R2.format(x='l - f')}, 'SUCCESS' FROM pc
+UNION ALL SELECT 'period_comparison', 'all', 'pct_change',
+       CASE WHEN f = 0 THEN NULL ELSE {R2.format(x='(l - f) * 100 / abs(f)')} END, 'SUCCESS' FROM pc
+UNION ALL SELECT 'category_contribution', product_category_name, 'contribution_pct',
+       CASE WHEN (SELECT sum(v) FROM c) <= 0 THEN 0.0 ELSE {R2.format(x='v * 100 / (SELECT sum(v) FROM c)')} END,
+       'SUCCESS' FROM c
+"""

@@ -24,6 +24,7 @@ CASES = [
     (s.seller_revenue_top_k, s.SELLER_REVENUE_TOP_K_SQL),
     (s.seller_funnel, s.SELLER_FUNNEL_SQL),
     (s.product_seller_features, s.PRODUCT_SELLER_FEATURES_SQL),
+    (s.diagnostic_workflow, s.DIAGNOSTIC_WORKFLOW_SQL),
 ]
 
 
