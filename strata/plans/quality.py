@@ -9,6 +9,7 @@ stop the load when a blocking gate fails.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,28 +267,42 @@ FROM order_items""" for i, (c, t) in enumerate([
 EXACT_BELOW = 2000
 
 
-def build_approx_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
+def _as_text(df: DataFrame, c: str) -> Column:
+    """A column as text for distinct counting (structs as JSON); distinct values stay distinct."""
+    t = dict(df.dtypes)[c]
+    return F.to_json(F.col(c)) if t.startswith("struct") else F.col(c).cast("string")
+
+
+def build_approx_profile(df: DataFrame, table: str, rsd: float = 0.015) -> DataFrame:
     """Per column: exact rows and NULLs, distinct estimate by HyperLogLog++.
 
-    A second pass counts exactly the columns whose estimate is small, so low
-    cardinalities are exact while high ones stay a mergeable sketch.
+    The table is unpivoted to (column, value as text) and grouped by column,
+    so each column gets one sketch, merged across tasks. ``rsd`` 0.015 gives
+    2^13 registers (about 1.15 % standard error): the 5 % bound sits beyond
+    four standard errors. A second pass counts exactly the columns whose
+    estimate is small, so low cardinalities are exact.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.approx_count_distinct(F.col(c), rsd).alias(f"_a{i}")]
-    wide = df.agg(*aggs).collect()[0]   # one row of counts
-    small = [i for i in range(len(df.columns)) if wide[f"_a{i}"] < EXACT_BELOW]
+    spark = df.sparkSession
+    cols = df.columns
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), _as_text(df, c).alias("v"))
+                                         for i, c in enumerate(cols)])).alias("e")).select("e.i", "e.v")
+    est = {r["i"]: r for r in long.groupBy("i").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("v").isNull()).alias("nulls"),
+        F.approx_count_distinct("v", rsd).alias("approx")).collect()}      # one row per column
+    small = [i for i, r in est.items() if r["approx"] < EXACT_BELOW]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(F.col(df.columns[i])).alias(f"_e{i}") for i in small]).collect()[0]
-        exact = {i: row[f"_e{i}"] for i in small}
+        exact = {r["i"]: r["d"] for r in long.where(F.col("i").isin(small)).groupBy("i")
+                 .agg(F.count_distinct("v").alias("d")).collect()}
     rows = []
-    n = wide["_rows"]
-    for i, c in enumerate(df.columns):
-        nulls = wide[f"_n{i}"]
-        rows.append((table, c, n, nulls, 0.0 if n == 0 else float(round(nulls * 100.0 / n, 2)),
-                     exact.get(i, wide[f"_a{i}"])))
-    return df.sparkSession.createDataFrame(
+    for i, c in enumerate(cols):
+        r = est.get(i)
+        n = r["rows"] if r else 0
+        nulls = r["nulls"] if r else 0
+        share = Decimal(nulls * 100) / Decimal(n) if n else Decimal(0)
+        rows.append((table, c, n, nulls, float(share.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)),
+                     exact.get(i, r["approx"] if r else 0)))
+    return spark.createDataFrame(
         rows, "table_name string, column_name string, row_count bigint, null_count bigint, null_pct double, "
               "distinct_estimate bigint")
 
