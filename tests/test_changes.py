@@ -42,9 +42,7 @@ def test_sync_restart_gives_same_table(spark, sf_dir, tmp_path):
     first = VersionedTable(spark, path).last_commit()
     table = ch.sync_orders(spark, log, path)                # resume from the committed watermark
     assert table.last_commit()["batch_id"] > first["batch_id"]
-    got = sorted(tuple(r) for r in ch.current_orders(table.current()).collect())
-    exp = sorted(tuple(r) for r in ch.incremental_order_sync(spark, sf_dir).collect())
-    assert got == exp
+    assert_same_rows(ch.current_orders(table.current()), ch.INCREMENTAL_ORDER_SYNC_SQL, sf_dir)
     final_wm = log.agg({"captured_at": "max"}).collect()[0][0]
     assert table.last_commit()["watermark"] == final_wm
     again = ch.sync_orders(spark, log, path)                # nothing new: same version
