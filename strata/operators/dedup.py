@@ -28,9 +28,10 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column],
 
 
 def distinct_on(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key where rows with equal keys are identical copies.
+    """One row per key where the input promises that rows with equal keys are identical copies.
 
-    ``dropDuplicates`` on the key keeps an arbitrary row of each key; it is
-    only used where the input promises that such rows are equal.
+    ``dropDuplicates`` on the key keeps column pruning: a later projection
+    still reaches the scan, whereas a whole-row ``distinct`` would have to
+    read every column. It aggregates partially before the shuffle.
     """
     return df.dropDuplicates(keys)

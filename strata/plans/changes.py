@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import normalize_op, normalize_status, payload_hash
-from strata.operators.dedup import latest_per_key
+from strata.operators.dedup import distinct_on, latest_per_key
 from strata.operators.merge import VersionedTable, apply_changes, check_unique, merge_frames
 from strata.operators.ordering import positions
 from strata.session import work_path
@@ -37,7 +37,7 @@ def build_order_snapshot(market_orders: DataFrame) -> DataFrame:
 def build_change_log(order_changes: DataFrame) -> DataFrame:
     """Distinct log positions with the operation normalised (unknown operations become INSERT)."""
     op = normalize_op("op")
-    return order_changes.dropDuplicates(["change_seq"]).withColumn(
+    return distinct_on(order_changes, ["change_seq"]).withColumn(
         "op", F.when(op.isin(KNOWN_OPS), op).otherwise(F.lit("INSERT")))
 
 
@@ -304,7 +304,7 @@ STATE_VALUES = ["order_status", "order_total", "changed_at"]
 
 def change_events(batch: DataFrame) -> DataFrame:
     """Events for ``apply_changes``: normalised operation, DELETE as a tombstone."""
-    return batch.dropDuplicates(["change_seq"]).select(
+    return distinct_on(batch, ["change_seq"]).select(
         "order_id", "change_seq", *STATE_VALUES, (normalize_op("op") == "DELETE").alias("is_deleted"))
 
 

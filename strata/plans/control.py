@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
+from strata.operators.dedup import distinct_on
 from strata.operators.ordering import join_null_safe
 from strata.sources.tables import Sources
 
@@ -28,7 +29,7 @@ DETAIL_SCHEMA = StructType([StructField(n, t, True) for n, t in [
 
 def build_events(audit_log: DataFrame) -> DataFrame:
     """Distinct events (repeats share event_id and are identical) with the JSON detail parsed as ``d``."""
-    return audit_log.dropDuplicates(["event_id"]).withColumn(
+    return distinct_on(audit_log, ["event_id"]).withColumn(
         "d", F.from_json("event_detail", DETAIL_SCHEMA))
 
 

@@ -20,7 +20,7 @@ from strata.sources.tables import Sources
 
 # --- shared building blocks -------------------------------------------------
 
-# SQL fragments shared by the reference queries (DuckDB dialect).
+# SQL fragments shared by the plain-SQL statements of the results (DuckDB dialect).
 ORDERS_SQL = r"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_purchase_timestamp DESC NULLS LAST,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import (
     DECIMAL_TEXT, NULL_TOKENS, parse_date, parse_ts_or_date, round_half_up, strip_ws,
 )
+from strata.operators.dedup import distinct_on
 from strata.plans.curated import build_fact_marketplace_order
 from strata.sources.control import append_control, enforce
 from strata.sources.tables import PRIMARY_KEYS, Sources
@@ -324,7 +325,7 @@ def build_reconcile_order_layers(market_orders: DataFrame, order_payments: DataF
         .agg(F.max("order_purchase_timestamp").alias("ts")) \
         .agg(F.count(F.lit(1)).cast("double").alias("rows"), F.max("ts").alias("wm"))
     ps = order_payments.agg(F.sum(F.col("payment_value").cast("decimal(20,2)")).alias("v"))
-    pt = order_payments.dropDuplicates(["order_id", "payment_sequential"]) \
+    pt = distinct_on(order_payments, ["order_id", "payment_sequential"]) \
         .agg(F.sum(F.col("payment_value").cast("decimal(20,2)")).alias("v"))
     j = src.crossJoin(tgt.select(F.col("rows").alias("t_rows"), F.col("wm").alias("t_wm"))) \
         .crossJoin(ps.select(F.col("v").alias("s_pay"))).crossJoin(pt.select(F.col("v").alias("t_pay")))

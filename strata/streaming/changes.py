@@ -168,7 +168,7 @@ def streaming_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_orders(state if state is not None else spark.createDataFrame([], STATE_SCHEMA))
 
 
-# Reference SQL of the final results (DuckDB).
+# The final results in plain SQL (DuckDB).
 STREAM_DEDUP_CHANGES_SQL = "SELECT DISTINCT * FROM order_changes"
 CHANGE_RATE_BY_HOUR_SQL = r"""
 SELECT date_trunc('hour', changed_at) AS window_start, upper(regexp_replace(op, '^\s+|\s+$', '', 'g')) AS op,
