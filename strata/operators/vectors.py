@@ -21,16 +21,17 @@ from pyspark.sql import functions as F
 MAX_QUERY_VALUES_PER_PASS = 8_000_000
 
 
-def _normalise(m: np.ndarray) -> np.ndarray:
-    n = np.linalg.norm(m, axis=1)
-    out = np.zeros_like(m)
-    nz = n > 0
-    out[nz] = m[nz] / n[nz, None]
-    return out
+def _partial_topk(qids: np.ndarray, qmat: np.ndarray, k: int, floor: float | None):
+    """Per-task scorer; self-contained (NumPy and pandas only) so tasks need no package import."""
 
+    def normalise(m: np.ndarray) -> np.ndarray:
+        n = np.linalg.norm(m, axis=1)
+        out = np.zeros_like(m)
+        nz = n > 0
+        out[nz] = m[nz] / n[nz, None]
+        return out
 
-def _partial_topk(qids: np.ndarray, qmat: np.ndarray, k: int, floor: float | None):
-    qn = _normalise(qmat)
+    qn = normalise(qmat)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: dict[int, list[tuple[float, int]]] = {int(q): [] for q in qids}
@@ -38,7 +39,7 @@ def _partial_topk(qids: np.ndarray, qmat: np.ndarray, k: int, floor: float | Non
             if pdf.empty:
                 continue
             ids = pdf["vec_id"].to_numpy()
-            cand = _normalise(np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]]))
+            cand = normalise(np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]]))
             scores = qn @ cand.T                              # (queries, candidates)
             for qi, q in enumerate(qids):
                 s = scores[qi]
