@@ -73,8 +73,9 @@ def cosine_topk(candidates: DataFrame, queries: DataFrame, k: int, floor: float
     if not dims_row["n"]:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, cosine double")
     per_pass = max(1, MAX_QUERY_VALUES_PER_PASS // max(1, dims_row["d"]))
-    ranked_q = q.withColumn("_chunk", F.floor((F.row_number().over(Window.orderBy("query_id")) - 1) / per_pass))
-    n_chunks = int((dims_row["n"] + per_pass - 1) // per_pass)
+    # Hash chunks sized for half a pass on average, so a chunk stays within one pass's bound.
+    n_chunks = 1 if dims_row["n"] <= per_pass else int(-(-2 * dims_row["n"] // per_pass))
+    ranked_q = q.withColumn("_chunk", F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)))
     parts = []
     for chunk in range(n_chunks):
         # One bounded chunk of query vectors (at most MAX_QUERY_VALUES_PER_PASS values).
