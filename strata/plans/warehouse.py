@@ -224,12 +224,15 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_i
     bad = [r for r in counts if r[2] != r[3]]
     if bad:
         raise GateFailure(f"curated rows differ from staged rows for {[r[0] for r in bad]}")
+    # Key uniqueness of every published table, evaluated in one job.
+    dups = None
     for t in tables:
-        k = PRIMARY_KEYS[t]
-        row = spark.read.parquet(wh.table("curated", t)).agg(
-            (F.count(F.lit(1)) - F.count_distinct(F.struct(*k))).alias("d")).collect()[0]
-        if row["d"]:
-            raise GateFailure(f"primary key of curated {t} is not unique")
+        part = spark.read.parquet(wh.table("curated", t)).agg(
+            F.lit(t).alias("t"), (F.count(F.lit(1)) - F.count_distinct(F.struct(*PRIMARY_KEYS[t]))).alias("d"))
+        dups = part if dups is None else dups.unionByName(part)
+    bad_keys = [r["t"] for r in dups.where(F.col("d") > 0).collect()]
+    if bad_keys:
+        raise GateFailure(f"primary key of curated {bad_keys} is not unique")
     if with_rollups:
         refresh_rollups(spark, {t: spark.read.parquet(wh.table("curated", t)) for t in tables},
                         wh.root + "/rollups", as_of, force=True, control_root=wh.control)
@@ -289,9 +292,12 @@ def refresh_rollups(spark: SparkSession, tables: dict[str, DataFrame], root: str
     """
     ctl = control_root or root + "/_control"
     inputs = {t: tables[t] for t in ROLLUP_INPUTS if t in tables}
-    signals = [table_signal_row(df, t, SIGNAL_COLUMNS[t]).withColumn("max_watermark", F.col("max_watermark")
-                                                                      .cast("string")) for t, df in inputs.items()]
-    current = [r for sig in signals for r in sig.collect()]   # one small row per input table
+    signals = None
+    for t, df in inputs.items():
+        sig = table_signal_row(df, t, SIGNAL_COLUMNS[t]).withColumn("max_watermark",
+                                                                      F.col("max_watermark").cast("string"))
+        signals = sig if signals is None else signals.unionByName(sig)
+    current = signals.collect()   # one small row per input table, one job
     cur = {r.table_name: (r.row_count, r.max_watermark, r.checksum) for r in current}
     try:
         stored_df = spark.read.parquet(f"{ctl}/rollup_signals")
@@ -490,11 +496,18 @@ def warehouse_gates(spark: SparkSession, wh: Warehouse, tables: list[str]) -> Da
                 pass
         gates.append((f"{layer}_tables", f"{layer} layer has its tables",
                       present >= MIN_TABLES_PER_LAYER, float(present)))
-    counts = {}
+    # Row counts of every raw and curated table in one job.
+    parts = None
     for t in tables:
         raw = spark.read.parquet(wh.table("raw", t))
-        cur = spark.read.parquet(wh.table("curated", t))
-        counts[t] = (raw.count(), cur.count(), all(c in raw.columns for c in PROVENANCE))
+        part = raw.agg(F.lit(t).alias("t"), F.count(F.lit(1)).alias("raw"), F.lit(0).cast("long").alias("cur")) \
+            .unionByName(spark.read.parquet(wh.table("curated", t)).agg(
+                F.lit(t).alias("t"), F.lit(0).cast("long").alias("raw"), F.count(F.lit(1)).alias("cur")))
+        parts = part if parts is None else parts.unionByName(part)
+    sums = {r["t"]: (r["raw"], r["cur"]) for r in parts.groupBy("t").agg(F.sum("raw").alias("raw"),
+                                                                         F.sum("cur").alias("cur")).collect()}
+    counts = {t: (sums[t][0], sums[t][1], all(c in spark.read.parquet(wh.table("raw", t)).columns
+                                              for c in PROVENANCE)) for t in tables}
     gates.append(("row_floor", "every curated table has rows", all(v[1] > 0 for v in counts.values()),
                   float(min(v[1] for v in counts.values()))))
     gates.append(("provenance", "raw tables carry provenance columns", all(v[2] for v in counts.values()),
