@@ -266,3 +266,164 @@ SELECT l.mql_id, l.first_contact_date, l.lead_origin, d.mql_id IS NOT NULL AS is
        CAST(date_diff('day', l.first_contact_date, CAST(d.won_at AS DATE)) AS INTEGER) AS days_to_win
 FROM l LEFT JOIN d USING (mql_id)
 """
+
+
+# --- marketplace dimensions and remaining facts ----------------------------------------
+
+COUNTRY = "BR"   # all marketplace parties are domestic
+
+
+def zip5(c: str) -> F.Column:
+    """Five-digit zip prefix: trimmed and left-padded with zeros lost by the extract."""
+    t = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+    return F.when(t.rlike(r"^[0-9]{1,5}$"), F.lpad(t, 5, "0"))
+
+
+def build_dim_marketplace_customer(buyers: DataFrame) -> DataFrame:
+    b = distinct_on(buyers, ["customer_id"])
+    return b.select(surrogate("mkt_cust_", "customer_id").alias("customer_sk"), "customer_id",
+                    surrogate("mkt_person_", "customer_unique_id").alias("person_sk"), "customer_unique_id",
+                    zip5("customer_zip_code_prefix").alias("zip_code_prefix"),
+                    F.lower(F.regexp_replace("customer_city", r"^\s+|\s+$", "")).alias("city"),
+                    F.upper(F.regexp_replace("customer_state", r"^\s+|\s+$", "")).alias("state"),
+                    F.lit(COUNTRY).alias("country"))
+
+
+def dim_marketplace_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyer dimension: one row per per-order buyer id, with the person behind it and a clean address."""
+    return build_dim_marketplace_customer(Sources(spark, source_dir).buyers)
+
+
+ZIP5_SQL = r"CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '[0-9]{{1,5}}') THEN lpad(regexp_replace({c}, '^\s+|\s+$', '', 'g'), 5, '0') END"
+DIM_MARKETPLACE_CUSTOMER_SQL = f"""
+SELECT 'mkt_cust_' || customer_id AS customer_sk, customer_id, 'mkt_person_' || customer_unique_id AS person_sk,
+       customer_unique_id, {ZIP5_SQL.format(c='customer_zip_code_prefix')} AS zip_code_prefix,
+       lower({TRIM_SQL.format(c='customer_city')}) AS city, upper({TRIM_SQL.format(c='customer_state')}) AS state,
+       'BR' AS country
+FROM (SELECT DISTINCT * FROM buyers)
+"""
+
+
+def build_dim_marketplace_seller(sellers: DataFrame) -> DataFrame:
+    s = distinct_on(sellers, ["seller_id"])
+    return s.select(surrogate("mkt_seller_", "seller_id").alias("seller_sk"), "seller_id",
+                    zip5("seller_zip_code_prefix").alias("zip_code_prefix"),
+                    F.lower(F.regexp_replace("seller_city", r"^\s+|\s+$", "")).alias("city"),
+                    F.upper(F.regexp_replace("seller_state", r"^\s+|\s+$", "")).alias("state"),
+                    F.lit(COUNTRY).alias("country"))
+
+
+def dim_marketplace_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller dimension with a clean address."""
+    return build_dim_marketplace_seller(Sources(spark, source_dir).sellers)
+
+
+DIM_MARKETPLACE_SELLER_SQL = f"""
+SELECT 'mkt_seller_' || seller_id AS seller_sk, seller_id, {ZIP5_SQL.format(c='seller_zip_code_prefix')} AS zip_code_prefix,
+       lower({TRIM_SQL.format(c='seller_city')}) AS city, upper({TRIM_SQL.format(c='seller_state')}) AS state,
+       'BR' AS country
+FROM (SELECT DISTINCT * FROM sellers)
+"""
+
+
+def build_dim_marketplace_product(products: DataFrame) -> DataFrame:
+    p = distinct_on(products, ["product_id"])
+    return p.select(surrogate("mkt_prod_", "product_id").alias("product_sk"), "product_id",
+                    F.coalesce("product_category_name", F.lit("unknown")).alias("category_name"),
+                    *[F.col(c).try_cast("int").alias(n) for c, n in (
+                        ("product_name_length", "name_length"), ("product_description_length", "description_length"),
+                        ("product_photos_qty", "photos_count"))],
+                    F.col("product_weight_g").alias("weight_grams"), F.col("product_length_cm").alias("length_cm"),
+                    F.col("product_height_cm").alias("height_cm"), F.col("product_width_cm").alias("width_cm"),
+                    (F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm"))
+                    .alias("volume_cm3"))
+
+
+def dim_marketplace_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension: typed measurements, volume, 'unknown' for a missing category."""
+    return build_dim_marketplace_product(Sources(spark, source_dir).products)
+
+
+DIM_MARKETPLACE_PRODUCT_SQL = """
+SELECT 'mkt_prod_' || product_id AS product_sk, product_id, coalesce(product_category_name, 'unknown') AS category_name,
+       TRY_CAST(product_name_length AS INTEGER) AS name_length,
+       TRY_CAST(product_description_length AS INTEGER) AS description_length,
+       TRY_CAST(product_photos_qty AS INTEGER) AS photos_count, product_weight_g AS weight_grams,
+       product_length_cm AS length_cm, product_height_cm AS height_cm, product_width_cm AS width_cm,
+       product_length_cm * product_height_cm * product_width_cm AS volume_cm3
+FROM (SELECT DISTINCT * FROM products)
+"""
+
+
+def build_fact_marketplace_payment(order_payments: DataFrame) -> DataFrame:
+    p = build_payments(order_payments)
+    return p.select(surrogate("mkt_pay_", "order_id", "payment_sequential").alias("payment_sk"),
+                    surrogate("mkt_order_", "order_id").alias("order_sk"), "order_id", "payment_sequential",
+                    "payment_type", "payment_installments", "payment_value")
+
+
+def fact_marketplace_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment fact: one row per (order, payment sequence), repeats removed."""
+    return build_fact_marketplace_payment(Sources(spark, source_dir).order_payments)
+
+
+FACT_MARKETPLACE_PAYMENT_SQL = f"""
+SELECT 'mkt_pay_' || order_id || '_' || CAST(payment_sequential AS VARCHAR) AS payment_sk,
+       'mkt_order_' || order_id AS order_sk, order_id, payment_sequential, payment_type, payment_installments,
+       payment_value
+FROM ({PAYMENTS_SQL})
+"""
+
+def build_fact_marketplace_review(order_reviews: DataFrame) -> DataFrame:
+    r = order_reviews.dropDuplicates(["review_id", "order_id"])
+    band = F.when(F.col("review_score") >= 4, "positive").when(F.col("review_score") == 3, "neutral") \
+        .when(F.col("review_score") >= 1, "negative")
+    has = [F.coalesce(F.length(F.regexp_replace(c, r"^\s+|\s+$", "")) > 0, F.lit(False))
+           for c in ("review_comment_title", "review_comment_message")]
+    return r.select(surrogate("mkt_review_", "review_id", "order_id").alias("review_sk"), "review_id", "order_id",
+                    surrogate("mkt_order_", "order_id").alias("order_sk"), "review_score", band.alias("sentiment"),
+                    has[0].alias("has_title"), has[1].alias("has_message"),
+                    F.to_date("review_creation_date").alias("review_date"),
+                    F.col("review_answer_timestamp").alias("answered_at"),
+                    (F.timestamp_diff("MICROSECOND", "review_creation_date", "review_answer_timestamp") / 3.6e9)
+                    .alias("answer_hours"))
+
+
+def fact_marketplace_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review fact with sentiment band, comment flags and answer time in hours."""
+    return build_fact_marketplace_review(Sources(spark, source_dir).order_reviews)
+
+
+_HAS = "coalesce(length(" + TRIM_SQL + ") > 0, false)"
+FACT_MARKETPLACE_REVIEW_SQL = f"""
+SELECT 'mkt_review_' || review_id || '_' || order_id AS review_sk, review_id, order_id, 'mkt_order_' || order_id AS order_sk,
+       review_score,
+       CASE WHEN review_score >= 4 THEN 'positive' WHEN review_score = 3 THEN 'neutral'
+            WHEN review_score >= 1 THEN 'negative' END AS sentiment,
+       {_HAS.format(c='review_comment_title')} AS has_title, {_HAS.format(c='review_comment_message')} AS has_message,
+       CAST(review_creation_date AS DATE) AS review_date, review_answer_timestamp AS answered_at,
+       (epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3.6e9 AS answer_hours
+FROM (SELECT DISTINCT * FROM order_reviews)
+"""
+
+
+def build_review_sentiment(order_reviews: DataFrame) -> DataFrame:
+    """Per sentiment band and review month: reviews, share with a written message, mean answer hours."""
+    f = build_fact_marketplace_review(order_reviews)
+    return f.groupBy("sentiment", F.date_format("review_date", "yyyy-MM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        round_half_up(F.avg(F.col("has_message").cast("double")) * 100, 2).alias("with_message_pct"),
+        round_half_up(F.avg("answer_hours"), 2).alias("avg_answer_hours"))
+
+
+def review_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review sentiment per month: reviews, share with a message and mean answer time."""
+    return build_review_sentiment(Sources(spark, source_dir).order_reviews)
+
+
+REVIEW_SENTIMENT_SQL = f"""
+SELECT sentiment, strftime(review_date, '%Y-%m') AS year_month, count(*) AS reviews,
+       CAST(round(CAST(avg(CAST(has_message AS DOUBLE)) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE) AS with_message_pct,
+       CAST(round(CAST(avg(answer_hours) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_answer_hours
+FROM ({FACT_MARKETPLACE_REVIEW_SQL}) GROUP BY 1, 2
+"""

@@ -11,6 +11,12 @@ CASES = [
     (curated.order_payment_summary, curated.ORDER_PAYMENT_SUMMARY_SQL),
     (curated.delivery_performance, curated.DELIVERY_PERFORMANCE_SQL),
     (curated.marketing_funnel_view, curated.MARKETING_FUNNEL_VIEW_SQL),
+    (curated.dim_marketplace_customer, curated.DIM_MARKETPLACE_CUSTOMER_SQL),
+    (curated.dim_marketplace_seller, curated.DIM_MARKETPLACE_SELLER_SQL),
+    (curated.dim_marketplace_product, curated.DIM_MARKETPLACE_PRODUCT_SQL),
+    (curated.fact_marketplace_payment, curated.FACT_MARKETPLACE_PAYMENT_SQL),
+    (curated.fact_marketplace_review, curated.FACT_MARKETPLACE_REVIEW_SQL),
+    (curated.review_sentiment, curated.REVIEW_SENTIMENT_SQL),
 ]
 
 
