@@ -18,6 +18,7 @@ from strata.functions.columns import (
     DECIMAL_TEXT, NULL_TOKENS, parse_date, parse_ts_or_date, round_half_up, strip_ws,
 )
 from strata.operators.dedup import distinct_on
+from strata.operators.gates import TableRules, evaluate_rules
 from strata.plans.curated import build_fact_marketplace_order
 from strata.sources.control import append_control, enforce
 from strata.sources.tables import PRIMARY_KEYS, Sources
@@ -501,3 +502,35 @@ LEAKAGE_FILTER_SQL = f"""
 SELECT order_id, order_delivered_carrier_date, order_delivered_customer_date FROM {_ORD}
 WHERE order_delivered_carrier_date <= order_delivered_customer_date
 """
+
+
+# --- rule-driven gates per table ------------------------------------------------------------
+
+# Quality rules of the warehouse tables: key, required columns, ranges, row floor, freshness SLA.
+TABLE_RULES = [
+    TableRules("market_orders", ("order_id",), ("order_id", "customer_id", "order_purchase_timestamp"),
+               freshness=("order_purchase_timestamp", 1440)),
+    TableRules("order_items", ("order_id", "order_item_id"), ("order_id", "seller_id", "price"),
+               ranges=(("price", 0.01, None), ("freight_value", 0.0, None))),
+    TableRules("order_payments", ("order_id", "payment_sequential"), ("order_id", "payment_type"),
+               ranges=(("payment_value", 0.0, None), ("payment_installments", 0.0, 24.0))),
+    TableRules("order_reviews", ("review_id", "order_id"), ("review_id", "order_id"),
+               ranges=(("review_score", 1.0, 5.0),), freshness=("review_answer_timestamp", 1440)),
+    TableRules("buyers", ("customer_id",), ("customer_id", "customer_unique_id")),
+    TableRules("sellers", ("seller_id",), ("seller_id",)),
+    TableRules("products", ("product_id",), ("product_id",), ranges=(("product_weight_g", 0.0, None),)),
+    TableRules("leads", ("mql_id",), ("mql_id", "first_contact_date")),
+    TableRules("closed_deals", ("mql_id",), ("mql_id", "seller_id")),
+    TableRules("order_changes", ("change_seq",), ("change_seq", "op", "order_id"), freshness=("captured_at", 60)),
+    TableRules("question_log", ("request_id",), ("request_id", "user_id", "question"),
+               ranges=(("latency_ms", 0.0, None),), freshness=("asked_at", 60)),
+    TableRules("audit_log", ("event_id",), ("event_id", "event_type", "run_id")),
+]
+RULES_AS_OF = dt.datetime(2025, 1, 3)
+
+
+def table_rule_gates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All quality rules of every warehouse table, one aggregate pass per table; results appended."""
+    s = Sources(spark, source_dir)
+    results = _stack([evaluate_rules(s.table(r.table), r, RULES_AS_OF) for r in TABLE_RULES])
+    return append_control(spark, "quality_rule_gates", results)

@@ -57,3 +57,28 @@ def test_leakage_literal_rows(spark):
     r = qa.build_leakage_check(df, "f", "l").collect()[0]
     assert (r.valid_rows, r.leaked_rows, r.ignored_rows, r.clean) == (1, 1, 1, False)
     assert [x.k for x in qa.build_leakage_filter(df, "f", "l", "k").collect()] == ["a"]
+
+
+def test_rule_gates_literal(spark):
+    import datetime as dt
+
+    from strata.operators.gates import TableRules, evaluate_rules
+    rows = [(1, "a", 5.0, dt.datetime(2025, 1, 2, 23, 30)), (1, None, -1.0, None), (2, "c", None, None)]
+    df = spark.createDataFrame(rows, "id long, Name string, v double, ts timestamp_ntz")
+    rules = TableRules("t", ("id",), ("Name",), ranges=(("v", 0.0, None), ("w", 0.0, 1.0)), min_rows=5,
+                       freshness=("ts", 60))
+    got = {(r.gate_id, r.gate_name): (r.status, r.metric)
+           for r in evaluate_rules(df, rules, dt.datetime(2025, 1, 3)).collect()}
+    assert got[("pk_unique", "primary key unique")] == ("FAIL", 1.0)
+    assert got[("not_null", "required columns filled")] == ("FAIL", 1.0)
+    assert got[("value_range", "v in [0.0, None]")] == ("FAIL", 1.0)
+    assert got[("value_range", "w in [0.0, 1.0]")][0] == "FAIL"          # missing column fails
+    assert got[("row_floor", "at least 5 rows")] == ("FAIL", 3.0)
+    assert got[("naming", "snake_case column names")] == ("FAIL", 1.0)
+    assert got[("freshness", "ts within 60 minutes")] == ("PASS", 30.0)
+
+
+def test_rule_gates_all_tables(spark, sf_dir):
+    rows = qa.table_rule_gates(spark, sf_dir).collect()
+    assert {r.table_name for r in rows} == {r.table for r in qa.TABLE_RULES}
+    assert all(r.status in ("PASS", "FAIL") for r in rows)
