@@ -137,3 +137,8 @@ def all_of(conds: list[Column]) -> Column:
 
 def any_of(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+
+
+def row_hash(columns: list[str]) -> Column:
+    """SHA-256 (hex) of the business values joined by '|' in column order (NULL as empty text)."""
+    return F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]), 256)

@@ -39,7 +39,6 @@ def evaluate_rules(df: DataFrame, rules: TableRules, as_of: dt.datetime) -> Data
     spark = df.sparkSession
     cols = set(df.columns)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    gates: list[tuple[str, str, object]] = []       # (gate_id, gate_name, how to read the metric)
 
     missing_key = [k for k in rules.primary_key if k not in cols]
     if rules.primary_key and not missing_key:
@@ -93,3 +92,56 @@ def evaluate_rules(df: DataFrame, rules: TableRules, as_of: dt.datetime) -> Data
     out = [(rules.table, g, n, "PASS" if ok else "FAIL", sev(g), m, msg) for g, n, ok, m, msg in rows]
     return spark.createDataFrame(out, "table_name string, gate_id string, gate_name string, status string, "
                                       "severity string, metric double, message string")
+
+
+@dataclass(frozen=True)
+class DataContract:
+    """Columns a consumer relies on: name -> (Spark simple type, nullable), the key and a freshness SLA."""
+    table: str
+    columns: dict[str, tuple[str, bool]]
+    primary_key: tuple[str, ...]
+    freshness: tuple[str, int] | None = None
+
+
+def contract_check(df: DataFrame, contract: DataContract, as_of: dt.datetime) -> DataFrame:
+    """One row per contract clause: required column present with its type, nullability, key, freshness.
+
+    Schema clauses are checked from the schema; data clauses (NULLs in
+    non-nullable columns, key uniqueness, newest timestamp) in one aggregate.
+    """
+    spark = df.sparkSession
+    types = dict(df.dtypes)
+    rows = []
+    for c, (t, _) in contract.columns.items():
+        rows.append((f"column:{c}", c in types and types[c] == t,
+                     f"expected {t}, found {types.get(c, 'missing')}"))
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c, (_, nullable) in contract.columns.items()
+            if not nullable and c in types]
+    if contract.primary_key and all(k in types for k in contract.primary_key):
+        aggs.append((F.count(F.lit(1)) - F.count_distinct(F.struct(*contract.primary_key))).alias("dups"))
+    if contract.freshness and contract.freshness[0] in types:
+        aggs.append(F.max(contract.freshness[0]).alias("last_ts"))
+    r = df.agg(*aggs).collect()[0] if aggs else {}
+    for c, (_, nullable) in contract.columns.items():
+        if not nullable:
+            n = r[f"n_{c}"] if c in types else None
+            rows.append((f"not_null:{c}", n == 0, f"{n} NULL values" if n is not None else "missing column"))
+    if contract.primary_key:
+        d = r["dups"] if all(k in types for k in contract.primary_key) else None
+        rows.append(("primary_key", d == 0, f"{d} rows beyond the first per key" if d is not None else "missing key"))
+    if contract.freshness:
+        c, sla = contract.freshness
+        last = r["last_ts"] if c in types else None
+        delay = (as_of - last).total_seconds() / 60 if last is not None else None
+        rows.append(("freshness", delay is not None and delay <= sla,
+                     f"{delay:.1f} minutes old, SLA {sla}" if delay is not None else "no timestamp"))
+    return spark.createDataFrame([(contract.table, clause, "PASS" if ok else "FAIL", detail)
+                                  for clause, ok, detail in rows],
+                                 "table_name string, clause string, status string, detail string")
+
+
+def numeric_totals(df: DataFrame) -> DataFrame:
+    """One row: the sum of every numeric column."""
+    nums = [c for c, t in df.dtypes if t in ("int", "bigint", "double", "float", "smallint", "tinyint")
+            or t.startswith("decimal")]
+    return df.agg(*[F.sum(c).alias(c) for c in nums])

@@ -18,7 +18,7 @@ from strata.functions.columns import (
     DECIMAL_TEXT, NULL_TOKENS, parse_date, parse_ts_or_date, round_half_up, strip_ws,
 )
 from strata.operators.dedup import distinct_on
-from strata.operators.gates import TableRules, evaluate_rules
+from strata.operators.gates import DataContract, TableRules, contract_check, evaluate_rules
 from strata.plans.curated import build_fact_marketplace_order
 from strata.sources.control import append_control, enforce
 from strata.sources.tables import PRIMARY_KEYS, Sources
@@ -534,3 +534,26 @@ def table_rule_gates(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     results = _stack([evaluate_rules(s.table(r.table), r, RULES_AS_OF) for r in TABLE_RULES])
     return append_control(spark, "quality_rule_gates", results)
+
+
+# --- data contracts ----------------------------------------------------------------------------
+
+# Contracts that downstream consumers rely on: column types and nullability, key, freshness SLA.
+DATA_CONTRACTS = [
+    DataContract("market_orders", {"order_id": ("string", False), "customer_id": ("string", False),
+                                   "order_status": ("string", False),
+                                   "order_purchase_timestamp": ("timestamp_ntz", False)},
+                 ("order_id",), ("order_purchase_timestamp", 1440)),
+    DataContract("order_items", {"order_id": ("string", False), "order_item_id": ("int", False),
+                                 "seller_id": ("string", False), "price": ("double", False)},
+                 ("order_id", "order_item_id")),
+    DataContract("order_payments", {"order_id": ("string", False), "payment_sequential": ("int", False),
+                                    "payment_type": ("string", False), "payment_value": ("double", False)},
+                 ("order_id", "payment_sequential")),
+]
+
+
+def data_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the order, line and payment extracts against their data contracts."""
+    s = Sources(spark, source_dir)
+    return _stack([contract_check(s.table(c.table), c, RULES_AS_OF) for c in DATA_CONTRACTS])

@@ -45,6 +45,16 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return int(obs.get["n"])
 
 
+# Load dispositions: replace the table, add to it, or write only into an empty target.
+DISPOSITIONS = {"TRUNCATE": "overwrite", "APPEND": "append", "EMPTY": "errorifexists"}
+
+
+def write_table(df: DataFrame, path: str, disposition: str = "TRUNCATE",
+                partition_by: list[str] | None = None) -> int:
+    """Write with a load disposition and return the rows written (observed during the write)."""
+    return write_counted(df, path, DISPOSITIONS[disposition.upper()], partition_by)
+
+
 # --- raw landing ----------------------------------------------------------------------------
 
 

@@ -82,3 +82,26 @@ def test_rule_gates_all_tables(spark, sf_dir):
     rows = qa.table_rule_gates(spark, sf_dir).collect()
     assert {r.table_name for r in rows} == {r.table for r in qa.TABLE_RULES}
     assert all(r.status in ("PASS", "FAIL") for r in rows)
+
+
+def test_contract_check_and_helpers(spark, sf_dir, tmp_path):
+    import datetime as dt
+
+    from strata.functions.columns import row_hash
+    from strata.operators.gates import DataContract, contract_check, numeric_totals
+    from strata.plans.warehouse import write_table
+    df = spark.createDataFrame([(1, "a", 2.5), (1, None, 1.5)], "k long, s string, v double")
+    c = DataContract("t", {"k": ("bigint", False), "s": ("string", False), "x": ("int", True)}, ("k",))
+    got = {r.clause: r.status for r in contract_check(df, c, dt.datetime(2025, 1, 1)).collect()}
+    assert got == {"column:k": "PASS", "column:s": "PASS", "column:x": "FAIL", "not_null:k": "PASS",
+                   "not_null:s": "FAIL", "primary_key": "FAIL"}
+    assert numeric_totals(df).collect()[0].asDict() == {"k": 2, "v": 4.0}
+    h = df.select(row_hash(["k", "s"]).alias("h")).collect()
+    assert h[0].h != h[1].h and len(h[0].h) == 64
+    path = str(tmp_path / "t")
+    assert write_table(df, path, "TRUNCATE") == 2 and write_table(df, path, "APPEND") == 2
+    assert spark.read.parquet(path).count() == 4
+    with pytest.raises(Exception):
+        write_table(df, path, "EMPTY")
+    rows = qa.data_contract_check(spark, sf_dir).collect()
+    assert {r.table_name for r in rows} == {"market_orders", "order_items", "order_payments"}
