@@ -117,3 +117,76 @@ class VersionedTable:
         written = self.write_version(df, version).count()
         self.append_commit(version, batch_id, written, watermark, extra)
         return version
+
+
+class ChangeTable:
+    """Merge-on-read state of keyed change events: a base plus per-batch deltas.
+
+    Each committed batch appends only its newest event per key (``delta/batch=<id>``),
+    so a batch costs in proportion to its own size, not to the table. The current
+    state is the newest event per key (by ``seq``) over the base and the deltas
+    after it; deletes are tombstones. After ``compact_every`` deltas the state is
+    rewritten as a new base. Visibility goes through the append-only commit log:
+    files of an uncommitted batch are never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, seq: str, compact_every: int = 8):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key, self.seq = key, seq
+        self.compact_every = compact_every
+        self.log = VersionedTable(spark, self.path)
+
+    def last_commit(self):
+        return self.log.last_commit()
+
+    def _committed(self) -> list:
+        c = self.log.commits()
+        return [] if c is None else c.orderBy("version").collect()   # one small row per commit
+
+    def state(self) -> DataFrame | None:
+        """Newest event per key, tombstones included."""
+        commits = self._committed()
+        if not commits:
+            return None
+        base = max((r["base"] for r in commits if r["base"]), default=0, key=lambda b: int(b))
+        paths = [f"{self.path}/base/v={base}"] if int(base) else []
+        paths += [f"{self.path}/delta/batch={r['batch_id']}" for r in commits
+                  if r["kind"] == "delta" and r["version"] > int(base)]
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        return latest_event_per_key(rows, self.key, self.seq).select(*rows.columns)
+
+    def commit_batch(self, events: DataFrame, batch_id: int, watermark=None, extra: dict | None = None) -> int:
+        """Append the batch's newest event per key as a delta, then commit it; compact when due."""
+        last = self.last_commit()
+        version = (last["version"] + 1) if last is not None else 1
+        delta = latest_event_per_key(events, self.key, self.seq).select(*events.columns)
+        path = f"{self.path}/delta/batch={batch_id}"
+        delta.write.mode("overwrite").parquet(path)
+        rows = self.spark.read.parquet(path)
+        gate = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(self.key).isNull()).alias("nulls")).collect()[0]
+        if gate["nulls"]:
+            raise ValueError(f"batch {batch_id} holds events without a key")
+        self.log.append_commit(version, batch_id, gate["n"], watermark,
+                               extra={"kind": "delta", "base": "0" if last is None else str(last["base"]),
+                                      **(extra or {})})
+        if self._deltas_since_base() >= self.compact_every:
+            self.compact(batch_id, watermark, extra)
+        return version
+
+    def _deltas_since_base(self) -> int:
+        commits = self._committed()
+        base = max((int(r["base"]) for r in commits), default=0)
+        return sum(1 for r in commits if r["kind"] == "delta" and r["version"] > base)
+
+    def compact(self, batch_id: int, watermark=None, extra: dict | None = None) -> None:
+        """Rewrite the current state as a new base (visible once its commit row is appended)."""
+        state = self.state()
+        last = self.last_commit()
+        version = last["version"] + 1
+        state.write.mode("overwrite").parquet(f"{self.path}/base/v={version}")
+        n = self.spark.read.parquet(f"{self.path}/base/v={version}").count()
+        self.log.append_commit(version, batch_id, n, watermark if watermark is not None else last["watermark"],
+                               extra={"kind": "base", "base": str(version), **(extra or {})})

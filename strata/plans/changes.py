@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import normalize_op, normalize_status, payload_hash
 from strata.operators.dedup import distinct_on, latest_per_key
-from strata.operators.merge import VersionedTable, apply_changes, check_unique, merge_frames
+from strata.operators.merge import ChangeTable, VersionedTable, check_unique, merge_frames
 from strata.operators.ordering import positions
 from strata.session import work_path
 from strata.sources.control import GateFailure
@@ -303,7 +303,7 @@ STATE_VALUES = ["order_status", "order_total", "changed_at"]
 
 
 def change_events(batch: DataFrame) -> DataFrame:
-    """Events for ``apply_changes``: normalised operation, DELETE as a tombstone."""
+    """Change events (key, values, log position) with DELETE as a tombstone flag."""
     return distinct_on(batch, ["change_seq"]).select(
         "order_id", "change_seq", *STATE_VALUES, (normalize_op("op") == "DELETE").alias("is_deleted"))
 
@@ -327,27 +327,22 @@ def month_bounds(spark: SparkSession, log: DataFrame, column: str) -> list[dt.da
 
 
 def sync_orders(spark: SparkSession, order_changes: DataFrame, state_path: str, run_id: str = "sync",
-                stop_after: int | None = None) -> VersionedTable:
-    """Batch-by-batch sync of the change log into a versioned current-orders state.
+                stop_after: int | None = None) -> ChangeTable:
+    """Batch-by-batch sync of the change log into a merge-on-read current-orders table.
 
     Each batch reads rows with captured_at > last watermark - 5 minutes and
-    <= the batch bound and stages them with provenance columns; the staged
-    rows are merged (newest log position wins, tombstones for deletes) into
-    a new state version; the written version is gated (key unique and not
-    NULL) and the batch reconciled (distinct staged changes <= rows read);
-    only then is the version committed together with its watermark, and a
-    watermark history row appended. A restart resumes from the last
-    committed watermark; re-read rows are ignored because the state keeps
-    each order's last applied log position.
+    <= the batch bound and stages them with provenance columns (row count,
+    NULL log positions and the new watermark are observed during that
+    write). The staged changes are gated (every row has a log position, every
+    event a key) and committed as the batch's delta together with the new
+    watermark; the commit log is the watermark history. A restart resumes
+    from the last committed watermark; re-read rows are harmless because the
+    newest log position per order wins when the table is read.
     """
-    table = VersionedTable(spark, state_path)
+    table = ChangeTable(spark, state_path, "order_id", "change_seq")
     last = table.last_commit()
     watermark = last["watermark"] if last is not None else None
     batch_id = last["batch_id"] if last is not None else 0
-    version = last["version"] if last is not None else 0
-    state = table.current()
-    if state is None:
-        state = spark.createDataFrame([], STATE_SCHEMA)
     done = 0
     for bound in month_bounds(spark, order_changes, "captured_at"):
         if watermark is not None and bound is not None and bound <= watermark:
@@ -356,7 +351,6 @@ def sync_orders(spark: SparkSession, order_changes: DataFrame, state_path: str,
         if bound is not None:
             batch = batch.where(F.col("captured_at") <= F.lit(bound).cast("timestamp_ntz"))
         staged_path = f"{table.path}/_staging/batch={batch_id + 1}"
-        # Row count, distinct-key bound and new watermark are observed while the batch is staged.
         obs = Observation(f"stage_{batch_id + 1}")
         batch.withColumns({"_run_id": F.lit(run_id), "_batch_id": F.lit(batch_id + 1),
                            "_payload_hash": payload_hash(list(batch.columns))}) \
@@ -368,18 +362,10 @@ def sync_orders(spark: SparkSession, order_changes: DataFrame, state_path: str,
             continue
         if stats["null_seq"]:
             raise GateFailure(f"reconciliation failed in batch {batch_id + 1}: change rows without a log position")
-        staged = spark.read.parquet(staged_path)
-        new_state = apply_changes(state, change_events(staged), "order_id", "change_seq", STATE_VALUES)
-        written = table.write_version(new_state, version + 1)
-        g = written.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("order_id").alias("k"),
-                        F.count_if(F.col("order_id").isNull()).alias("nulls")).collect()[0]
-        if g["n"] != g["k"] or g["nulls"]:
-            raise GateFailure(f"target key gate failed in batch {batch_id + 1}")
-        batch_id, version = batch_id + 1, version + 1
+        events = change_events(spark.read.parquet(staged_path)).select(*STATE_COLUMNS)
+        batch_id += 1
         watermark = stats["wm"] if watermark is None or stats["wm"] > watermark else watermark
-        # The commit row is also the watermark history row of this batch.
-        table.append_commit(version, batch_id, g["n"], watermark, extra={"run_id": run_id, "rows_read": stats["n"]})
-        state = written
+        table.commit_batch(events, batch_id, watermark, extra={"run_id": run_id, "rows_read": stats["n"]})
         done += 1
         if stop_after is not None and done >= stop_after:
             break
@@ -388,13 +374,14 @@ def sync_orders(spark: SparkSession, order_changes: DataFrame, state_path: str,
 
 STATE_SCHEMA = ("order_id string, order_status string, order_total double, changed_at timestamp_ntz, "
                 "change_seq long, is_deleted boolean")
+STATE_COLUMNS = ["order_id", "order_status", "order_total", "changed_at", "change_seq", "is_deleted"]
 
 
 def incremental_order_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current-orders table after syncing the whole change log batch by batch."""
     path = work_path(spark, "current_orders")
     table = sync_orders(spark, Sources(spark, source_dir).order_changes, path)
-    state = table.current()
+    state = table.state()
     return current_orders(state if state is not None else spark.createDataFrame([], STATE_SCHEMA))
 
 

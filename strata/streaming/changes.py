@@ -6,7 +6,8 @@
   de-duplicated in the stream, counts merged per micro-batch into a
   versioned table.
 * ``stream_orders``: the streaming twin of the batch order sync: each
-  micro-batch is folded into the versioned current-orders state.
+  micro-batch's newest event per order is committed as a delta of the
+  merge-on-read current-orders table.
 
 Sinks that merge (counts, current orders) use ``foreachBatch`` and record the
 micro-batch id in their commit log, so a batch replayed after a failure is
@@ -17,12 +18,12 @@ results. The watermark columns are cast from ``timestamp_ntz`` to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import normalize_op
-from strata.operators.merge import VersionedTable, apply_changes
-from strata.plans.changes import STATE_SCHEMA, STATE_VALUES, change_events, current_orders
+from strata.operators.merge import ChangeTable, VersionedTable
+from strata.plans.changes import STATE_COLUMNS, STATE_SCHEMA, change_events, current_orders
 from strata.session import work_path
 from strata.sources.tables import SCHEMAS
 
@@ -129,30 +130,28 @@ def change_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- streaming_order_changes ----------------------------------------------------------------
 
 
-def _fold_orders(table: VersionedTable):
+def _fold_orders(table: ChangeTable):
     def fold(batch: DataFrame, batch_id: int) -> None:
         last = table.last_commit()
         if last is not None and last["batch_id"] >= batch_id:
             return                                   # replayed micro-batch: already applied
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("captured_at").alias("wm")).collect()[0]
+        obs = Observation(f"micro_{batch_id}")
+        events = change_events(batch.observe(obs, F.count(F.lit(1)).alias("n"), F.max("captured_at").alias("wm")))
+        # The micro-batch's newest event per order becomes a delta; the watermark is recorded with its commit.
+        delta_path = f"{table.path}/_incoming/batch={batch_id}"
+        events.select(*STATE_COLUMNS).write.mode("overwrite").parquet(delta_path)
+        stats = obs.get
         if not stats["n"]:
             return
-        state = table.current()
-        if state is None:
-            state = batch.sparkSession.createDataFrame([], STATE_SCHEMA)
-        new_state = apply_changes(state, change_events(batch), "order_id", "change_seq", STATE_VALUES)
-        version = (last["version"] + 1) if last is not None else 1
-        written = table.write_version(new_state, version)
         wm = stats["wm"] if last is None or last["watermark"] is None or stats["wm"] > last["watermark"] \
             else last["watermark"]
-        # The watermark is recorded only with the commit of the micro-batch.
-        table.append_commit(version, batch_id, written.count(), wm)
+        table.commit_batch(table.spark.read.parquet(delta_path), batch_id, wm)
     return fold
 
 
 def run_order_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> VersionedTable:
-    table = VersionedTable(spark, table_root)
+                     max_files_per_trigger: int | None = None) -> ChangeTable:
+    table = ChangeTable(spark, table_root, "order_id", "change_seq")
     q = read_change_stream(spark, source, max_files_per_trigger).writeStream \
         .foreachBatch(_fold_orders(table)).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -164,7 +163,7 @@ def streaming_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders maintained from the change log as a stream, restartable from its checkpoint."""
     root = work_path(spark, "order_stream")
     table = run_order_stream(spark, stream_path(source_dir, "order_changes"), f"{root}/orders", f"{root}/_checkpoint")
-    state = table.current()
+    state = table.state()
     return current_orders(state if state is not None else spark.createDataFrame([], STATE_SCHEMA))
 
 

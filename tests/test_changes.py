@@ -42,7 +42,7 @@ def test_sync_restart_gives_same_table(spark, sf_dir, tmp_path):
     first = VersionedTable(spark, path).last_commit()
     table = ch.sync_orders(spark, log, path)                # resume from the committed watermark
     assert table.last_commit()["batch_id"] > first["batch_id"]
-    assert_same_rows(ch.current_orders(table.current()), ch.INCREMENTAL_ORDER_SYNC_SQL, sf_dir)
+    assert_same_rows(ch.current_orders(table.state()), ch.INCREMENTAL_ORDER_SYNC_SQL, sf_dir)
     final_wm = log.agg({"captured_at": "max"}).collect()[0][0]
     assert table.last_commit()["watermark"] == final_wm
     again = ch.sync_orders(spark, log, path)                # nothing new: same version
@@ -70,3 +70,21 @@ def test_apply_retention_rewrites_only_expired_partitions(spark, sf_dir, tmp_pat
     assert kept.count() == exp.count()
     assert removed == log.count() - exp.count()
     assert kept.exceptAll(exp).count() == 0 and exp.exceptAll(kept).count() == 0
+
+
+def test_apply_changes_and_change_table_literal(spark, tmp_path):
+    from strata.operators.merge import ChangeTable, apply_changes
+    schema = "k string, v string, seq long, is_deleted boolean"
+    state = spark.createDataFrame([("a", "x", 5, False), ("b", "y", 2, False)], schema)
+    events = spark.createDataFrame([("a", "old", 3, False), ("b", None, 4, True), ("c", "z", 1, False),
+                                    ("c", "z2", 6, False)], schema)
+    got = sorted(tuple(r) for r in apply_changes(state, events, "k", "seq", ["v"]).collect())
+    assert got == [("a", "x", 5, False), ("b", None, 4, True), ("c", "z2", 6, False)]
+    t = ChangeTable(spark, str(tmp_path / "ct"), "k", "seq", compact_every=2)
+    t.commit_batch(state.select("k", "v", "seq", "is_deleted"), 1)
+    t.commit_batch(events, 2)                      # second commit triggers a compaction
+    t.commit_batch(spark.createDataFrame([("a", "new", 9, False)], schema), 3)
+    now = sorted(tuple(r) for r in t.state().collect())
+    assert now == [("a", "new", 9, False), ("b", None, 4, True), ("c", "z2", 6, False)]
+    kinds = [r["kind"] for r in t.log.commits().orderBy("version").collect()]
+    assert kinds == ["delta", "delta", "base", "delta"]

@@ -40,9 +40,9 @@ def test_streams_survive_restart_and_batch_sizes(spark, sf_dir, tmp_path):
         st.run_dedup(spark, str(inbox), dedup_sink, ck3, max_files_per_trigger=1)
         for f in files[3:]:
             shutil.copy(f, inbox / f.name)
-    orders = st.VersionedTable(spark, orders_root)
+    orders = st.ChangeTable(spark, orders_root, "order_id", "change_seq")
     assert orders.last_commit()["batch_id"] >= 5
-    got = sorted(tuple(r) for r in ch.current_orders(orders.current()).collect())
+    got = sorted(tuple(r) for r in ch.current_orders(orders.state()).collect())
     exp = sorted(tuple(r) for r in st.streaming_order_changes(spark, sf_dir).collect())
     assert got == exp
     counts = sorted(tuple(r) for r in st.VersionedTable(spark, counts_root).current().collect())
