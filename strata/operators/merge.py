@@ -15,7 +15,7 @@ an uncommitted folder that is never read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -127,7 +127,9 @@ class ChangeTable:
     state is the newest event per key (by ``seq``) over the base and the deltas
     after it; deletes are tombstones. After ``compact_every`` deltas the state is
     rewritten as a new base. Visibility goes through the append-only commit log:
-    files of an uncommitted batch are never read.
+    files of an uncommitted batch are never read. One writer owns the table
+    during a run, so it keeps the (small) commit list in memory after reading it
+    once.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, seq: str, compact_every: int = 8):
@@ -136,57 +138,69 @@ class ChangeTable:
         self.key, self.seq = key, seq
         self.compact_every = compact_every
         self.log = VersionedTable(spark, self.path)
+        self._commits: list[dict] | None = None
 
-    def last_commit(self):
-        return self.log.last_commit()
+    def _committed(self) -> list[dict]:
+        if self._commits is None:
+            c = self.log.commits()
+            self._commits = [] if c is None else [r.asDict() for r in c.orderBy("version").collect()]
+        return self._commits
+
+    def last_commit(self) -> dict | None:
+        commits = self._committed()
+        return commits[-1] if commits else None
 
-    def _committed(self) -> list:
-        c = self.log.commits()
-        return [] if c is None else c.orderBy("version").collect()   # one small row per commit
+    def _base(self) -> int:
+        return max((int(r["base"]) for r in self._committed()), default=0)
 
     def state(self) -> DataFrame | None:
         """Newest event per key, tombstones included."""
         commits = self._committed()
         if not commits:
             return None
-        base = max((r["base"] for r in commits if r["base"]), default=0, key=lambda b: int(b))
-        paths = [f"{self.path}/base/v={base}"] if int(base) else []
+        base = self._base()
+        paths = [f"{self.path}/base/v={base}"] if base else []
         paths += [f"{self.path}/delta/batch={r['batch_id']}" for r in commits
-                  if r["kind"] == "delta" and r["version"] > int(base)]
+                  if r["kind"] == "delta" and r["version"] > base]
         if not paths:
             return None
         rows = self.spark.read.parquet(*paths)
         return latest_event_per_key(rows, self.key, self.seq).select(*rows.columns)
 
+    def _append(self, version: int, batch_id: int, rows: int, watermark, extra: dict) -> None:
+        self.log.append_commit(version, batch_id, rows, watermark, extra=extra)
+        self._committed().append({"version": version, "batch_id": int(batch_id), "watermark": watermark,
+                                  "rows": int(rows), **{k: str(v) for k, v in extra.items()}})
+
     def commit_batch(self, events: DataFrame, batch_id: int, watermark=None, extra: dict | None = None) -> int:
-        """Append the batch's newest event per key as a delta, then commit it; compact when due."""
+        """Append the batch's newest event per key as a delta, then commit it; compact when due.
+
+        The delta is gated while it is written (rows and events without a key
+        are observed), so committing costs the delta write and one commit row.
+        """
         last = self.last_commit()
         version = (last["version"] + 1) if last is not None else 1
         delta = latest_event_per_key(events, self.key, self.seq).select(*events.columns)
-        path = f"{self.path}/delta/batch={batch_id}"
-        delta.write.mode("overwrite").parquet(path)
-        rows = self.spark.read.parquet(path)
-        gate = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(self.key).isNull()).alias("nulls")).collect()[0]
+        obs = Observation(f"delta_{batch_id}_{version}")
+        delta.observe(obs, F.count(F.lit(1)).alias("n"), F.count_if(F.col(self.key).isNull()).alias("nulls")) \
+            .write.mode("overwrite").parquet(f"{self.path}/delta/batch={batch_id}")
+        gate = obs.get
         if gate["nulls"]:
             raise ValueError(f"batch {batch_id} holds events without a key")
-        self.log.append_commit(version, batch_id, gate["n"], watermark,
-                               extra={"kind": "delta", "base": "0" if last is None else str(last["base"]),
-                                      **(extra or {})})
-        if self._deltas_since_base() >= self.compact_every:
+        self._append(version, batch_id, gate["n"], watermark,
+                     {"kind": "delta", "base": str(self._base()), **(extra or {})})
+        deltas = sum(1 for r in self._committed() if r["kind"] == "delta" and r["version"] > self._base())
+        if deltas >= self.compact_every:
             self.compact(batch_id, watermark, extra)
         return version
 
-    def _deltas_since_base(self) -> int:
-        commits = self._committed()
-        base = max((int(r["base"]) for r in commits), default=0)
-        return sum(1 for r in commits if r["kind"] == "delta" and r["version"] > base)
-
     def compact(self, batch_id: int, watermark=None, extra: dict | None = None) -> None:
         """Rewrite the current state as a new base (visible once its commit row is appended)."""
         state = self.state()
         last = self.last_commit()
         version = last["version"] + 1
-        state.write.mode("overwrite").parquet(f"{self.path}/base/v={version}")
-        n = self.spark.read.parquet(f"{self.path}/base/v={version}").count()
-        self.log.append_commit(version, batch_id, n, watermark if watermark is not None else last["watermark"],
-                               extra={"kind": "base", "base": str(version), **(extra or {})})
+        obs = Observation(f"base_{version}")
+        state.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite") \
+            .parquet(f"{self.path}/base/v={version}")
+        self._append(version, batch_id, obs.get["n"], watermark if watermark is not None else last["watermark"],
+                     {"kind": "base", "base": str(version), **(extra or {})})

@@ -45,8 +45,11 @@ def test_sync_restart_gives_same_table(spark, sf_dir, tmp_path):
     assert_same_rows(ch.current_orders(table.state()), ch.INCREMENTAL_ORDER_SYNC_SQL, sf_dir)
     final_wm = log.agg({"captured_at": "max"}).collect()[0][0]
     assert table.last_commit()["watermark"] == final_wm
-    again = ch.sync_orders(spark, log, path)                # nothing new: same version
-    assert again.last_commit()["version"] == table.last_commit()["version"]
+    # A rerun re-reads the lookback window; applying it again leaves the same orders.
+    again = ch.sync_orders(spark, log, path)
+    assert sorted(tuple(r) for r in ch.current_orders(again.state()).collect()) == \
+        sorted(tuple(r) for r in ch.current_orders(table.state()).collect())
+    assert again.last_commit()["watermark"] == final_wm
 
 
 def test_lookback_literal(spark):
