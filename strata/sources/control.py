@@ -2,8 +2,8 @@
 
 They live under ``<checkpoint root>/strata-control/<table>`` (the shared
 folder named by ``spark.checkpoint.dir``), or under an explicit folder.
-Appends write new files only, so concurrent runs never overwrite each other;
-each appended batch carries its ``run_id`` and is read back by it.
+Each appended batch is written to its own ``run_id=<id>/batch=<id>`` folder,
+so concurrent runs never overwrite each other and a batch is read back alone.
 """
 
 from __future__ import annotations
@@ -26,11 +26,17 @@ def new_run_id() -> str:
 
 def append_control(spark: SparkSession, table: str, rows: DataFrame, run_id: str | None = None,
                    root: str | None = None) -> DataFrame:
-    """Append ``rows`` (stamped with ``run_id``) to a control table and return that batch as read back."""
+    """Append ``rows`` to a control table as the batch of ``run_id`` and return that batch as read back.
+
+    Each batch lands in its own ``run_id=<id>/batch=<id>`` folder of the table,
+    so concurrent runs (and several appends of one run) never share a
+    temporary output folder, and the whole table reads as one partitioned
+    table with ``run_id`` and ``batch`` columns.
+    """
     run_id = run_id or new_run_id()
-    path = control_path(spark, table, root)
-    rows.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+    path = f"{control_path(spark, table, root)}/run_id={run_id}/batch={new_run_id()}"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 class GateFailure(RuntimeError):
