@@ -1,4 +1,4 @@
-"""Fulfilment analytics: late deliveries by buyer state and seller hand-over breaches.
+"""Fulfilment analytics: late deliveries, seller hand-over breaches, installment mix, review answer times.
 
 Both start from the curated order fact (one row per order) so repeated
 extract rows never count twice; lines are the distinct order lines.
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import round_half_up, year_month
-from strata.plans.curated import ORDERS_SQL, build_fact_marketplace_order, build_lines
+from strata.operators.ordering import exact_percentiles
+from strata.plans.curated import ORDERS_SQL, build_fact_marketplace_order, build_lines, build_payments
 from strata.sources.tables import Sources
 
 R2 = "CAST(round(CAST({x} AS DECIMAL(38,10)), 2) AS DOUBLE)"
@@ -93,3 +94,74 @@ SELECT seller_id, year_month, measured_lines, breaches, {R2.format(x='breaches *
        CASE WHEN mb = 0 THEN 0.0 ELSE {R2.format(x='breaches * 100.0 / mb')} END AS breach_share_pct
 FROM p JOIN m USING (year_month)
 """
+
+
+# --- payment_installment_mix ---------------------------------------------------------------
+
+
+def installment_band(n):
+    return (F.when(n <= 1, "1").when(n <= 3, "2-3").when(n <= 6, "4-6").otherwise("7+"))
+
+
+def build_payment_installment_mix(market_orders: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """Per purchase year, payment type and installment band: orders, payments and value.
+
+    Payments are the distinct payments of curated orders (inner join); zero
+    installments fall in band '1'.
+    """
+    o = build_fact_marketplace_order(market_orders).select("order_id", "order_year")
+    p = build_payments(order_payments).join(o, "order_id")
+    return p.groupBy("order_year", "payment_type",
+                     installment_band(F.col("payment_installments")).alias("installment_band")).agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("payments"),
+        round_half_up(F.sum(F.col("payment_value").cast("decimal(20,2)")), 2).alias("value"))
+
+
+def payment_installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, payments and value per purchase year, payment type and installment band."""
+    s = Sources(spark, source_dir)
+    return build_payment_installment_mix(s.market_orders, s.order_payments)
+
+
+PAYMENT_INSTALLMENT_MIX_SQL = f"""
+SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS order_year, p.payment_type,
+       CASE WHEN p.payment_installments <= 1 THEN '1' WHEN p.payment_installments <= 3 THEN '2-3'
+            WHEN p.payment_installments <= 6 THEN '4-6' ELSE '7+' END AS installment_band,
+       count(DISTINCT p.order_id) AS orders, count(*) AS payments,
+       CAST(round(sum(CAST(p.payment_value AS DECIMAL(20,2))), 2) AS DOUBLE) AS value
+FROM (SELECT DISTINCT * FROM order_payments) p JOIN ({ORDERS_SQL}) o USING (order_id) GROUP BY 1, 2, 3
+"""
+
+# --- review_response_time -----------------------------------------------------------------------
+
+
+def build_review_response_time(order_reviews: DataFrame) -> DataFrame:
+    """Hours from review creation to answer per score and creation month: count, exact p50 and p90.
+
+    Percentiles are exact (linear interpolation between closest ranks) and
+    ranked in range-partitioned slices, so a busy month is not one task.
+    """
+    r = order_reviews.dropDuplicates(["review_id", "order_id"]).select(
+        F.concat_ws("/", "review_id", "order_id").alias("_id"), "review_score",
+        F.date_format("review_creation_date", "yyyy-MM").alias("year_month"),
+        (F.timestamp_diff("MICROSECOND", "review_creation_date", "review_answer_timestamp") / 3.6e9).alias("hours"))
+    p = exact_percentiles(r, ["review_score", "year_month"], "hours", "_id", [0.5, 0.9])
+    return p.select("review_score", "year_month", F.col("requests").cast("bigint").alias("reviews"),
+                    round_half_up("p50", 2).alias("p50_hours"), round_half_up("p90", 2).alias("p90_hours"))
+
+
+def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review answer time in hours per score and month: exact median and 90th percentile."""
+    return build_review_response_time(Sources(spark, source_dir).order_reviews)
+
+
+REVIEW_RESPONSE_TIME_SQL = """
+WITH r AS (SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_answer_timestamp
+           FROM order_reviews)
+SELECT review_score, strftime(review_creation_date, '%Y-%m') AS year_month, count(*) AS reviews,
+       CAST(round(CAST(quantile_cont((epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3.6e9, 0.5)
+                       AS DECIMAL(38,10)), 2) AS DOUBLE) AS p50_hours,
+       CAST(round(CAST(quantile_cont((epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3.6e9, 0.9)
+                       AS DECIMAL(38,10)), 2) AS DOUBLE) AS p90_hours
+FROM r WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL GROUP BY 1, 2
+"""

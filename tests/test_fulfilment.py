@@ -6,6 +6,8 @@ from tests.compare import assert_same_rows
 CASES = [
     (fu.late_delivery_by_state, fu.LATE_DELIVERY_BY_STATE_SQL),
     (fu.seller_sla_breaches, fu.SELLER_SLA_BREACHES_SQL),
+    (fu.payment_installment_mix, fu.PAYMENT_INSTALLMENT_MIX_SQL),
+    (fu.review_response_time, fu.REVIEW_RESPONSE_TIME_SQL),
 ]
 
 
