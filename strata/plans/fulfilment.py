@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import round_half_up, year_month
 from strata.operators.ordering import exact_percentiles
-from strata.plans.curated import ORDERS_SQL, build_fact_marketplace_order, build_lines, build_payments
+from strata.plans.curated import (
+    FACT_CLOSED_DEAL_SQL, ORDERS_SQL, build_fact_closed_deal, build_fact_marketplace_order, build_lines,
+    build_payments,
+)
 from strata.sources.tables import Sources
 
 R2 = "CAST(round(CAST({x} AS DECIMAL(38,10)), 2) AS DOUBLE)"
@@ -165,3 +168,46 @@ SELECT review_score, strftime(review_creation_date, '%Y-%m') AS year_month, coun
                        AS DECIMAL(38,10)), 2) AS DOUBLE) AS p90_hours
 FROM r WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL GROUP BY 1, 2
 """
+
+
+# --- seller_cohort_revenue -----------------------------------------------------------------------
+
+
+def build_seller_cohort_revenue(closed_deals: DataFrame, market_orders: DataFrame,
+                                order_items: DataFrame) -> DataFrame:
+    """Revenue of won sellers by acquisition month (earliest won deal) and months since winning.
+
+    Lines join the curated orders for their purchase month; months before the
+    win are left out. One row per (cohort, month_offset) with sales.
+    """
+    won = build_fact_closed_deal(closed_deals).where(F.col("won_at").isNotNull()) \
+        .groupBy("seller_id").agg(F.trunc(F.to_date(F.min("won_at")), "month").alias("cohort_m"))
+    o = build_fact_marketplace_order(market_orders).select("order_id", "order_purchase_timestamp")
+    lines = build_lines(order_items).select("order_id", "seller_id", "price").join(o, "order_id") \
+        .join(won, "seller_id")
+    m = F.trunc(F.to_date("order_purchase_timestamp"), "month")
+    off = F.months_between(m, F.col("cohort_m")).cast("int")
+    j = lines.withColumn("month_offset", off).where(F.col("month_offset") >= 0)
+    return j.groupBy(F.date_format("cohort_m", "yyyy-MM").alias("cohort"), "month_offset").agg(
+        F.count_distinct("seller_id").alias("active_sellers"),
+        round_half_up(F.sum(F.col("price").cast("decimal(20,2)")), 2).alias("revenue"))
+
+
+def seller_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per seller acquisition month and months since the deal was won."""
+    s = Sources(spark, source_dir)
+    return build_seller_cohort_revenue(s.closed_deals, s.market_orders, s.order_items)
+
+
+SELLER_COHORT_REVENUE_SQL = f"""
+WITH won AS (SELECT seller_id, date_trunc('month', min(won_at))::DATE AS cohort_m
+             FROM ({FACT_CLOSED_DEAL_SQL}) WHERE won_at IS NOT NULL GROUP BY 1),
+l AS (SELECT DISTINCT order_id, order_item_id, seller_id, price FROM order_items),
+j AS (SELECT w.cohort_m, l.seller_id, l.price,
+             CAST(date_diff('month', w.cohort_m, date_trunc('month', o.order_purchase_timestamp)::DATE) AS INTEGER)
+               AS month_offset
+      FROM l JOIN ({ORDERS_SQL}) o USING (order_id) JOIN won w USING (seller_id))
+SELECT strftime(cohort_m, '%Y-%m') AS cohort, month_offset, count(DISTINCT seller_id) AS active_sellers,
+       CAST(round(sum(CAST(price AS DECIMAL(20,2))), 2) AS DOUBLE) AS revenue
+FROM j WHERE month_offset >= 0 GROUP BY 1, 2
+"""

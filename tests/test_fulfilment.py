@@ -8,6 +8,7 @@ CASES = [
     (fu.seller_sla_breaches, fu.SELLER_SLA_BREACHES_SQL),
     (fu.payment_installment_mix, fu.PAYMENT_INSTALLMENT_MIX_SQL),
     (fu.review_response_time, fu.REVIEW_RESPONSE_TIME_SQL),
+    (fu.seller_cohort_revenue, fu.SELLER_COHORT_REVENUE_SQL),
 ]
 
 
