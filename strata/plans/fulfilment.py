@@ -211,3 +211,43 @@ SELECT strftime(cohort_m, '%Y-%m') AS cohort, month_offset, count(DISTINCT selle
        CAST(round(sum(CAST(price AS DECIMAL(20,2))), 2) AS DOUBLE) AS revenue
 FROM j WHERE month_offset >= 0 GROUP BY 1, 2
 """
+
+
+# --- buyer_state_flows ----------------------------------------------------------------------------
+
+
+def build_buyer_state_flows(market_orders: DataFrame, buyers: DataFrame, order_items: DataFrame,
+                            sellers: DataFrame) -> DataFrame:
+    """Per (buyer state, seller state, purchase month): orders, lines and item value, and whether
+    the flow stays within one state. An order with sellers in several states counts in each flow."""
+    o = build_fact_marketplace_order(market_orders).select("order_id", "customer_id", "order_purchase_timestamp")
+    b = buyers.select("customer_id", F.upper(F.regexp_replace("customer_state", r"^\s+|\s+$", ""))
+                      .alias("buyer_state")).dropDuplicates(["customer_id"])
+    s = sellers.select("seller_id", F.upper(F.regexp_replace("seller_state", r"^\s+|\s+$", ""))
+                       .alias("seller_state")).dropDuplicates(["seller_id"])
+    lines = build_lines(order_items).select("order_id", "seller_id", "price")
+    j = lines.join(o, "order_id").join(b, "customer_id").join(s, "seller_id")
+    return j.groupBy("buyer_state", "seller_state", year_month("order_purchase_timestamp").alias("year_month")).agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
+        round_half_up(F.sum(F.col("price").cast("decimal(20,2)")), 2).alias("value")) \
+        .withColumn("same_state", F.col("buyer_state") == F.col("seller_state"))
+
+
+def buyer_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and item value flowing from seller states to buyer states per month."""
+    s = Sources(spark, source_dir)
+    return build_buyer_state_flows(s.market_orders, s.buyers, s.order_items, s.sellers)
+
+
+_UT = r"upper(regexp_replace({c}, '^\s+|\s+$', '', 'g'))"
+BUYER_STATE_FLOWS_SQL = f"""
+WITH l AS (SELECT DISTINCT order_id, order_item_id, seller_id, price FROM order_items),
+b AS (SELECT customer_id, any_value({_UT.format(c='customer_state')}) AS buyer_state FROM buyers GROUP BY 1),
+s AS (SELECT seller_id, any_value({_UT.format(c='seller_state')}) AS seller_state FROM sellers GROUP BY 1)
+SELECT b.buyer_state, s.seller_state, strftime(o.order_purchase_timestamp, '%Y-%m') AS year_month,
+       count(DISTINCT l.order_id) AS orders, count(*) AS lines,
+       CAST(round(sum(CAST(l.price AS DECIMAL(20,2))), 2) AS DOUBLE) AS value,
+       b.buyer_state = s.seller_state AS same_state
+FROM l JOIN ({ORDERS_SQL}) o USING (order_id) JOIN b USING (customer_id) JOIN s USING (seller_id)
+GROUP BY 1, 2, 3
+"""

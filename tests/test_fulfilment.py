@@ -9,6 +9,7 @@ CASES = [
     (fu.payment_installment_mix, fu.PAYMENT_INSTALLMENT_MIX_SQL),
     (fu.review_response_time, fu.REVIEW_RESPONSE_TIME_SQL),
     (fu.seller_cohort_revenue, fu.SELLER_COHORT_REVENUE_SQL),
+    (fu.buyer_state_flows, fu.BUYER_STATE_FLOWS_SQL),
 ]
 
 
