@@ -17,10 +17,18 @@ from strata.functions.columns import round_half_up
 from strata.operators.ordering import positions
 
 
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
+
+    ``one_row`` must be an aggregate without grouping (exactly one row), so the
+    broadcast side is bounded by one row and the join never multiplies rows.
+    """
+    return df.crossJoin(F.broadcast(one_row))
+
+
 def with_total(df: DataFrame, value: str, name: str = "_total") -> DataFrame:
     """Attach the column total of ``value`` to every row (one-row aggregate, broadcast)."""
-    total = df.agg(F.sum(value).alias(name))
-    return df.crossJoin(F.broadcast(total))
+    return with_one_row(df, df.agg(F.sum(value).alias(name)))
 
 
 def contribution(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -64,7 +72,7 @@ def abc_classes(df: DataFrame, key: str, value: str) -> DataFrame:
     range-partitioned slices (``positions``), never in a single task.
     """
     ranked = positions(df.select(key, value), [], [F.col(value).desc(), F.col(key).asc()], value=value)
-    t = ranked.crossJoin(F.broadcast(df.agg(F.sum(value).alias("_total"))))
+    t = with_one_row(ranked, df.agg(F.sum(value).alias("_total")))
     cum_pct = F.when(F.col("_total") == 0, F.lit(0.0)).otherwise(
         round_half_up(F.col("_cum") * 100 / F.col("_total"), 2))
     out = t.select(key, F.col(value).cast("double").alias(value),
@@ -117,7 +125,7 @@ def zscore_anomalies(series: DataFrame, period: str, value: str, threshold: floa
     """Rows with |z| >= threshold, z from the population mean and deviation of the whole series."""
     stats = series.agg(F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_sd"),
                        F.count(value).alias("_n"))
-    s = series.crossJoin(F.broadcast(stats)).where((F.col("_n") >= min_values) & (F.col("_sd") > 0))
+    s = with_one_row(series, stats).where((F.col("_n") >= min_values) & (F.col("_sd") > 0))
     z = (F.col(value) - F.col("_mean")) / F.col("_sd")
     dev = F.when(F.col("_mean") == 0, F.lit(0.0)).otherwise(
         round_half_up((F.col(value) - F.col("_mean")) * 100 / F.col("_mean"), 2))
@@ -144,7 +152,7 @@ def iqr_anomalies(series: DataFrame, period: str, value: str, k: float = 1.5, mi
     """Rows outside [q1 - k*iqr, q3 + k*iqr] (linear-interpolation quartiles)."""
     q = series.agg(F.percentile(value, 0.25).alias("_q1"), F.percentile(value, 0.75).alias("_q3"),
                    F.count(value).alias("_n"))
-    s = series.crossJoin(F.broadcast(q)).where(F.col("_n") >= min_values)
+    s = with_one_row(series, q).where(F.col("_n") >= min_values)
     lo = F.col("_q1") - k * (F.col("_q3") - F.col("_q1"))
     hi = F.col("_q3") + k * (F.col("_q3") - F.col("_q1"))
     return s.where((F.col(value) < lo) | (F.col(value) > hi)).select(

@@ -77,10 +77,8 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, tie: str
     vals = df.where(F.col(value).isNotNull()).select(*group_cols, value, tie)
     ranked = positions(vals, group_cols, [value, tie])
     counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("requests"))
-    spark = df.sparkSession
-    qdf = spark.createDataFrame([(float(q),) for q in qs], "q double")
     # Wanted 1-based ranks per (group, q): the floor and ceiling around q*(n-1).
-    wanted = counts.crossJoin(F.broadcast(qdf)).select(
+    wanted = counts.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs]))).select(
         *group_cols, "requests", "q", (F.col("q") * (F.col("requests") - 1)).alias("_p"))
     wanted = wanted.select(*group_cols, "requests", "q", "_p",
                            (F.floor("_p") + 1).cast("bigint").alias("_lo"),

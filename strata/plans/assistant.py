@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import pct, round_half_up, year_month
+from strata.operators.analytics import with_one_row
 from strata.operators.ordering import exact_percentiles
 from strata.operators.rate import admit, sliding_counts
 from strata.sources.tables import Sources
@@ -95,7 +96,7 @@ def build_stage_latency_shares(question_log: DataFrame) -> DataFrame:
     # Five rows: the share and bottleneck need only a one-row total and a max.
     summary = rows.agg(F.sum("total_ms").alias("_all"),
                        F.min_by("_i", F.struct(-F.coalesce("total_ms", F.lit(float("-inf"))), "_i")).alias("_top"))
-    j = rows.crossJoin(summary)
+    j = with_one_row(rows, summary)
     return j.orderBy("_i").select(
         "stage", "total_ms", pct(F.col("total_ms"), F.col("_all")).alias("share_pct"),
         (F.col("_i") == F.col("_top")).alias("is_bottleneck"))

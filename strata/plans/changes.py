@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import normalize_op, normalize_status, payload_hash
+from strata.operators.analytics import with_one_row
 from strata.operators.dedup import distinct_on, latest_per_key
 from strata.operators.merge import ChangeTable, VersionedTable, check_unique, merge_frames
 from strata.operators.ordering import positions
@@ -159,11 +160,12 @@ def build_deleted_keys(target_keys: DataFrame, source_keys: DataFrame, key: str)
     t = target_keys.select(key).distinct()
     s = source_keys.select(key).distinct()
     gone = t.join(s, key, "left_anti")
-    counts = t.agg(F.count(F.lit(1)).alias("target_keys")).crossJoin(
-        s.agg(F.count(F.lit(1)).alias("source_keys"))).crossJoin(gone.agg(F.count(F.lit(1)).alias("deleted_count")))
+    counts = with_one_row(with_one_row(t.agg(F.count(F.lit(1)).alias("target_keys")),
+                                       s.agg(F.count(F.lit(1)).alias("source_keys"))),
+                          gone.agg(F.count(F.lit(1)).alias("deleted_count")))
     # Distributed top-100, then a list of at most 100 keys.
     sample = gone.orderBy(key).limit(SAMPLE_SIZE).agg(F.array_sort(F.collect_list(key)).alias("sample"))
-    return counts.crossJoin(sample).select(
+    return with_one_row(counts, sample).select(
         "target_keys", "source_keys", "deleted_count",
         F.coalesce("sample", F.array().cast("array<string>")).alias("sample"))
 
@@ -227,7 +229,7 @@ def build_batch_extract(df: DataFrame, order: list[str], seq: str, batch_size: i
                                        F.min_by(seq, "_pos").alias(f"first_{seq}"),
                                        F.max_by(seq, "_pos").alias(f"last_{seq}"))
     last = per.agg(F.max("batch_index").alias("_last"))
-    return per.crossJoin(F.broadcast(last)).select(
+    return with_one_row(per, last).select(
         "batch_index", "record_count", f"first_{seq}", f"last_{seq}",
         (F.col("batch_index") < F.col("_last")).alias("has_more"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import (
     DECIMAL_TEXT, NULL_TOKENS, parse_date, parse_ts_or_date, round_half_up, strip_ws,
 )
+from strata.operators.analytics import with_one_row
 from strata.operators.dedup import distinct_on
 from strata.operators.gates import DataContract, TableRules, contract_check, evaluate_rules
 from strata.plans.curated import build_fact_marketplace_order
@@ -328,8 +329,9 @@ def build_reconcile_order_layers(market_orders: DataFrame, order_payments: DataF
     ps = order_payments.agg(F.sum(F.col("payment_value").cast("decimal(20,2)")).alias("v"))
     pt = distinct_on(order_payments, ["order_id", "payment_sequential"]) \
         .agg(F.sum(F.col("payment_value").cast("decimal(20,2)")).alias("v"))
-    j = src.crossJoin(tgt.select(F.col("rows").alias("t_rows"), F.col("wm").alias("t_wm"))) \
-        .crossJoin(ps.select(F.col("v").alias("s_pay"))).crossJoin(pt.select(F.col("v").alias("t_pay")))
+    j = with_one_row(with_one_row(with_one_row(
+        src, tgt.select(F.col("rows").alias("t_rows"), F.col("wm").alias("t_wm"))),
+        ps.select(F.col("v").alias("s_pay"))), pt.select(F.col("v").alias("t_pay")))
 
     def secs(c: str) -> Column:
         return (F.timestamp_diff("MICROSECOND", epoch, F.col(c)) / 1e6).cast("double")
@@ -386,14 +388,14 @@ def build_source_gates(s: Sources) -> DataFrame:
     counts = {t: s.table(t).agg(F.count(F.lit(1)).alias(f"n_{t}")) for t in SOURCE_GATE_TABLES}
     one = None
     for df in counts.values():
-        one = df if one is None else one.crossJoin(df)
+        one = df if one is None else with_one_row(one, df)
     buyers = s.buyers.agg(F.count_distinct("customer_id").alias("d_buyers"))
     orders = s.market_orders.agg(F.count_distinct("order_id").alias("d_orders"))
     known = s.sellers.select("seller_id").distinct().withColumn("_k", F.lit(True))
     match = s.order_items.select("seller_id").join(known, "seller_id", "left") \
         .agg(F.count(F.lit(1)).alias("_i"), F.count_if(F.col("_k").isNotNull()).alias("_m"))
     has_col = "declared_monthly_revenue" in s.closed_deals.columns
-    j = one.crossJoin(buyers).crossJoin(orders).crossJoin(match)
+    j = with_one_row(with_one_row(with_one_row(one, buyers), orders), match)
 
     def r4(x):
         return round_half_up(x, 4)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.columns import null_tokens_to_null, payload_hash, snake_case
+from strata.operators.analytics import with_one_row
 from strata.operators.dedup import latest_per_key
 from strata.plans import customers, sales
 from strata.plans.governance import SIGNAL_WATERMARKS, table_signal_row
@@ -432,7 +433,7 @@ def build_file_discovery(spark: SparkSession, files: DataFrame, registry: list[s
     j = j.withColumn("status", F.when(F.col("matched_file").isNotNull(), "found").otherwise("missing"))
     summary = j.agg(F.count_if(F.col("status") == "found").alias("_f"), F.count(F.lit(1)).alias("_n"))
     run = F.when(F.col("_f") == F.col("_n"), "ok").when(F.col("_f") == 0, "no_files").otherwise("partial")
-    return j.crossJoin(summary).select("table_name", "matched_file", "status", run.alias("run_status"))
+    return with_one_row(j, summary).select("table_name", "matched_file", "status", run.alias("run_status"))
 
 
 def file_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
