@@ -19,5 +19,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor never recomputes (or changes) it.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
