@@ -62,7 +62,6 @@ def block_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"u": np.repeat(ids, k), "v": ids[top].ravel(), "s": np.take_along_axis(near, top, 1).ravel()})
 
 
-@F.pandas_udf("array<struct<u: long, v: long, s: float>>")
 def introduce(groups: pd.Series) -> pd.Series:
     """Compare the vectors that meet; report pairs that improve on what their first has."""
     out = []
@@ -76,7 +75,6 @@ def introduce(groups: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-@F.pandas_udf("float")
 def product(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.einsum("ij,ij->i", matrix(a.tolist()), matrix(b.tolist())) if len(a) else [], dtype="float32")
 
@@ -97,7 +95,7 @@ def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         meet = best(graph, "u", MET // 2, drawn).select(F.col("u").alias("w"), F.col("v").alias("m")).union(back).distinct()
         groups = meet.join(known, F.col("m") == F.col("id")).groupBy("w").agg(
             F.collect_list(F.struct(F.col("m").alias("u"), "code", "least")).alias("group"))
-        new = groups.select(F.inline(introduce("group")))
+        new = groups.select(F.inline(F.pandas_udf(introduce, "array<struct<u: long, v: long, s: float>>")("group")))
         graph = stored(best(graph.union(new).groupBy("u", "v").agg(F.max("s").alias("s")), "u", DEGREE), "graph")
     return graph
 
@@ -114,7 +112,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, moves: int =
         reached = front.join(steps, F.col("v") == F.col("at")).select("u", F.col("next").alias("v")).where("u <> v").distinct()
         fresh = reached.join(seen.select("u", "v"), ["u", "v"], "left_anti")
         scored = fresh.join(codes, "v").join(queries.select(F.col("id").alias("u"), "code"), "u").select(
-            "u", "v", product("code", "other").alias("s"), F.lit(False).alias("moved"))
+            "u", "v", F.pandas_udf(product, "float")("code", "other").alias("s"), F.lit(False).alias("moved"))
         done = front.select("u", "v", F.lit(True).alias("now"))
         kept = seen.join(done, ["u", "v"], "left").select("u", "v", "s", (F.col("moved") | F.coalesce("now", F.lit(False))).alias("moved"))
         seen = stored(best(kept.union(scored), "u", 10 * EXPANDED), "seen")
