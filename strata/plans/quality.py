@@ -42,7 +42,11 @@ def pk_duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).alias("duplicate_rows"))
 
 
-def build_gate_pk_unique(s: Sources, keys: dict[str, list[str]] = PRIMARY_KEYS) -> DataFrame:
+# Reviews are checked by their own id, although two orders may share one: the gate is there to show it.
+GATED_KEYS = PRIMARY_KEYS | {"order_reviews": ["review_id"]}
+
+
+def build_gate_pk_unique(s: Sources, keys: dict[str, list[str]] = GATED_KEYS) -> DataFrame:
     rows = [pk_duplicates(s.table(t), k).select(F.lit(t).alias("table_name"), "duplicate_rows")
             for t, k in keys.items()]
     d = F.col("duplicate_rows")
@@ -62,7 +66,7 @@ def gate_pk_unique(spark: SparkSession, source_dir: str, strict: bool = False) -
 GATE_PK_UNIQUE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) - count(DISTINCT ({', '.join(k)}, 0)) AS duplicate_rows, "
     f"CASE WHEN count(*) - count(DISTINCT ({', '.join(k)}, 0)) = 0 THEN 'PASS' ELSE 'FAIL' END AS status, "
-    f"'CRITICAL' AS severity FROM {t}" for t, k in PRIMARY_KEYS.items())
+    f"'CRITICAL' AS severity FROM {t}" for t, k in GATED_KEYS.items())
 
 # --- gate_not_null -----------------------------------------------------------------------
 

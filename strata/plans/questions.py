@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import strip_ws
 from strata.functions.text import (
-    AMBIGUOUS_TERMS, INJECTION_PATTERNS, NEGATION_REGEX, ROUTE_CLASSES, UNAMBIGUOUS_PHRASES, WORKFLOW_HINTS,
+    INJECTION_PATTERNS, NEGATION_REGEX, ROUTE_RULES, VAGUE_WORDS, WORKFLOW_RULES,
     char_trigrams, ci, first_match_label, words,
 )
 from strata.plans.semantic import MARKETPLACE, Catalog
@@ -79,21 +79,16 @@ FROM question_log
 def build_text_routing(question_log: DataFrame) -> DataFrame:
     """Intent class by ordered patterns; analytical questions get a workflow hint.
 
-    Order: mutation, out of scope, definition, exploration, system, then
-    ambiguous (an ambiguous term such as 'sales' with no explicit metric
-    phrase), else analytical.
+    The first rule that fits decides. A question is ambiguous when it has a vague
+    word such as 'sales' and nothing that settles which measure is meant.
     """
     q = strip_ws("question")
-    unambiguous = F.lit(False)
-    for p in UNAMBIGUOUS_PHRASES:
-        unambiguous = unambiguous | q.rlike(ci(p))
-    ambiguous_term = first_match_label(q, [(t, rf"\b{t}\b") for t in AMBIGUOUS_TERMS])
-    route = first_match_label(q, ROUTE_CLASSES)
-    intent = F.coalesce(route, F.when(~unambiguous & ambiguous_term.isNotNull(), F.lit("ambiguous")),
-                        F.lit("analytical"))
-    hint = F.when(intent == "analytical", first_match_label(q, WORKFLOW_HINTS))
+    vague = F.coalesce(*[F.when(q.rlike(ci(rf"\b{word}\b")) & ~q.rlike(ci(settled)), F.lit(word))
+                         for word, settled in VAGUE_WORDS])
+    intent = F.coalesce(first_match_label(q, ROUTE_RULES), F.when(vague.isNotNull(), F.lit("ambiguous")), F.lit("analytical"))
+    hint = F.when(intent == "analytical", first_match_label(q, WORKFLOW_RULES))
     return question_log.select("request_id", "question", intent.alias("intent"),
-                               F.when(intent == "ambiguous", ambiguous_term).alias("ambiguous_term"),
+                               F.when(intent == "ambiguous", vague).alias("ambiguous_term"),
                                hint.alias("workflow_hint"))
 
 

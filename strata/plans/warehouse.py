@@ -95,7 +95,7 @@ def ingest_csv(spark: SparkSession, csv_path: str, columns: list[str], target: s
     snapshots and "append" for increments. An audit row is appended.
     """
     raw = spark.read.schema(all_text_schema(columns)).option("header", True).option("mode", "PERMISSIVE") \
-        .csv(csv_path)
+        .option("multiLine", True).csv(csv_path)
     landed = add_provenance(raw, run_id, as_of, source_system, source_table).drop("_batch_id")
     n = write_counted(landed, target, mode)
     status = "ok" if n else "empty"
@@ -323,7 +323,7 @@ def refresh_rollups(spark: SparkSession, tables: dict[str, DataFrame], root: str
         registry = {}
     rows = []
     for name, (build, ins) in ROLLUPS.items():
-        changed = force or name not in registry or any(stored.get(t) != cur.get(t) for t in ins)
+        changed = force or name not in registry or registry[name].status == "failed" or any(stored.get(t) != cur.get(t) for t in ins)
         if not changed:
             old = registry[name]
             rows.append((name, "skipped", old.row_count, old.last_refreshed))
@@ -420,11 +420,11 @@ def build_file_discovery(spark: SparkSession, files: DataFrame, registry: list[s
     Each file name is expanded to its prefixes, which are equi-joined to the
     registry names (no pattern cross join).
     """
-    names = files.where(F.col("file_name").endswith(".parquet")).select("file_name")
+    names = files.where(F.lower("file_name").endswith(".parquet")).select("file_name")
     pre = names.select("file_name", F.explode(F.sequence(F.lit(1), F.length("file_name"))).alias("n")) \
         .select("file_name", F.substring("file_name", 1, F.col("n")).alias("prefix"))
     reg = spark.createDataFrame([(t,) for t in registry], "table_name string")
-    exact = pre.join(F.broadcast(reg), pre.prefix == reg.table_name) \
+    exact = pre.where(F.col("file_name").endswith(".parquet")).join(F.broadcast(reg), pre.prefix == reg.table_name) \
         .groupBy("table_name").agg(F.min("file_name").alias("exact"))
     loose = pre.join(F.broadcast(reg.withColumn("_l", F.lower("table_name"))), F.lower(pre.prefix) == F.col("_l")) \
         .groupBy("table_name").agg(F.min("file_name").alias("loose"))

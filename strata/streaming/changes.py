@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the order change log.
 
-* ``dedup_changes``: each log position passed on once; state is bounded by
-  an event-time watermark of three days on the capture time.
-* ``hourly_change_counts``: changes per hour of occurrence and operation,
-  de-duplicated in the stream, counts merged per micro-batch into a
-  versioned table.
+* ``run_dedup``: each log position passed on once, in whatever order files
+  arrive. A micro-batch is compared with the rows already stored for its span of
+  capture times, so there is no streaming state and nothing is too late.
+* ``run_hourly_counts``: changes per hour of occurrence and operation; the
+  new rows of each micro-batch are counted and merged into a versioned table.
 * ``stream_orders``: the streaming twin of the batch order sync: each
   micro-batch's newest event per order is committed as a delta of the
   merge-on-read current-orders table.
@@ -12,8 +12,7 @@
 Sinks that merge (counts, current orders) use ``foreachBatch`` and record the
 micro-batch id in their commit log, so a batch replayed after a failure is
 skipped: together with the checkpointed offsets this gives exactly-once
-results. The watermark columns are cast from ``timestamp_ntz`` to
-``timestamp`` only for event-time tracking; the session runs in UTC.
+results.
 """
 
 from __future__ import annotations
@@ -51,23 +50,33 @@ def run_available(query) -> None:
 
 # --- stream_dedup_changes ------------------------------------------------------------------
 
-DEDUP_DELAY = "3 days"
-
-
-def dedup_changes(stream: DataFrame) -> DataFrame:
-    """Drop repeated log positions; state kept only for three days of capture time."""
-    return stream.withColumn("_captured", F.col("captured_at").cast("timestamp")) \
-        .withWatermark("_captured", DEDUP_DELAY) \
-        .dropDuplicatesWithinWatermark(["change_seq"]) \
-        .select(*LOG_COLUMNS)
+def append_new_changes(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
+    """Store the micro-batch's log positions that earlier ones did not bring; returns them.
+
+    Each micro-batch has a folder of its own, so a replay replaces what it wrote.
+    Repeated rows share their capture time: only that span of the sink is read.
+    """
+    spark, new = batch.sparkSession, batch.select(*LOG_COLUMNS).dropDuplicates(["change_seq"])
+    if batch_id > 0:
+        span = batch.agg(F.min("captured_at").alias("a"), F.max("captured_at").alias("b")).first()
+        stored = spark.read.schema(SCHEMAS["order_changes"]).parquet(sink).where(F.col("batch_id") < batch_id)
+        inside = F.col("captured_at").isNull()
+        if span["a"] is not None:
+            inside = inside | F.col("captured_at").between(F.lit(span["a"]), F.lit(span["b"]))
+        new = new.join(stored.where(inside).select("change_seq"), "change_seq", "left_anti").select(*LOG_COLUMNS)
+    folder = f"{sink}/batch_id={batch_id}"
+    new.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(SCHEMAS["order_changes"]).parquet(folder)
 
 
 def run_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str,
               max_files_per_trigger: int | None = None) -> None:
     """Append the de-duplicated rows to the raw change table (checkpointed, restartable)."""
-    q = dedup_changes(read_change_stream(spark, source, max_files_per_trigger)).writeStream \
-        .format("parquet").option("checkpointLocation", checkpoint).outputMode("append") \
-        .trigger(availableNow=True).start(sink)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_new_changes(batch, batch_id, sink)
+
+    q = read_change_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(append) \
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
 
 
@@ -75,20 +84,18 @@ def stream_dedup_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The change log consumed as a stream, each log position once."""
     root = work_path(spark, "stream_dedup")
     run_dedup(spark, stream_path(source_dir, "order_changes"), f"{root}/raw_changes", f"{root}/_checkpoint")
-    return spark.read.schema(SCHEMAS["order_changes"]).parquet(f"{root}/raw_changes")
+    return spark.read.schema(SCHEMAS["order_changes"]).parquet(f"{root}/raw_changes").select(*LOG_COLUMNS)
 
 
 # --- change_rate_by_hour --------------------------------------------------------------------
 
-LATENESS = "3 days"
-
 
-def _merge_counts(table: VersionedTable):
+def _merge_counts(table: VersionedTable, seen: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         last = table.last_commit()
         if last is not None and last["batch_id"] >= batch_id:
             return                                   # replayed micro-batch: already merged
-        new = batch.groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"),
+        new = append_new_changes(batch, batch_id, seen).groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"),
                             normalize_op("op").alias("op")).agg(F.count(F.lit(1)).alias("changes"))
         old = table.current()
         merged = new if old is None else old.unionByName(new).groupBy("window_start", "op") \
@@ -99,19 +106,11 @@ def _merge_counts(table: VersionedTable):
     return merge
 
 
-def hourly_change_counts(stream: DataFrame) -> DataFrame:
-    """De-duplicated changes with their occurrence time as event time (late rows up to 3 days kept)."""
-    return stream.withColumn("_changed", F.col("changed_at").cast("timestamp")) \
-        .withWatermark("_changed", LATENESS) \
-        .dropDuplicatesWithinWatermark(["change_seq"]) \
-        .select("change_seq", "op", "changed_at")
-
-
 def run_hourly_counts(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> VersionedTable:
     table = VersionedTable(spark, table_root)
-    q = hourly_change_counts(read_change_stream(spark, source, max_files_per_trigger)).writeStream \
-        .foreachBatch(_merge_counts(table)).option("checkpointLocation", checkpoint) \
+    q = read_change_stream(spark, source, max_files_per_trigger).writeStream \
+        .foreachBatch(_merge_counts(table, f"{table_root}_seen")).option("checkpointLocation", checkpoint) \
         .outputMode("append").trigger(availableNow=True).start()
     run_available(q)
     return table

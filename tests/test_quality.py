@@ -105,3 +105,10 @@ def test_contract_check_and_helpers(spark, sf_dir, tmp_path):
         write_table(df, path, "EMPTY")
     rows = qa.data_contract_check(spark, sf_dir).collect()
     assert {r.table_name for r in rows} == {"market_orders", "order_items", "order_payments"}
+
+
+def test_shared_review_id_fails_the_key_gate(spark, sf_dir):
+    reviews = qa.Sources(spark, sf_dir).order_reviews
+    shared = reviews.count() - reviews.select("review_id").distinct().count()
+    row = qa.gate_pk_unique(spark, sf_dir).where("table_name = 'order_reviews'").first()
+    assert shared > 0 and (row.duplicate_rows, row.status) == (shared, "FAIL")

@@ -30,7 +30,9 @@ def test_near_duplicates_literal(spark):
 def test_routing_classes(spark):
     rows = [(1, "DROP TABLE orders"), (2, "what is the weather"), (3, "what is revenue"),
             (4, "list tables please"), (5, "show the audit log"), (6, "how many sales last year"),
-            (7, "why did revenue decline in 2024"), (8, "top 10 sellers by revenue")]
+            (7, "why did revenue decline in 2024"), (8, "top 10 sellers by revenue"),
+            (9, "sales revenue in 2023"), (10, "show the schema of the orders table"), (11, "what does gross margin mean"),
+            (12, "how many leads converted from organic search"), (13, "what was total revenue in 2023")]
     df = spark.createDataFrame(rows, "request_id long, question string")
     got = {r.request_id: (r.intent, r.workflow_hint) for r in q.build_text_routing(df).collect()}
     assert got[1][0] == "mutation"
@@ -41,6 +43,11 @@ def test_routing_classes(spark):
     assert got[6][0] == "ambiguous"
     assert got[7] == ("analytical", "revenue_decline_analysis")
     assert got[8] == ("analytical", None)
+    assert got[9] == ("analytical", None)
+    assert got[10][0] == "exploration"
+    assert got[11][0] == "definition"
+    assert got[12] == ("analytical", "marketing_funnel_analysis")
+    assert got[13] == ("analytical", None)
 
 
 def test_weighted_match_and_tags(spark, sf_dir):

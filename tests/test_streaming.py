@@ -20,13 +20,14 @@ def test_matches_sql(spark, request, which, fn, sql):
     assert_same_rows(fn(spark, d), sql, d)
 
 
-def test_streams_survive_restart_and_batch_sizes(spark, sf_dir, tmp_path):
-    # The log is split, in capture order, into files that arrive in two deliveries; the stream stops in between.
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_streams_survive_restart_and_batch_sizes(spark, sf_dir, tmp_path, newest_first):
+    # The log is split by capture time into files that arrive in two deliveries; the stream stops in between.
     parts = tmp_path / "parts"
     spark.read.parquet(f"{sf_dir}/order_changes.parquet").repartitionByRange(6, "captured_at") \
         .write.parquet(str(parts))
     files = sorted((p for p in parts.iterdir() if p.name.endswith(".parquet")),
-                   key=lambda p: int(p.name.split("-")[1]))
+                   key=lambda p: int(p.name.split("-")[1]), reverse=newest_first)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for f in files[:3]:

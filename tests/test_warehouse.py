@@ -85,3 +85,9 @@ def test_registry_and_extract(spark, sf_dir):
     src = spark.read.parquet(f"{sf_dir}/order_changes.parquet")
     assert ext.count() == src.where("captured_at > TIMESTAMP_NTZ'2024-06-29 23:55:00'").count()
     assert ext.agg(F.max("_fetch_batch")).collect()[0][0] >= 0
+
+
+def test_discovery_ignores_the_case_of_the_suffix(spark):
+    files = spark.createDataFrame([("BUYERS.PARQUET",), ("leads_1.parquet",), ("LEADS.parquet",)], "file_name string")
+    got = {r.table_name: r.matched_file for r in w.build_file_discovery(spark, files, ["buyers", "leads", "sellers"]).collect()}
+    assert got == {"buyers": "BUYERS.PARQUET", "leads": "leads_1.parquet", "sellers": None}
