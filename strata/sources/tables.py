@@ -65,6 +65,21 @@ SCHEMAS: dict[str, StructType] = {
         ("event_id", S), ("event_type", S), ("run_id", S), ("source_name", S), ("table_name", S),
         ("actor", S), ("severity", S), ("event_detail", S), ("occurred_at", TS)),
     "embeddings": _schema(("vec_id", L), ("embedding", ArrayType(FloatType(), True)), ("label", I)),
+    "conversations": _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S)),
+    "customer": _schema(
+        ("c_custkey", L), ("c_name", S), ("c_nationkey", I), ("c_acctbal", D), ("c_mktsegment", S)),
+    "supplier": _schema(("s_suppkey", L), ("s_name", S), ("s_nationkey", I), ("s_acctbal", D)),
+    "part": _schema(
+        ("p_partkey", L), ("p_name", S), ("p_brand", S), ("p_type", S), ("p_size", I), ("p_retailprice", D)),
+    "orders": _schema(
+        ("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S), ("o_totalprice", D), ("o_orderdate", TS),
+        ("o_orderpriority", S)),
+    "lineitem": _schema(
+        ("l_orderkey", L), ("l_partkey", L), ("l_suppkey", L), ("l_linenumber", I), ("l_quantity", D),
+        ("l_extendedprice", D), ("l_discount", D), ("l_tax", D), ("l_returnflag", S), ("l_linestatus", S),
+        ("l_shipdate", TS)),
+    "nation": _schema(("n_nationkey", I), ("n_name", S), ("n_regionkey", I)),
+    "region": _schema(("r_regionkey", I), ("r_name", S)),
 }
 
 # Primary keys of the source tables (used by staging, gates and merges).
