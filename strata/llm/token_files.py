@@ -1,7 +1,8 @@
 """Token ids in raw binary files with an index for access by key in constant time.
 
 A shard is two files. ``*.ids`` holds the ids of its documents one after
-another as little-endian unsigned 32-bit integers. ``*.npz`` holds the index: a
+another as little-endian unsigned integers, of 16 bits if the vocabulary fits and
+else of 32. ``*.npz`` holds the index: a
 minimal perfect hash sends each of the shard's n distinct keys to a slot of its own
 from 0 to n-1, where a fingerprint tells known keys from foreign ones and a row number
 leads to the document's place in the ids. Shards follow each other in key order.
@@ -83,7 +84,7 @@ class Shard:
             self.hash = PerfectHash([x[:n].astype(bool) for x, n in zip(
                 np.split(fields, np.cumsum((index["widths"] + 7) // 8 * 8)), index["widths"])])
             self.fingerprints, self.first, self.ends = index["fingerprints"], index["first"], index["ends"]
-            self.keys, self.named = index["keys"], index["named"]
+            self.keys, self.named, self.id_bytes = index["keys"], index["named"], int(index["id_bytes"])
         self.ids = self.files.open_input_file(self.path + ".ids")
 
     def rows(self, keys: np.ndarray) -> np.ndarray:
@@ -93,20 +94,22 @@ class Shard:
         slots = self.hash.slots(keys)
         return np.where((slots >= 0) & (self.fingerprints[slots] == fingerprint(keys)), self.first[slots], -1)
 
-    def row(self, row: int) -> bytes:
+    def row(self, row: int) -> np.ndarray:
+        """The ids of one document, as 32-bit integers."""
         start = int(self.ends[row - 1]) if row else 0
-        return self.ids.read_at(4 * (int(self.ends[row]) - start), 4 * start)
+        found = self.ids.read_at(self.id_bytes * (int(self.ends[row]) - start), self.id_bytes * start)
+        return np.frombuffer(found, f"<u{self.id_bytes}").astype("<u4")
 
     def get(self, key: int) -> list[np.ndarray]:
         """The ids of each document with this key; none for an unknown key."""
         row, out = int(self.rows(np.array([key]))[0]), []
         while 0 <= row < len(self.keys) and self.named[row] and self.keys[row] == key:
-            out.append(np.frombuffer(self.row(row), "<u4"))
+            out.append(self.row(row))
             row += 1
         return out
 
 
-def index_file(keys: np.ndarray, named: np.ndarray, lengths: np.ndarray) -> bytes:
+def index_file(keys: np.ndarray, named: np.ndarray, lengths: np.ndarray, id_bytes: int) -> bytes:
     """The index of documents sorted by key; those without a key have rows but no slot."""
     distinct, first = np.unique(keys[named], return_index=True)
     first = np.flatnonzero(named)[first] if len(distinct) else first
@@ -118,7 +121,7 @@ def index_file(keys: np.ndarray, named: np.ndarray, lengths: np.ndarray) -> byte
     out = io.BytesIO()
     np.savez(out, cells=np.concatenate(packed) if packed else np.zeros(0, np.uint8),
              widths=np.array([len(f) for f in table.fields], np.int64), fingerprints=prints, first=rows,
-             ends=np.cumsum(lengths), keys=keys, named=named)
+             ends=np.cumsum(lengths), keys=keys, named=named, id_bytes=id_bytes)
     return out.getvalue()
 
 
@@ -141,6 +144,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, key: str
         files, at = fs.FileSystem.from_uri(name)
         files.create_dir(os.path.dirname(at), recursive=True)
         keys, named, lengths, shard = [], [], [], None
+        id_bytes = 2 if max(encode.size, end_id + 1) <= 1 << 16 else 4
         with files.open_output_stream(at + ".ids") as out:
             for batch in batches:
                 shard = int(batch.shard.iloc[0]) if len(batch) else shard
@@ -149,10 +153,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, key: str
                 for t in batch.text:
                     ids = encode(t) + end
                     lengths.append(len(ids) // 4)
-                    out.write(ids)
+                    out.write(np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}"))
         if lengths:
             with files.open_output_stream(at + ".npz") as out:
-                out.write(index_file(np.concatenate(keys), np.concatenate(named), np.array(lengths, np.int64)))
+                out.write(index_file(np.concatenate(keys), np.concatenate(named), np.array(lengths, np.int64), id_bytes))
             yield pd.DataFrame({"shard": [shard], "path": [name], "documents": [len(lengths)], "tokens": [sum(lengths)]})
 
     order = ["named", "key", "tie", "place"]
