@@ -212,20 +212,16 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs``, one per near-duplicate group: that with the smallest key.
 
-    Of rows that share this key the least in column order stays. Rows whose
-    group has no key at all are told apart by fingerprint.
+    Of rows that share this key the least in column order stays. A key that
+    stands on several texts counts in the group of each: rows find their group by
+    fingerprint.
     """
     groups = near_duplicate_groups(docs, key, text, shingle_words, max_bits)
     keep = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(
-        F.col(key).alias("k"), F.when(F.col(key).isNull(), F.col("fp")).alias("f"), "group").distinct()
-    named = keep.where("k is not null").groupBy("k").agg(F.min("group").alias("group"))
-    rows = docs.select(F.struct("*").alias("row"))
-    known = rows.join(named, rows[f"row.{key}"] == named["k"]).select("row", "group")
-    nameless = fingerprints(docs.where(F.col(key).isNull()).select(
-        F.struct("*").alias("row"), F.col(text).alias("t")), "row", "t", shingle_words)
-    lost = keep.where("k is null").select("f", "group")
-    unnamed = nameless.join(lost, nameless["fp"] == lost["f"]).select(F.col("id").alias("row"), "group")
-    return known.union(unnamed).groupBy("group").agg(F.min("row").alias("row")).select("row.*")
+        F.col(key).alias("k"), F.col("fp").alias("f"), "group").distinct()
+    rows = fingerprints(docs.select(F.struct("*").alias("row"), F.col(text).alias("t")), "row", "t", shingle_words)
+    found = rows.join(keep, (rows["fp"] == keep["f"]) & rows[f"id.{key}"].eqNullSafe(keep["k"]))
+    return found.groupBy("group").agg(F.min("id").alias("row")).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

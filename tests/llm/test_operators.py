@@ -74,6 +74,15 @@ def test_near_duplicates_in_a_crowded_route(spark):
     assert all(got[a] == got[b] for a in linked for b in linked if (a ^ b).bit_count() <= 4)
 
 
+def test_near_duplicates_keep_every_group_of_a_repeated_key(spark):
+    # Made-up texts: one key stands on unrelated ones.
+    other, third = (" ".join(f"{w}{i}" for i in range(200)) for w in ("stone", "cloud"))
+    rows = [(5, BASE), (5, other), (7, other), (5, third), (9, third + " end"), (None, BASE), (None, "alone"), (5, BASE)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.text, r.doc_id) for r in near_duplicates.drop_near_duplicates(frame).collect())
+    assert kept == sorted([(BASE, 5), (other, 5), (third, 5), ("alone", None)])
+
+
 def test_packing_is_a_tight_round_trip(docs, empty):
     path, own = tokenizer("word_bpe_49k.json")
     packed = packing.pack(packing.token_pieces(docs, path))
