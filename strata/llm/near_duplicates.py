@@ -110,8 +110,9 @@ def leaves(rows: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame
     rest = None
 
     def cut(frame: pd.DataFrame, last: bool) -> tuple[pd.DataFrame, pd.DataFrame]:
-        change = ((frame.route != frame.route.shift()) | (frame.part != frame.part.shift())).to_numpy()
-        starts = np.flatnonzero(change)
+        route, part = frame.route.to_numpy(), frame.part.to_numpy()
+        change = (route[1:] != route[:-1]) | (part[1:] != part[:-1])
+        starts = np.flatnonzero(np.append(True, change)) if len(frame) else np.array([], int)
         ends = np.append(starts[1:], len(frame))
         out, fps, done = [], frame.fp.to_numpy(), 0
         for a, b in zip(starts, ends):

@@ -83,6 +83,20 @@ def test_near_duplicates_keep_every_group_of_a_repeated_key(spark):
     assert kept == sorted([(BASE, 5), (other, 5), (third, 5), ("alone", None)])
 
 
+def test_near_duplicates_in_many_short_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "ROUTE_ROWS", -1)
+    assert len(near_duplicates.block_masks(400, 4)) == 70
+    rng = np.random.default_rng(3)
+    top, pairs = 0x123456 << 40, []
+    for low in range(1, 201):
+        value = top | int(rng.integers(0, 2 ** 32)) << 8 | low
+        # One bit in each of four blocks: a single choice of blocks leads from one to the other.
+        pairs.append((value, value ^ 0x0101010100))
+    frame = spark.createDataFrame([(top,)] + [(v,) for p in pairs for v in p], "fp long")
+    got = {r.node: r.root for r in near_duplicates.connected(near_duplicates.links(frame, 4)).collect()}
+    assert all(a in got and got[a] == got.get(b) for a, b in pairs)
+
+
 def test_packing_is_a_tight_round_trip(docs, empty):
     path, own = tokenizer("word_bpe_49k.json")
     packed = packing.pack(packing.token_pieces(docs, path))
