@@ -1,10 +1,12 @@
 """Personal data in texts: e-mail and network addresses, card and phone numbers.
 
 Strict rules (patterns with range, length and check-digit tests) find what is
-certain. Looser generators propose more spans, which may overlap. Boosted trees
-judge these by format and context, never by what the strict rules test; they
-learn from all proposals of the corpus, a proposal counting as true where a strict
-rule agrees. A threshold for each kind, set where the proposals above it are true
+certain. Looser generators propose more spans, which may overlap: a row of numbers
+can hold several cards or addresses, so every part of it that has the size of one is
+proposed. Boosted trees judge these by format, place and context, never by what the
+strict rules test; they learn from all proposals of the corpus, a proposal counting
+as true where a strict rule agrees. Of accepted proposals that overlap the likeliest
+stays. A threshold for each kind, set where the proposals above it are true
 often enough, selects what is added to the strict spans.
 
 Everything runs as column expressions. The trees are fitted on a table of how
@@ -34,14 +36,16 @@ STRICT = {
     "card": r"[0-9](?:[ -]?[0-9]){15,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+#: Between the parts of an address, also as people write it to hide it from programs.
+DOT = r"(?:\.| \. | ?(?:\(dot\)|\[dot\]|\(\.\)|\[\.\]) ?)"
 LOOSE = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]++)++",
-    "ip": STRICT["ip"],
+    "ip": rf"(?<![0-9])[0-9]++(?:{DOT}[0-9]++){{3,}}+",
     "card": r"[0-9](?:[ .-]?[0-9]){12,}+",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?<![0-9])(?<![0-9][ .-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![ .-]?[0-9])",
 }
 #: Few texts hold anything of a kind; this tells quickly which ones can.
-HINT = {"email": r"@|at[)\]]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ .-]?[0-9]){12}", "phone": r"[0-9][ ().-]+[0-9]|\+[0-9]"}
+HINT = {"email": r"@|at[)\]]", "ip": rf"[0-9]{DOT}[0-9]", "card": r"[0-9](?:[ .-]?[0-9]){12}", "phone": r"[0-9][ ().-]+[0-9]|\+[0-9]"}
 CUES = {
     "email": "(?i)mail|contact|write|kontakt|correo|courriel",
     "ip": "(?i)ip|host|server|address|adresse",
@@ -49,7 +53,7 @@ CUES = {
     "phone": "(?i)phone|tel|call|fax|mobile|handy",
 }
 
-SPANS = "array<struct<kind:string,start:bigint,end:bigint,match:string,before:string,after:string>>"
+SPANS = "array<struct<kind:string,start:bigint,end:bigint,match:string,before:string,after:string,place:string>>"
 
 TREES = 30
 LEARNING_RATE = 0.3
@@ -68,6 +72,11 @@ def certain(kind: str, match: Column) -> Column:
             "card": size.between(16, 19) & F.call_function("luhn_check", digits(match)), "phone": size.between(8, 15)}[kind]
 
 
+def overlap(a: Column, b: Column) -> Column:
+    """Whether two spans are of one kind and share text."""
+    return (a["kind"] == b["kind"]) & (a["start"] < b["end"]) & (a["end"] > b["start"])
+
+
 def only(kind: str, found: Column | str) -> Column:
     """The spans of one kind."""
     return F.filter(found, lambda s: s["kind"] == kind)
@@ -84,7 +93,7 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
         start = done["at"] + F.length(step["g"])
         end = start + F.length(step["m"])
         found = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["m"].alias("match"),
-                         F.right(step["g"], F.lit(CONTEXT)).alias("before"), step["after"].alias("after"))
+                         F.right(step["g"], F.lit(CONTEXT)).alias("before"), step["after"].alias("after"), F.lit("whole").alias("place"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
 
     placed = F.aggregate(F.filter(steps, lambda s: s["m"].isNotNull()),
@@ -92,6 +101,41 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
     return F.when(text.rlike(HINT[kind]) & (F.size(matches) > 0), placed).otherwise(F.array().cast(SPANS))
 
 
+def parts(found: Column, kind: str) -> Column:
+    """All runs of digit groups within the matches that have the size of a card number or an address; they may overlap."""
+    def of(span: Column, chars: Column) -> Column:
+        digit = lambda i: F.coalesce(F.get(chars, i).between("0", "9"), F.lit(False))
+        text = lambda a, b: F.array_join(F.slice(chars, a + 1, b - a), "")
+        every = F.sequence(F.lit(0), F.size(chars) - 1)
+        groups = F.struct(F.filter(every, lambda i: digit(i) & ~digit(i - 1)).alias("starts"),
+                          F.filter(every, lambda i: digit(i) & ~digit(i + 1)).alias("ends"))
+
+        def runs(g: Column) -> Column:
+            last = F.size(g["starts"]) - 1
+
+            def run(i: Column, j: Column) -> Column:
+                start, end = F.get(g["starts"], i), F.get(g["ends"], j) + 1
+                # Single characters separate the groups of a card number.
+                size, before, after = ((F.lit(4), i, last - j) if kind == "ip" else
+                                       (end - start - (j - i), start - i, F.size(chars) - end - (last - j)))
+                place = (F.when((i == 0) & (j == last), "whole").when((before % size == 0) & (after % size == 0), "even")
+                         .when((i == 0) | (j == last), "edge").otherwise("inner"))
+                return F.struct(start.alias("start"), end.alias("end"), size.alias("size"), place.alias("place"))
+
+            if kind == "ip":
+                return F.transform(F.filter(F.sequence(F.lit(0), last), lambda i: i + 3 <= last), lambda i: run(i, i + 3))
+            return F.filter(F.flatten(F.transform(F.sequence(F.lit(0), last), lambda i: F.transform(
+                F.sequence(i, F.least(i + 18, last)), lambda j: run(i, j)))), lambda r: r["size"].between(13, 19))
+
+        return F.transform(F.flatten(F.transform(F.array(groups), runs)), lambda r: F.struct(
+            span["kind"].alias("kind"), (span["start"] + r["start"]).alias("start"), (span["start"] + r["end"]).alias("end"),
+            text(r["start"], r["end"]).alias("match"),
+            F.right(F.concat(span["before"], text(F.greatest(r["start"] - CONTEXT, F.lit(0)), r["start"])), F.lit(CONTEXT)).alias("before"),
+            F.coalesce(F.get(chars, r["end"]), span["after"]).alias("after"), r["place"].alias("place")))
+
+    return F.flatten(F.transform(found, lambda s: F.flatten(F.transform(F.array(F.split(s["match"], "")), lambda c: of(s, c)))))
+
+
 def features(span: Column) -> dict[str, Column]:
     """Format and context of a proposal, each with a handful of values."""
     count = F.length(digits(span["match"]))
@@ -107,6 +151,7 @@ def features(span: Column) -> dict[str, Column]:
         "left": side(F.right(span["before"], F.lit(1))),
         "right": side(span["after"]),
         "cue": cue.cast("string"),
+        "place": span["place"],
     }
 
 
@@ -118,9 +163,8 @@ class Judge:
     trees: list[tuple]
     thresholds: dict[str, float]
 
-    def accepts(self, span: Column) -> Column:
-        seen = features(span)
-
+    def margin(self, seen: Column) -> Column:
+        """How likely a proposal with these features is true, as log-odds."""
         def grown(tree) -> Column:
             if isinstance(tree, float):
                 return F.lit(tree)
@@ -130,10 +174,22 @@ class Judge:
         margin = F.lit(self.bias)
         for tree in self.trees:
             margin = margin + grown(tree)
+        return margin
+
+    def least(self, kind: Column) -> Column:
+        """The threshold of a kind."""
         least = F.lit(math.inf)
-        for kind, threshold in self.thresholds.items():
-            least = F.when(span["kind"] == kind, threshold).otherwise(least)
-        return margin >= least
+        for name, threshold in self.thresholds.items():
+            least = F.when(kind == name, threshold).otherwise(least)
+        return least
+
+    def accepted(self, found: Column) -> Column:
+        """The proposals above their thresholds; of those that overlap, the likeliest."""
+        judged = F.transform(found, lambda s: F.struct(s.alias("span"), F.struct(*[c.alias(n) for n, c in features(s).items()]).alias("seen")))
+        rated = F.transform(judged, lambda x: F.struct((-self.margin(x["seen"])).alias("rate"), x["span"].alias("span")))
+        good = F.array_sort(F.filter(rated, lambda x: -x["rate"] >= self.least(x["span"]["kind"])))
+        return F.aggregate(good, F.array().cast(SPANS), lambda kept, x: F.when(
+            F.exists(kept, lambda t: overlap(t, x["span"])), kept).otherwise(F.concat(kept, F.array(x["span"]))))
 
 
 def boosted(table: list[tuple[dict[str, str], int, int]]) -> Judge:
@@ -189,7 +245,7 @@ def proposals(docs: DataFrame, text: str) -> DataFrame:
         return F.filter(spans(body, kind, STRICT[kind]), lambda s: certain(kind, s["match"]))
 
     strict = F.concat(*[rule(k) for k in KINDS])
-    loose = F.concat(*[spans(body, k, LOOSE[k]) for k in KINDS])
+    loose = F.concat(*[parts(spans(body, k, LOOSE[k]), k) if k in ("ip", "card") else spans(body, k, LOOSE[k]) for k in KINDS])
     some = F.contains(body, F.lit("@")) | F.contains(body, F.lit("at)")) | F.contains(body, F.lit("at]")) | body.rlike("[0-9]")
     none = F.array().cast(SPANS)
     both = F.when(some, F.struct(strict.alias("strict"), loose.alias("loose"))).otherwise(
@@ -201,8 +257,11 @@ def proposals(docs: DataFrame, text: str) -> DataFrame:
 def train(docs: DataFrame, text: str = "text") -> Judge:
     """Learn from all proposals in ``docs`` how true ones look."""
     each = proposals(docs.select(text), text).select("strict", F.explode("loose").alias("s"))
-    agreed = F.exists("strict", lambda t: (t["kind"] == F.col("s.kind")) & (t["start"] < F.col("s.end")) & (t["end"] > F.col("s.start")))
-    seen = features(F.col("s"))
+    s = F.col("s")
+    agreed = (F.when(s["kind"] == "card", certain("card", s["match"]))
+              .when(s["kind"] == "ip", certain("ip", F.regexp_replace(s["match"], "[^0-9]+", ".")))
+              .otherwise(F.exists("strict", lambda t: overlap(t, s))))
+    seen = features(s)
     table = each.select(*[c.alias(n) for n, c in seen.items()], agreed.cast("long").alias("true")).groupBy(*seen).agg(
         F.count("*").alias("n"), F.sum("true").alias("k")).orderBy(*seen).collect()
     return boosted([({f: r[f] for f in seen}, r["n"], r["k"]) for r in table])
@@ -215,8 +274,7 @@ def find(docs: DataFrame, judge: Judge, text: str = "text") -> DataFrame:
     kind overlaps adds nothing.
     """
     found = proposals(docs, text)
-    new = F.filter("loose", lambda s: judge.accepts(s) & ~F.exists("strict", lambda t: (
-        t["kind"] == s["kind"]) & (t["start"] < s["end"]) & (t["end"] > s["start"])))
+    new = judge.accepted(F.filter("loose", lambda s: ~F.exists("strict", lambda t: overlap(t, s))))
     both = F.concat("strict", new)
     ordered = F.concat(*[F.array_sort(only(k, both)) for k in KINDS])
     return found.select("row", "strict", F.when(F.size("loose") == 0, F.col("strict")).otherwise(ordered).alias("spans"))

@@ -184,6 +184,22 @@ def test_private_data_keeps_every_certain_span(spark, docs, empty):
     assert private_data.redact(empty, private_data.train(empty)).count() == 0
 
 
+def test_private_data_side_by_side(spark):
+    # Made-up numbers that pass the check-digit test, and made-up addresses.
+    cards = ["4111111111111111", "5500000000000004", "4242 4242 4242 4242", "6011 1111 1111 1117"]
+    texts = [f"paid by card {c} today" for c in cards] * 10 + [f"the host {i}.0.0.1 is up" for i in range(40)]
+    texts += [f"cards {cards[0]} {cards[1]} here", f"cards {cards[2]} {cards[3]} here", "the host 10[.]0[.]0[.]7 is up"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judge = private_data.train(frame)
+    clean = {r.doc_id: r.text for r in private_data.redact(frame, judge).collect()}
+    assert clean[80] == clean[81] == "cards [CARD] [CARD] here"
+    assert clean[82] == "the host [IP] is up"
+    table = spark.createDataFrame([("1 2 3 " * 3000,)], "text string")
+    assert private_data.redact(table, judge).count() == 1
+    proposed = private_data.proposals(frame.where("doc_id = 81"), "text").select(F.inline("loose")).collect()
+    assert [(r.start, r.match) for r in proposed] == [(m, texts[81][m:m + 19]) for m in range(6, 27, 5)]
+
+
 def test_toxicity_learns_insults_but_not_groups(spark, empty):
     # Made-up sentences: one group is mentioned mostly in insulting ones.
     rows = [(i, f"the {'women' if i % 4 else 'men'} are {'dreadful' if i % 2 else 'here'} today {i}", int(i % 2)) for i in range(400)]
