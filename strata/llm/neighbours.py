@@ -3,10 +3,13 @@
 NN-descent builds the graph: neighbours of a vector are likely to be neighbours of
 each other, so each round joins every vector with some of those next to it, compares
 these among themselves and keeps the best of each. It starts from the best partners
-within blocks of vectors that lie side by side in a few random directions. A query starts at its own
-place in the graph and moves greedily: the neighbours of its best candidates become
-candidates, until the rounds end. Half-precision copies of the vectors find
-the candidates; the original vectors give the scores.
+within blocks of vectors that lie side by side in a few random directions, and ends when
+hardly any edge changes. A query starts at its own place in the graph and moves greedily:
+the neighbours of its best candidates become candidates. Larger tables need wider
+searches, so some queries are also answered by comparing them with all vectors, and the
+search goes on, wider when it gets stuck, until it finds nearly all of these answers.
+Directions in half precision and lengths find the candidates; the original vectors
+give the scores.
 """
 
 from __future__ import annotations
@@ -25,11 +28,14 @@ DEGREE = 20
 MET = 28
 BLOCK = 4096
 PROJECTIONS = 16
-ROUNDS = 2
+CHANGED = 0.02
 EXPANDED = 50
-MOVES = 4
+SAMPLE = 200
+RECALL = 0.95
+ROWS_AT_ONCE = 512
 
-EDGES = "u long, v long, s float"
+#: ``s`` is the inner product of the direction of ``u`` with ``v``: the order for ``u`` is that of the inner products.
+EDGES = "u long, v long, s double"
 
 
 def usable(vector: Column) -> Column:
@@ -49,17 +55,25 @@ def best(edges: DataFrame, node: str, count: int, by: Column | None = None) -> D
     return edges.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).drop("place")
 
 
+def top_pairs(ids: np.ndarray, m: np.ndarray, others: np.ndarray, n: np.ndarray, lengths: np.ndarray, count: int) -> Iterator[pd.DataFrame]:
+    """The best ``count`` of ``others`` for each of ``ids``, without itself."""
+    for at in range(0, len(ids), ROWS_AT_ONCE):
+        own = ids[at:at + ROWS_AT_ONCE]
+        near = (m[at:at + ROWS_AT_ONCE] @ n.T) * lengths
+        near[own[:, None] == others] = -np.inf
+        k = min(count, len(others))
+        top = np.argpartition(-near, k - 1, axis=1)[:, :k]
+        found = pd.DataFrame({"u": np.repeat(own, k), "v": others[top].ravel(), "s": np.take_along_axis(near, top, 1).ravel()})
+        yield found[found.s > -np.inf]
+
+
 def block_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Best partners of each vector within blocks of vectors that follow each other."""
     for batch in batches:
         for at in range(0, len(batch), BLOCK):
-            ids, m = batch.id.to_numpy()[at:at + BLOCK], matrix(batch.code.tolist()[at:at + BLOCK])
-            near = m @ m.T
-            np.fill_diagonal(near, -np.inf)
-            k = min(DEGREE, len(ids) - 1)
-            if k > 0:
-                top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-                yield pd.DataFrame({"u": np.repeat(ids, k), "v": ids[top].ravel(), "s": np.take_along_axis(near, top, 1).ravel()})
+            block = batch[at:at + BLOCK]
+            ids, m = block.id.to_numpy(), matrix(block.code.tolist())
+            yield from top_pairs(ids, m, ids, m, block.length.to_numpy(), DEGREE)
 
 
 def introduce(groups: pd.Series) -> pd.Series:
@@ -68,54 +82,87 @@ def introduce(groups: pd.Series) -> pd.Series:
     for group in groups:
         ids = np.array([g["u"] for g in group])
         m = matrix([g["code"] for g in group])
-        near = m @ m.T
+        near = (m @ m.T) * np.array([g["length"] for g in group])
         np.fill_diagonal(near, -np.inf)
-        i, j = np.nonzero(near > np.array([g["least"] for g in group], np.float32)[:, None])
+        i, j = np.nonzero(near > np.array([g["least"] for g in group])[:, None])
         out.append([{"u": a, "v": b, "s": s} for a, b, s in zip(ids[i].tolist(), ids[j].tolist(), near[i, j].tolist())])
     return pd.Series(out)
 
 
-def product(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(np.einsum("ij,ij->i", matrix(a.tolist()), matrix(b.tolist())) if len(a) else [], dtype="float32")
+def product(a: pd.Series, b: pd.Series, length: pd.Series) -> pd.Series:
+    return pd.Series(np.einsum("ij,ij->i", matrix(a.tolist()), matrix(b.tolist())) * length.to_numpy() if len(a) else [], dtype="float64")
+
 
+def neighbour_graph(nodes: DataFrame, changed: float = CHANGED) -> DataFrame:
+    """Edges (u, v, s) from each of ``nodes`` (id, code, length, p0, p1, ...) to about its nearest others.
 
-def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Edges (u, v, s) from each of ``nodes`` (id, code, p0, p1, ...) to about its nearest others."""
+    Rounds end when at most the share ``changed`` of the edges is new.
+    """
     edges, blocks = None, nodes.count() // BLOCK + 1
     for i in range(PROJECTIONS):
-        found = nodes.select("id", "code", f"p{i}").repartitionByRange(blocks, f"p{i}").sortWithinPartitions(f"p{i}").select(
-            "id", "code").mapInPandas(block_edges, EDGES)
+        found = nodes.select("id", "code", "length", f"p{i}").repartitionByRange(blocks, f"p{i}").sortWithinPartitions(f"p{i}").select(
+            "id", "code", "length").mapInPandas(block_edges, EDGES)
         edges = found if edges is None else edges.union(found)
-    graph = stored(best(edges.distinct(), "u", DEGREE), "graph")
-    for turn in range(rounds):
+    unique = lambda e: e.groupBy("u", "v").agg(F.max("s").alias("s"), F.min("turn").alias("turn"))
+    graph = stored(best(unique(edges.withColumn("turn", F.lit(0))), "u", DEGREE), "graph")
+    turn, total = 0, graph.count()
+    new = total
+    while new > changed * total:
+        turn += 1
         drawn = F.xxhash64("u", "v", F.lit(turn))
-        least = graph.groupBy("u").agg(F.min("s").alias("least"))
-        known = nodes.select("id", "code").join(least, F.col("id") == F.col("u")).select("id", "code", "least")
+        # Who has fewer partners than it may have takes any.
+        least = graph.groupBy("u").agg(F.when(F.count("*") == DEGREE, F.min("s")).otherwise(float("-inf")).alias("least"))
+        known = nodes.select("id", "code", "length").join(least, F.col("id") == F.col("u")).select("id", "code", "length", "least")
         back = best(graph, "v", MET // 2, drawn).select(F.col("v").alias("w"), F.col("u").alias("m"))
         meet = best(graph, "u", MET // 2, drawn).select(F.col("u").alias("w"), F.col("v").alias("m")).union(back).distinct()
         groups = meet.join(known, F.col("m") == F.col("id")).groupBy("w").agg(
-            F.collect_list(F.struct(F.col("m").alias("u"), "code", "least")).alias("group"))
-        new = groups.select(F.inline(F.pandas_udf(introduce, "array<struct<u: long, v: long, s: float>>")("group")))
-        graph = stored(best(graph.union(new).groupBy("u", "v").agg(F.max("s").alias("s")), "u", DEGREE), "graph")
-    return graph
+            F.collect_list(F.struct(F.col("m").alias("u"), "code", "length", "least")).alias("group"))
+        met = groups.select(F.inline(F.pandas_udf(introduce, "array<struct<u: long, v: long, s: double>>")("group")))
+        graph = stored(best(unique(graph.union(met.withColumn("turn", F.lit(turn)))), "u", DEGREE), "graph")
+        new = graph.where(F.col("turn") == turn).count()
+    return graph.drop("turn")
+
 
+def true_neighbours(queries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nearest nodes (u, v) of some queries, found by comparing these with all nodes."""
+    drawn = queries.select("id", "code").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+    ids, codes = np.array([r.id for r in drawn], np.int64), [bytes(r.code) for r in drawn]
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, moves: int = MOVES) -> DataFrame:
-    """Candidates (u, v, s) for each query (id, code) of the graph, found by greedy moves from its own node."""
-    codes = nodes.select(F.col("id").alias("v"), F.col("code").alias("other"))
-    start = queries.select(F.col("id").alias("u"))
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(ids) and len(batch):
+                yield from top_pairs(ids, matrix(codes), batch.id.to_numpy(), matrix(batch.code.tolist()), batch.length.to_numpy(), NEIGHBOURS)
+
+    return stored(best(nodes.select("id", "code", "length").mapInPandas(compare, EDGES), "u", NEIGHBOURS).select("u", "v"), "true")
+
+
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, recall: float = RECALL) -> DataFrame:
+    """Candidates (u, v, s) for each query (id, code) of the graph, found by greedy moves from its own node.
+
+    The moves end when the candidates hold the share ``recall`` of the true
+    neighbours of a sample, or everything that the graph leads to.
+    """
+    codes = nodes.select(F.col("id").alias("v"), F.col("code").alias("other"), "length")
+    start, true = queries.select(F.col("id").alias("u")), true_neighbours(queries, nodes)
+    wanted, width = recall * true.count(), EXPANDED
     seen = stored(graph.join(start, "u").withColumn("moved", F.lit(False)), "seen")
-    steps = graph.select(F.col("u").alias("at"), F.col("v").alias("next"))
-    steps = stored(steps.union(steps.select("next", "at")).distinct(), "steps")
-    for _ in range(moves):
-        front = best(seen, "u", EXPANDED).where(~F.col("moved"))
+    # Many vectors may lead to one long vector; the way back goes to those nearest to it.
+    back = best(graph, "v", 2 * DEGREE).select("v", "u")
+    steps = stored(graph.select("u", "v").union(back).distinct().toDF("at", "next"), "steps")
+    while best(seen, "u", 3 * NEIGHBOURS).join(true, ["u", "v"], "left_semi").count() < wanted:
+        front = stored(best(seen, "u", width).where(~F.col("moved")), "front")
+        if front.count() <= width / 4 * start.count():
+            if front.isEmpty() and seen.where("not moved").isEmpty():
+                break
+            width *= 2
+            front = stored(best(seen, "u", width).where(~F.col("moved")), "front")
         reached = front.join(steps, F.col("v") == F.col("at")).select("u", F.col("next").alias("v")).where("u <> v").distinct()
         fresh = reached.join(seen.select("u", "v"), ["u", "v"], "left_anti")
         scored = fresh.join(codes, "v").join(queries.select(F.col("id").alias("u"), "code"), "u").select(
-            "u", "v", F.pandas_udf(product, "float")("code", "other").alias("s"), F.lit(False).alias("moved"))
+            "u", "v", F.pandas_udf(product, "double")("code", "other", "length").alias("s"), F.lit(False).alias("moved"))
         done = front.select("u", "v", F.lit(True).alias("now"))
         kept = seen.join(done, ["u", "v"], "left").select("u", "v", "s", (F.col("moved") | F.coalesce("now", F.lit(False))).alias("moved"))
-        seen = stored(best(kept.union(scored), "u", 10 * EXPANDED), "seen")
+        seen = stored(best(kept.union(scored), "u", 10 * width), "seen")
     return best(seen, "u", 3 * NEIGHBOURS).select("u", "v", "s")
 
 
@@ -130,13 +177,17 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     rows = stored(vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vec"),
                                  is_query.alias("query")).where(F.col("key").isNotNull() & usable(F.col("vec")))
                   .dropDuplicates(["key", "vec"]), "vectors")
-    top = rows.agg(F.max(F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 1.0
+    top = rows.agg(F.max(F.array_max(F.transform("vec", F.abs)))).first()[0] or 1.0
 
-    @F.pandas_udf("code binary, " + ", ".join(f"p{i} float" for i in range(PROJECTIONS)))
+    @F.pandas_udf("code binary, length double, " + ", ".join(f"p{i} float" for i in range(PROJECTIONS)))
     def coded(vecs: pd.Series) -> pd.DataFrame:
-        m = np.stack(vecs.tolist()) / top
+        m = np.stack(vecs.tolist())
+        greatest = np.abs(m).max(axis=1, keepdims=True)
+        m = m / greatest
+        norm = np.linalg.norm(m, axis=1, keepdims=True)
+        m, length = m / norm, (greatest / top * norm)[:, 0]
         side = m @ np.random.default_rng(0).normal(size=(m.shape[1], PROJECTIONS))
-        return pd.DataFrame({"code": [x.tobytes() for x in m.astype(np.float16)]} | {f"p{i}": side[:, i] for i in range(PROJECTIONS)})
+        return pd.DataFrame({"code": [x.tobytes() for x in m.astype(np.float16)], "length": length} | {f"p{i}": side[:, i] for i in range(PROJECTIONS)})
 
     nodes = stored(rows.groupBy("vec").agg(F.min("key").alias("id"), F.max("query").alias("query"), F.count("*").alias("copies"))
                    .select("id", "vec", "query", "copies", coded("vec").alias("c")).select("id", "vec", "query", "copies", "c.*"), "nodes")

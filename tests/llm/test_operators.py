@@ -252,3 +252,27 @@ def test_neighbours_recall_and_odd_vectors(spark):
         hits += len({i for _, i in want} & set(got[q]))
         assert len(set(got[q])) == 20
     assert hits >= 0.9 * 20 * 30
+
+
+def exact_neighbours(vectors, query):
+    scores = vectors @ vectors[query]
+    scores[query] = -np.inf
+    return set(np.argsort(-scores)[:20].tolist())
+
+
+def test_neighbours_beside_one_very_long_vector(spark):
+    vectors = np.random.default_rng(4).normal(size=(400, 16))
+    vectors[7] *= 1e9
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = neighbours.nearest(frame, F.col("vec_id") % 20 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("found")).collect()
+    assert sum(len(exact_neighbours(vectors, r.query_id) & set(r.found)) for r in got) >= 0.9 * 20 * 20
+
+
+def test_neighbours_widen_the_search_until_recall_holds(spark, monkeypatch):
+    # A table as large beside these as a big one is beside the usual settings.
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    monkeypatch.setattr(neighbours, "EXPANDED", 8)
+    vectors = np.random.default_rng(6).normal(size=(5000, 32))
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = neighbours.nearest(frame, F.col("vec_id") % 100 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("found")).collect()
+    assert sum(len(exact_neighbours(vectors, r.query_id) & set(r.found)) for r in got) >= 0.9 * 20 * 50
