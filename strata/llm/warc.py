@@ -84,9 +84,8 @@ def revisits(chunks: DataFrame, least: int = LEAST_REVISITED) -> DataFrame:
 
 
 def field(name: str, value: Column | str) -> Column:
-    """A header line; none for NULL. Line breaks within a value become blanks."""
-    text = F.lit(value) if isinstance(value, str) else value.cast("string")
-    return F.concat(F.lit(f"\r\n{name}: "), F.regexp_replace(text, r"[\x00-\x1F\x7F]+", " "))
+    """A header line; none for NULL."""
+    return F.concat(F.lit(f"\r\n{name}: "), F.lit(value) if isinstance(value, str) else value.cast("string"))
 
 
 def segment(date: str, run: str) -> Column:
@@ -99,14 +98,16 @@ def segment(date: str, run: str) -> Column:
     size = F.coalesce("payload_bytes", "total")
     http = F.when(first, F.concat_ws("", F.lit("HTTP/1.1 200 OK"), field("Content-Type", "text/html; charset=utf-8"),
                                      field("Content-Length", size), F.lit(EMPTY_LINE))).otherwise("").cast("binary")
-    block = F.concat(http, F.when(revisit, F.lit(b"")).otherwise(F.col("data")))
+    data = F.when(revisit, F.lit(b"")).otherwise(F.col("data"))
+    # Control characters in an address would end its line.
+    uri = F.translate("uri", "".join(map(chr, [*range(1, 32), 127])), " " * 32)
     parted = ~alone & ~revisit
     whole = F.coalesce("payload_digest", F.when(F.col("last"), F.col("digest")))
     head = F.concat_ws(
         "", F.lit("WARC/1.1"),
         field("WARC-Type", F.when(revisit, "revisit").when(first, "response").otherwise("continuation")),
         field("WARC-Record-ID", F.when(first, name(F.col("record"))).otherwise(name(F.concat_ws("/", "record", "chunk")))),
-        field("WARC-Date", date), field("WARC-Target-URI", F.col("uri")), field("Record-Key", F.col("key")),
+        field("WARC-Date", date), field("WARC-Target-URI", uri), field("Record-Key", F.col("key")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), whole)),
         field("WARC-Profile", F.when(revisit, PROFILE)), field("WARC-Refers-To", F.when(revisit, name(F.col("earlier")))),
         field("Refers-To-Key", F.col("refers_to")),
@@ -114,8 +115,8 @@ def segment(date: str, run: str) -> Column:
         field("WARC-Segment-Origin-ID", F.when(~first, name(F.col("record")))),
         field("WARC-Segment-Total-Length", F.when(parted & F.col("last"), F.col("bytes"))),
         field("Content-Type", F.when(first, "application/http; msgtype=response")),
-        field("Content-Length", F.octet_length(block)), F.lit(EMPTY_LINE))
-    return F.concat(head.cast("binary"), block).cast("string")
+        field("Content-Length", F.octet_length(http) + F.octet_length(data)), F.lit(EMPTY_LINE))
+    return F.concat(head.cast("binary"), http, data).cast("string")
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str = "url", payload: str = "html",

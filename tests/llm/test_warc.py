@@ -60,7 +60,7 @@ def test_archives_hold_plain_records(spark, pages, tmp_path):
     text = b"".join(gzip.open(f).read() for f in (tmp_path / "a").glob("*.gz"))
     head, http, rest = text.split(b"\r\n\r\n", 2)
     assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:")
-    assert b"\r\nWARC-Target-URI: http://site.test/2 x\r\n" in head
+    assert b"\r\nWARC-Target-URI: http://site.test/2  x\r\n" in head
     assert http == b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 2"
     assert rest == b"\r\n" + b"\r\n\r\n"
 
