@@ -32,37 +32,33 @@ def _partitions(df: DataFrame, n: int | None) -> int:
 
 
 def positions(df: DataFrame, group_cols: list[str], order: list[Column | str],
-              value: str | None = None, slices: int | None = None) -> DataFrame:
-    """Add ``_pos`` (1-based position within the group) and, with ``value``, ``_cum`` (running sum).
+              value: str | list[str] | None = None, slices: int | None = None) -> DataFrame:
+    """Add ``_pos`` (1-based position within the group) and running sums.
 
-    ``order`` must be a total order within each group (end it with a unique
-    key); ties would make positions depend on the slicing.
+    The running sum of one ``value`` is ``_cum``, those of a list of values are
+    ``_cum_<value>``. ``order`` must be a total order within each group (end it
+    with a unique key); ties would make positions depend on the slicing.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    sums = {value: "_cum"} if isinstance(value, str) else {v: f"_cum_{v}" for v in value or []}
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     tagged = (df.repartitionByRange(_partitions(df, slices), *[F.col(g) for g in group_cols], *order_cols)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     part = ["_pid", *group_cols]
     w_local = Window.partitionBy(*part).orderBy(*order_cols)
-    local = tagged.withColumn("_lpos", F.row_number().over(w_local))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if value:
-        local = local.withColumn("_lcum", F.sum(value).over(
-            w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        aggs.append(F.sum(value).alias("_s"))
+    so_far = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumns({"_lpos": F.row_number().over(w_local),
+                                **{f"_l{c}": F.sum(v).over(so_far) for v, c in sums.items()}})
     # One row per (slice, group): bounded by slices + groups, far smaller than the input.
-    stats = tagged.groupBy(*part).agg(*aggs)
+    stats = tagged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_s{c}") for v, c in sums.items()])
     w_off = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offs = [F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_noff")]
-    if value:
-        offs.append(F.sum("_s").over(w_off).alias("_soff"))
-    offsets = stats.select(*part, *offs)
-    out = join_null_safe(local, offsets, part).withColumn("_pos", F.col("_lpos") + F.col("_noff"))
-    if value:
-        out = out.withColumn("_cum", F.col("_lcum") + F.coalesce(F.col("_soff"), F.lit(0)))
-    return out.drop("_pid", "_lpos", "_noff", "_lcum", "_soff")
+    offsets = stats.select(*part, F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_noff"),
+                           *[F.coalesce(F.sum(f"_s{c}").over(w_off), F.lit(0)).alias(f"_o{c}") for c in sums.values()])
+    out = join_null_safe(local, offsets, part).withColumns(
+        {"_pos": F.col("_lpos") + F.col("_noff"), **{c: F.col(f"_l{c}") + F.col(f"_o{c}") for c in sums.values()}})
+    return out.drop("_pid", "_lpos", "_noff", *[f"_{side}{c}" for side in "lo" for c in sums.values()])
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, tie: str,

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import round_half_up, year_month
-from strata.operators.ordering import exact_percentiles
+from strata.operators.ordering import exact_percentiles, join_null_safe, positions
 from strata.plans.curated import (
-    FACT_CLOSED_DEAL_SQL, ORDERS_SQL, build_fact_closed_deal, build_fact_marketplace_order, build_lines,
-    build_payments,
+    FACT_CLOSED_DEAL_SQL, LINES_SQL, ORDERS_SQL, build_fact_closed_deal, build_fact_marketplace_order, build_lines,
+    build_orders, build_payments,
 )
 from strata.sources.tables import Sources
 
@@ -251,3 +251,55 @@ SELECT b.buyer_state, s.seller_state, strftime(o.order_purchase_timestamp, '%Y-%
 FROM l JOIN ({ORDERS_SQL}) o USING (order_id) JOIN b USING (customer_id) JOIN s USING (seller_id)
 GROUP BY 1, 2, 3
 """
+
+# --- freight_share_by_category -----------------------------------------------------------------
+
+
+def heaviest_tenth(products: DataFrame) -> DataFrame:
+    """Per category, the least weight of its heaviest tenth, equal weights being treated alike.
+
+    Products are counted per weight first, and the counts are summed from the heaviest down, so a
+    category with very many products is no more than its distinct weights.
+    """
+    weighed = products.where("product_weight_g is not null").groupBy("product_category_name", "product_weight_g").agg(
+        F.count("*").alias("n"))
+    ranked = positions(weighed, ["product_category_name"], [F.desc("product_weight_g")], value="n")
+    known = weighed.groupBy("product_category_name").agg(F.sum("n").alias("known"))
+    heavier = F.col("_cum") - F.col("n")
+    return join_null_safe(ranked, known, ["product_category_name"]).where(10 * heavier < F.col("known")).groupBy(
+        "product_category_name").agg(F.min("product_weight_g").alias("heavy_from"))
+
+
+def build_freight_share_by_category(order_items: DataFrame, products: DataFrame, market_orders: DataFrame) -> DataFrame:
+    marked = join_null_safe(products, heaviest_tenth(products), ["product_category_name"], "left").select(
+        "product_id", "product_category_name",
+        F.coalesce(F.col("product_weight_g") >= F.col("heavy_from"), F.lit(False)).alias("heavy"))
+    months = build_orders(market_orders).select("order_id", year_month("order_purchase_timestamp").alias("year_month"))
+    lines = build_lines(order_items).join(months, "order_id").join(marked, "product_id", "left")
+    sums = lines.groupBy("product_category_name", "year_month").agg(
+        F.sum("price").alias("item_value"), F.sum("freight_value").alias("freight_value"),
+        F.coalesce(F.sum(F.when(F.col("heavy"), F.col("freight_value"))), F.lit(0.0)).alias("_heavy"))
+    return sums.select("product_category_name", "year_month", "item_value", "freight_value",
+                       F.try_divide("freight_value", "item_value").alias("freight_share"),
+                       F.try_divide("_heavy", "freight_value").alias("heavy_freight_share"))
+
+
+def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight as a share of item value per category and month, and the share of it that heavy products cause."""
+    s = Sources(spark, source_dir)
+    return build_freight_share_by_category(s.order_items, s.products, s.market_orders)
+
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = f"""
+WITH h AS (SELECT product_id, 10 * (SELECT count(*) FROM products q WHERE q.product_weight_g > p.product_weight_g
+                    AND q.product_category_name IS NOT DISTINCT FROM p.product_category_name)
+                  < (SELECT count(q.product_weight_g) FROM products q
+                     WHERE q.product_category_name IS NOT DISTINCT FROM p.product_category_name) AS heavy
+           FROM products p WHERE product_weight_g IS NOT NULL),
+l AS (SELECT i.*, strftime(o.order_purchase_timestamp, '%Y-%m') AS year_month, p.product_category_name, coalesce(h.heavy, false) AS heavy
+      FROM ({LINES_SQL}) i JOIN ({ORDERS_SQL}) o USING (order_id) LEFT JOIN products p USING (product_id) LEFT JOIN h USING (product_id))
+SELECT product_category_name, year_month, sum(price) AS item_value, sum(freight_value) AS freight_value,
+       sum(freight_value) / nullif(sum(price), 0) AS freight_share,
+       coalesce(sum(freight_value) FILTER (heavy), 0) / nullif(sum(freight_value), 0) AS heavy_freight_share
+FROM l GROUP BY 1, 2
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import strip_ws
+from strata.operators.components import connected
 from strata.functions.text import (
     INJECTION_PATTERNS, NEGATION_REGEX, ROUTE_RULES, VAGUE_WORDS, WORKFLOW_RULES,
     char_trigrams, ci, first_match_label, words,
@@ -178,6 +179,38 @@ JOIN neg x ON x.text = s.text_a JOIN neg y ON y.text = s.text_b
 WHERE cosine >= 0.92 AND x.ws = y.ws
 """
 
+# --- failing_question_groups -------------------------------------------------------------------
+
+
+def build_failing_question_groups(question_log: DataFrame) -> DataFrame:
+    """Requests and failures per group of questions that small rewordings lead between."""
+    per_text = question_log.groupBy(F.lower(strip_ws("question")).alias("text")).agg(
+        F.count("*").alias("requests"), F.count_if(~F.col("status").eqNullSafe("success")).alias("failed"),
+        F.max("asked_at").alias("last_asked_at"))
+    groups = connected(build_question_cache_matches(question_log), "text_a", "text_b")
+    grouped = per_text.join(groups, per_text["text"].eqNullSafe(groups["node"]), "left")
+    return grouped.groupBy(F.coalesce("root", "text").alias("group_question")).agg(
+        F.count("*").alias("wordings"), F.sum("requests").alias("requests"), F.sum("failed").alias("failed"),
+        (F.sum("failed") / F.sum("requests")).alias("fail_rate"), F.max("last_asked_at").alias("last_asked_at"))
+
+
+def failing_question_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of nearly equal questions and how often the assistant fails each."""
+    return build_failing_question_groups(Sources(spark, source_dir).question_log)
+
+
+FAILING_QUESTION_GROUPS_SQL = rf"""
+WITH RECURSIVE pairs AS MATERIALIZED ({QUESTION_CACHE_MATCHES_SQL}),
+links AS (SELECT text_a AS a, text_b AS b FROM pairs UNION ALL SELECT text_b, text_a FROM pairs),
+reach AS (SELECT DISTINCT a, a AS b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+roots AS (SELECT a AS text, min(b) AS root FROM reach GROUP BY 1),
+q AS (SELECT lower(regexp_replace(question, '^\s+|\s+$', '', 'g')) AS text, status, asked_at FROM question_log)
+SELECT coalesce(root, q.text) AS group_question, count(DISTINCT q.text) AS wordings, count(*) AS requests,
+       count(*) FILTER (status IS DISTINCT FROM 'success') AS failed,
+       count(*) FILTER (status IS DISTINCT FROM 'success') / count(*) AS fail_rate, max(asked_at) AS last_asked_at
+FROM q LEFT JOIN roots ON roots.text = q.text GROUP BY 1
+"""
+
 # --- weighted_text_match ------------------------------------------------------------------
 
 # Feature weights: words, adjacent word pairs and character trigrams.

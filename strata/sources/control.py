@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,51 @@ def append_control(spark: SparkSession, table: str, rows: DataFrame, run_id: str
     return spark.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None where nothing has been written yet; any other trouble is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_control(spark: SparkSession, table: str, root: str | None = None) -> DataFrame | None:
+    """All batches of a control table, or None before the first one."""
+    return read_if_present(spark, control_path(spark, table, root))
+
+
+def publish(spark: SparkSession, area: str, paths: dict[str, str], run_id: str, root: str | None = None) -> None:
+    """Let readers of ``area`` see these tables from now on, all at once.
+
+    A run writes its tables to folders of its own. Readers ask ``published`` where the tables
+    lie, and that answer changes with one small file. A run that fails before it publishes
+    changes nothing. Tables of the area that the run did not write stay where they are.
+    """
+    before = _publications(spark, area, root)
+    edition = before[0]["edition"] + 1 if before else 1
+    everything = {r["table_name"]: r["path"] for r in before} | paths
+    rows = spark.createDataFrame([(area, edition, t, p) for t, p in everything.items()],
+                                 "area string, edition long, table_name string, path string")
+    append_control(spark, "publications", rows.coalesce(1), run_id=run_id, root=root)
+
+
+def _publications(spark: SparkSession, area: str, root: str | None) -> list:
+    """The rows of the newest edition: one for each table of the area."""
+    log = read_control(spark, "publications", root)
+    if log is None:
+        return []
+    log = log.where(F.col("area") == area)
+    newest = log.agg(F.max("edition")).first()[0]
+    return log.where(F.col("edition") == newest).collect() if newest else []
+
+
+def published(spark: SparkSession, area: str, root: str | None = None) -> dict[str, DataFrame]:
+    """The tables of ``area`` as last published; none before the first time."""
+    return {r["table_name"]: spark.read.parquet(r["path"]) for r in _publications(spark, area, root)}
+
+
 class GateFailure(RuntimeError):
     """Raised when a blocking gate fails in strict mode."""
 
