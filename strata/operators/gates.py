@@ -26,7 +26,7 @@ class TableRules:
     primary_key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
     ranges: tuple[tuple[str, float | None, float | None], ...] = ()
-    min_rows: int = 0
+    min_rows: int = 1
     freshness: tuple[str, int] | None = None          # (timestamp column, SLA minutes)
     severities: dict[str, str] = field(default_factory=dict)
 

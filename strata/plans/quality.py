@@ -47,7 +47,7 @@ GATED_KEYS = PRIMARY_KEYS | {"order_reviews": ["review_id"]}
 
 
 def build_gate_pk_unique(s: Sources, keys: dict[str, list[str]] = GATED_KEYS) -> DataFrame:
-    rows = [pk_duplicates(s.table(t), k).select(F.lit(t).alias("table_name"), "duplicate_rows")
+    rows = [pk_duplicates(s.delivered(t), k).select(F.lit(t).alias("table_name"), "duplicate_rows")
             for t, k in keys.items()]
     d = F.col("duplicate_rows")
     return _stack(rows).select(
@@ -398,7 +398,7 @@ def build_source_gates(s: Sources) -> DataFrame:
     known = s.sellers.select("seller_id").distinct().withColumn("_k", F.lit(True))
     match = s.order_items.select("seller_id").join(known, "seller_id", "left") \
         .agg(F.count(F.lit(1)).alias("_i"), F.count_if(F.col("_k").isNotNull()).alias("_m"))
-    has_col = "declared_monthly_revenue" in s.closed_deals.columns
+    has_col = "declared_monthly_revenue" in s.delivered("closed_deals").columns
     j = with_one_row(with_one_row(with_one_row(one, buyers), orders), match)
 
     def r4(x):
@@ -538,7 +538,7 @@ RULES_AS_OF = dt.datetime(2025, 1, 3)
 def table_rule_gates(spark: SparkSession, source_dir: str) -> DataFrame:
     """All quality rules of every warehouse table, one aggregate pass per table; results appended."""
     s = Sources(spark, source_dir)
-    results = _stack([evaluate_rules(s.table(r.table), r, RULES_AS_OF) for r in TABLE_RULES])
+    results = _stack([evaluate_rules(s.delivered(r.table), r, RULES_AS_OF) for r in TABLE_RULES])
     return append_control(spark, "quality_rule_gates", results)
 
 
@@ -562,4 +562,4 @@ DATA_CONTRACTS = [
 def data_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the order, line and payment extracts against their data contracts."""
     s = Sources(spark, source_dir)
-    return _stack([contract_check(s.table(c.table), c, RULES_AS_OF) for c in DATA_CONTRACTS])
+    return _stack([contract_check(s.delivered(c.table), c, RULES_AS_OF) for c in DATA_CONTRACTS])

@@ -13,7 +13,12 @@ rerun with the same input leaves the same rows. Row counts are taken with
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,11 +27,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from strata.functions.columns import null_tokens_to_null, payload_hash, snake_case
 from strata.operators.analytics import with_one_row
 from strata.operators.dedup import latest_per_key
-from strata.plans import customers, sales
+from strata.plans import curated, customers, sales
 from strata.plans.governance import SIGNAL_WATERMARKS, table_signal_row
 from strata.plans.integrity import build_integrity_exceptions
-from strata.session import work_path
-from strata.sources.control import GateFailure, append_control, new_run_id
+from strata.session import together, work_path
+from strata.sources.control import append_control, enforce, new_run_id, publish, published, read_control, read_if_present
 from strata.sources.tables import EXTRACT_TABLES, PRIMARY_KEYS, SCHEMAS, Sources, table_path
 
 PROVENANCE = ["_run_id", "_ingested_at", "_source_system", "_source_table", "_batch_id", "_payload_hash"]
@@ -197,11 +202,11 @@ def typed(staged: DataFrame, name: str) -> DataFrame:
 
 @dataclass
 class Warehouse:
-    """Folder layout of one warehouse."""
+    """Folder layout of one warehouse. Its facts and dimensions are found through ``published``."""
     root: str
 
     def table(self, layer: str, name: str) -> str:
-        """Folder of one layer table; curated folders read like source tables (``<name>.parquet``)."""
+        """Folder of one raw or staging table."""
         return f"{self.root}/{layer}/{name}.parquet"
 
     @property
@@ -209,51 +214,93 @@ class Warehouse:
         return f"{self.root}/control"
 
 
+@contextmanager
+def logged_run(spark: SparkSession, run_id: str, as_of: dt.datetime, root: str) -> Iterator[None]:
+    """Append the start and the finish of a run, failed runs included, to the control table ``runs``."""
+    def log(event: str, status: str | None) -> None:
+        append_control(spark, "runs", spark.range(1).select(
+            F.lit(run_id).alias("run_id"), F.lit(event).alias("event"), F.lit(status).cast("string").alias("status"),
+            F.lit(as_of).cast("timestamp_ntz").alias("at")), run_id=run_id, root=root)
+
+    log("start", None)
+    try:
+        yield
+    except Exception:
+        log("finish", "failed")
+        raise
+    log("finish", "success")
+
+
+def write_measured(df: DataFrame, path: str, amount: str | None = None) -> tuple[int, float | None]:
+    """Write ``df``; its number of rows and the sum of the column ``amount``, both observed during the write."""
+    obs = Observation()
+    sums = [F.sum(amount).alias("total")] if amount else []
+    df.observe(obs, F.count(F.lit(1)).alias("n"), *sums).write.parquet(path)
+    return int(obs.get["n"]), obs.get.get("total")
+
+
+def land(src: DataFrame, name: str, wh: Warehouse, run_id: str, as_of: dt.datetime, keys: list[str],
+         order: list[str] | None = None, system: str | None = None) -> tuple[int, int]:
+    """Replace a table's raw copy (text with provenance) and its staging table; the rows of both."""
+    system = system or SOURCE_SYSTEMS[name]
+    raw, staging = wh.table("raw", name), wh.table("staging", f"stg_{system}_{name}")
+    text = add_provenance(as_text(src), run_id, as_of, system, name)
+    raw_rows = write_counted(text, raw)
+    landed = src.sparkSession.read.schema(text.schema).parquet(raw)
+    return raw_rows, write_counted(build_staging(landed, keys, order) if keys else landed, staging)
+
+
+# What each extract is published as: name, builder and key.
+CURATED = {
+    "market_orders": ("fact_marketplace_order", curated.build_fact_marketplace_order, ["order_id"]),
+    "order_items": ("fact_marketplace_order_item", curated.build_fact_marketplace_order_item, ["order_id", "order_item_id"]),
+    "order_payments": ("fact_marketplace_payment", curated.build_fact_marketplace_payment, ["order_id", "payment_sequential"]),
+    "order_reviews": ("fact_marketplace_review", curated.build_fact_marketplace_review, ["review_id", "order_id"]),
+    "buyers": ("dim_marketplace_customer", curated.build_dim_marketplace_customer, ["customer_id"]),
+    "sellers": ("dim_marketplace_seller", curated.build_dim_marketplace_seller, ["seller_id"]),
+    "products": ("dim_marketplace_product", curated.build_dim_marketplace_product, ["product_id"]),
+    "leads": ("fact_marketing_lead", curated.build_fact_marketing_lead, ["mql_id"]),
+    "closed_deals": ("fact_closed_deal", curated.build_fact_closed_deal, ["mql_id"]),
+}
+# Which of several rows with one key is staged; rows of the other tables are copies.
+STAGED_ORDER = {"market_orders": ["order_purchase_timestamp", "order_status", "order_approved_at"]}
+
+
+def staged_tables(spark: SparkSession, wh: Warehouse, tables: list[str]) -> dict[str, DataFrame]:
+    """The staging tables with the types of their sources."""
+    return {t: typed(spark.read.parquet(wh.table("staging", f"stg_{SOURCE_SYSTEMS[t]}_{t}")), t) for t in tables}
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse, run_id: str, as_of: dt.datetime,
                       tables: list[str] = EXTRACT_TABLES, with_rollups: bool = True) -> DataFrame:
-    """Land, stage and publish the extracts; gate; refresh rollups; log the run and its lineage."""
+    """Land and stage the extracts, build facts and dimensions, gate and publish them, refresh the rollups.
+
+    Facts and dimensions are written to a folder of the run and become visible together, once every
+    gate has passed. A run that fails leaves the published tables as they were.
+    """
     s = Sources(spark, source_dir)
-    start = spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit("start").alias("event"),
-                                  F.lit(as_of).cast("timestamp_ntz").alias("at"))
-    append_control(spark, "runs", start, run_id=run_id, root=wh.control)
-    counts, lineage = [], []
-    for t in tables:
-        src = s.table(t)
-        raw = add_provenance(as_text(src), run_id, as_of, SOURCE_SYSTEMS[t], t)
-        raw_rows = write_counted(raw, wh.table("raw", t))
-        staged = build_staging(spark.read.parquet(wh.table("raw", t)), PRIMARY_KEYS[t], order=["_payload_hash"])
-        staged_rows = write_counted(staged, wh.table("staging", f"stg_{SOURCE_SYSTEMS[t]}_{t}"))
-        curated = typed(spark.read.parquet(wh.table("staging", f"stg_{SOURCE_SYSTEMS[t]}_{t}")), t)
-        curated_rows = write_counted(curated, wh.table("curated", t))
-        counts.append((t, raw_rows, staged_rows, curated_rows, "success" if raw_rows else "empty"))
-        for a, b, n in (("source", "raw", raw_rows), ("raw", "staging", staged_rows),
-                        ("staging", "curated", curated_rows)):
-            lineage.append((run_id, t, a, b, n))
-    result = spark.createDataFrame(counts, "table_name string, raw_rows long, staged_rows long, curated_rows long, "
-                                           "status string")
-    # Gates on the published layer: keys unique (CRITICAL), every staged row published.
-    bad = [r for r in counts if r[2] != r[3]]
-    if bad:
-        raise GateFailure(f"curated rows differ from staged rows for {[r[0] for r in bad]}")
-    # Key uniqueness of every published table, evaluated in one job.
-    dups = None
-    for t in tables:
-        part = spark.read.parquet(wh.table("curated", t)).agg(
-            F.lit(t).alias("t"), (F.count(F.lit(1)) - F.count_distinct(F.struct(*PRIMARY_KEYS[t]))).alias("d"))
-        dups = part if dups is None else dups.unionByName(part)
-    bad_keys = [r["t"] for r in dups.where(F.col("d") > 0).collect()]
-    if bad_keys:
-        raise GateFailure(f"primary key of curated {bad_keys} is not unique")
-    if with_rollups:
-        refresh_rollups(spark, {t: spark.read.parquet(wh.table("curated", t)) for t in tables},
-                        wh.root + "/rollups", as_of, force=True, control_root=wh.control)
-    append_control(spark, "lineage", spark.createDataFrame(
-        lineage, "run_id string, table_name string, from_layer string, to_layer string, rows long"),
-        run_id=run_id, root=wh.control)
-    finish = spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit("finish").alias("event"),
-                                   F.lit(as_of).cast("timestamp_ntz").alias("at"))
-    append_control(spark, "runs", finish, run_id=run_id, root=wh.control)
-    return result
+    with logged_run(spark, run_id, as_of, wh.control):
+        landed = together([partial(land, s.table(t), t, wh, run_id, as_of, PRIMARY_KEYS[t], STAGED_ORDER.get(t)) for t in tables])
+        staged = staged_tables(spark, wh, tables)
+        paths = {CURATED[t][0]: f"{wh.root}/curated/run={run_id}/{uuid.uuid4().hex[:8]}/{CURATED[t][0]}" for t in tables}
+        written = together([partial(write_counted, CURATED[t][1](staged[t]), paths[CURATED[t][0]]) for t in tables])
+        counts = [(t, raw, stage, rows, "success" if raw else "empty") for t, (raw, stage), rows in zip(tables, landed, written)]
+        # One job over the keys of all new tables.
+        gates = reduce(DataFrame.unionByName, [spark.read.parquet(paths[CURATED[t][0]]).agg(
+            F.lit(t).alias("table_name"), (F.count("*") - F.count_distinct(F.struct(*CURATED[t][2]))).alias("repeated_keys"),
+            (F.lit(stage) - F.count("*")).alias("lost_rows")) for t, _, stage, _, _ in counts])
+        failed = (F.col("repeated_keys") > 0) | (F.col("lost_rows") != 0)
+        results = append_control(spark, "publication_gates", gates.select(
+            "*", F.when(failed, "FAIL").otherwise("PASS").alias("status"), F.lit("CRITICAL").alias("severity")), run_id, wh.control)
+        enforce(results, strict=False, name_col="table_name")
+        publish(spark, "marketplace", paths, run_id, wh.control)
+        if with_rollups:
+            refresh_rollups(spark, staged, wh.root + "/rollups", as_of, force=True, control_root=wh.control)
+        lineage = [(run_id, t, a, b, n) for t, raw, stage, rows, _ in counts
+                   for a, b, n in (("source", "raw", raw), ("raw", "staging", stage), ("staging", "curated", rows))]
+        append_control(spark, "lineage", spark.createDataFrame(
+            lineage, "run_id string, table_name string, from_layer string, to_layer string, rows long"), run_id, wh.control)
+    return spark.createDataFrame(counts, "table_name string, raw_rows long, staged_rows long, curated_rows long, status string")
 
 
 FULL_REFRESH_AS_OF = dt.datetime(2025, 1, 3)
@@ -310,17 +357,13 @@ def refresh_rollups(spark: SparkSession, tables: dict[str, DataFrame], root: str
         signals = sig if signals is None else signals.unionByName(sig)
     current = signals.collect()   # one small row per input table, one job
     cur = {r.table_name: (r.row_count, r.max_watermark, r.checksum) for r in current}
-    try:
-        stored_df = spark.read.parquet(f"{ctl}/rollup_signals")
-        last_run = stored_df.agg(F.max("stored_at")).collect()[0][0]
+    signals_log, registry_table = read_control(spark, "rollup_signals", ctl), read_control(spark, "rollup_registry", ctl)
+    stored = {}
+    if signals_log is not None:
+        last_run = signals_log.agg(F.max("stored_at")).first()[0]
         stored = {r.table_name: (r.row_count, r.max_watermark, r.checksum)
-                  for r in stored_df.where(F.col("stored_at") == last_run).collect()}
-    except Exception:  # first refresh: nothing stored
-        stored = {}
-    try:
-        registry = {r.rollup_name: r for r in spark.read.parquet(f"{ctl}/rollup_registry").collect()}
-    except Exception:  # first refresh
-        registry = {}
+                  for r in signals_log.where(F.col("stored_at") == last_run).collect()}
+    registry = {r.rollup_name: r for r in registry_table.collect()} if registry_table is not None else {}
     rows = []
     for name, (build, ins) in ROLLUPS.items():
         changed = force or name not in registry or registry[name].status == "failed" or any(stored.get(t) != cur.get(t) for t in ins)
@@ -490,48 +533,40 @@ def jdbc_incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- post-load warehouse gates ---------------------------------------------------------------------------
 
 MIN_TABLES_PER_LAYER = 9
-MIN_ACTIVE_SOURCES = 3
+
+
+MIN_CURATED_SHARE = 0.99
 
 
 def warehouse_gates(spark: SparkSession, wh: Warehouse, tables: list[str]) -> DataFrame:
     """Gates over a loaded warehouse: layer completeness, row floors, provenance, curated vs raw, orphans, sources."""
+    shown = published(spark, "marketplace", wh.control)
+    raw = {t: read_if_present(spark, wh.table("raw", t)) for t in tables}
+    layers = {"raw": raw.values(), "staging": [read_if_present(spark, wh.table("staging", f"stg_{SOURCE_SYSTEMS[t]}_{t}")) for t in tables],
+              "curated": [shown.get(CURATED[t][0]) for t in tables]}
     gates = []
-    for layer, prefix in (("raw", ""), ("staging", "stg_"), ("curated", "")):
-        present = 0
-        for t in tables:
-            name = f"stg_{SOURCE_SYSTEMS[t]}_{t}" if prefix else t
-            try:
-                spark.read.parquet(wh.table(layer, name)).schema
-                present += 1
-            except Exception:  # a missing table counts against the layer
-                pass
-        gates.append((f"{layer}_tables", f"{layer} layer has its tables",
-                      present >= MIN_TABLES_PER_LAYER, float(present)))
-    # Row counts of every raw and curated table in one job.
-    parts = None
-    for t in tables:
-        raw = spark.read.parquet(wh.table("raw", t))
-        part = raw.agg(F.lit(t).alias("t"), F.count(F.lit(1)).alias("raw"), F.lit(0).cast("long").alias("cur")) \
-            .unionByName(spark.read.parquet(wh.table("curated", t)).agg(
-                F.lit(t).alias("t"), F.lit(0).cast("long").alias("raw"), F.count(F.lit(1)).alias("cur")))
-        parts = part if parts is None else parts.unionByName(part)
-    sums = {r["t"]: (r["raw"], r["cur"]) for r in parts.groupBy("t").agg(F.sum("raw").alias("raw"),
-                                                                         F.sum("cur").alias("cur")).collect()}
-    counts = {t: (sums[t][0], sums[t][1], all(c in spark.read.parquet(wh.table("raw", t)).columns
-                                              for c in PROVENANCE)) for t in tables}
-    gates.append(("row_floor", "every curated table has rows", all(v[1] > 0 for v in counts.values()),
-                  float(min(v[1] for v in counts.values()))))
-    gates.append(("provenance", "raw tables carry provenance columns", all(v[2] for v in counts.values()),
-                  float(sum(v[2] for v in counts.values()))))
-    ratio = min(v[1] / v[0] if v[0] else 1.0 for v in counts.values())
-    gates.append(("curated_vs_raw", "curated rows at least 0.99 of distinct raw keys",
-                  all(v[1] > 0 for v in counts.values()), round(ratio, 4)))
-    cur = Sources(spark, wh.root + "/curated")
-    orphans = build_integrity_exceptions(cur).count()
-    gates.append(("orphans", "integrity views are empty", orphans == 0, float(orphans)))
-    systems = {SOURCE_SYSTEMS[t] for t in tables if counts[t][1] > 0}
-    gates.append(("active_sources", "at least three active sources", len(systems) >= MIN_ACTIVE_SOURCES,
-                  float(len(systems))))
+    for layer, frames in layers.items():
+        present = sum(f is not None for f in frames)
+        gates.append((f"{layer}_tables", f"{layer} layer has its tables", present >= min(MIN_TABLES_PER_LAYER, len(tables)), float(present)))
+    # Distinct keys landed and rows published, of all tables in one job.
+    known = [t for t in tables if raw[t] is not None]
+    zero = F.lit(0).cast("long")
+    parts = [raw[t].agg(F.lit(t).alias("t"), F.count_distinct(F.struct(*PRIMARY_KEYS[t])).alias("raw"), zero.alias("cur")) for t in known]
+    parts += [shown[CURATED[t][0]].agg(F.lit(t).alias("t"), zero.alias("raw"), F.count("*").alias("cur")) for t in tables if CURATED[t][0] in shown]
+    sums = {r["t"]: (r["raw"], r["cur"]) for r in reduce(DataFrame.unionByName, parts).groupBy("t").agg(
+        F.sum("raw").alias("raw"), F.sum("cur").alias("cur")).collect()} if parts else {}
+    rows = [sums.get(t, (0, 0)) for t in tables]
+    fewest = min(cur for _, cur in rows)
+    gates.append(("row_floor", "every curated table has rows", fewest > 0, float(fewest)))
+    traced = sum(set(PROVENANCE) <= set(raw[t].columns) for t in known)
+    gates.append(("provenance", "raw tables carry provenance columns", traced == len(tables), float(traced)))
+    ratio = min(cur / keys if keys else 1.0 for keys, cur in rows)
+    gates.append(("curated_vs_raw", f"curated rows at least {MIN_CURATED_SHARE} of distinct raw keys", ratio >= MIN_CURATED_SHARE, round(ratio, 4)))
+    if len(known) == len(tables):
+        orphans = build_integrity_exceptions(SimpleNamespace(**staged_tables(spark, wh, tables))).count()
+        gates.append(("orphans", "integrity views are empty", orphans == 0, float(orphans)))
+    systems = {SOURCE_SYSTEMS[t] for t, (_, cur) in zip(tables, rows) if cur > 0}
+    gates.append(("active_sources", "every source delivers rows", systems == {SOURCE_SYSTEMS[t] for t in tables}, float(len(systems))))
     return spark.createDataFrame([(g, n, "PASS" if ok else "FAIL", m) for g, n, ok, m in gates],
                                  "gate_id string, gate_name string, status string, metric double")
 

@@ -9,9 +9,10 @@ where input text may not parse.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -88,5 +89,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
-def env_partitions(default: int = 8) -> int:
-    return int(os.environ.get("STRATA_SHUFFLE_PARTITIONS", default))
+def together(jobs: list[Callable]) -> list:
+    """Run jobs that don't depend on each other at the same time, so small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return list(pool.map(lambda job: job(), jobs))

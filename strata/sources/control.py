@@ -37,7 +37,7 @@ def append_control(spark: SparkSession, table: str, rows: DataFrame, run_id: str
     run_id = run_id or new_run_id()
     path = f"{control_path(spark, table, root)}/run_id={run_id}/batch={new_run_id()}"
     rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:

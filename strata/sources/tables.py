@@ -129,3 +129,7 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name)
+
+    def delivered(self, name: str) -> DataFrame:
+        """The table as its file has it, with whatever columns and types came, for checks of just these."""
+        return self.spark.read.parquet(table_path(self.source_dir, name))
