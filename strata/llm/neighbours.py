@@ -5,11 +5,11 @@ each other, so each round joins every vector with some of those next to it, comp
 these among themselves and keeps the best of each. It starts from the best partners
 within blocks of vectors that lie side by side in a few random directions, and ends when
 hardly any edge changes. A query starts at its own place in the graph and moves greedily:
-the neighbours of its best candidates become candidates. Larger tables need wider
-searches, so some queries are also answered by comparing them with all vectors, and the
-search goes on, wider when it gets stuck, until it finds nearly all of these answers.
-Directions in half precision and lengths find the candidates; the original vectors
-give the scores.
+the neighbours of its best candidates become candidates. Every move looks from the same number
+of candidates, and larger tables need more moves, so some queries are also answered by comparing
+them with all vectors, and the moves go on, from candidates farther away when the near ones are used up,
+until they find nearly all of these answers. Products are taken of the vectors themselves in double precision: near copies,
+which differ only in the last digits, have an order too.
 """
 
 from __future__ import annotations
@@ -30,11 +30,12 @@ BLOCK = 4096
 PROJECTIONS = 16
 CHANGED = 0.02
 EXPANDED = 50
+LOOKED_FROM = 20
 SAMPLE = 200
 RECALL = 0.95
 ROWS_AT_ONCE = 512
 
-#: ``s`` is the inner product of the direction of ``u`` with ``v``: the order for ``u`` is that of the inner products.
+#: ``s`` is the inner product of ``u`` and ``v``, divided by the length of ``u``: the order for ``u`` is that of the inner products.
 EDGES = "u long, v long, s double"
 
 
@@ -45,7 +46,7 @@ def usable(vector: Column) -> Column:
 
 
 def matrix(codes) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), np.float16).reshape(len(codes), -1).astype(np.float32)
+    return np.frombuffer(b"".join(codes), np.float32).reshape(len(codes), -1).astype(float)
 
 
 def best(edges: DataFrame, node: str, count: int, by: Column | None = None) -> DataFrame:
@@ -55,11 +56,11 @@ def best(edges: DataFrame, node: str, count: int, by: Column | None = None) -> D
     return edges.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).drop("place")
 
 
-def top_pairs(ids: np.ndarray, m: np.ndarray, others: np.ndarray, n: np.ndarray, lengths: np.ndarray, count: int) -> Iterator[pd.DataFrame]:
+def top_pairs(ids: np.ndarray, m: np.ndarray, lengths: np.ndarray, others: np.ndarray, n: np.ndarray, count: int) -> Iterator[pd.DataFrame]:
     """The best ``count`` of ``others`` for each of ``ids``, without itself."""
     for at in range(0, len(ids), ROWS_AT_ONCE):
         own = ids[at:at + ROWS_AT_ONCE]
-        near = (m[at:at + ROWS_AT_ONCE] @ n.T) * lengths
+        near = m[at:at + ROWS_AT_ONCE] @ n.T / lengths[at:at + ROWS_AT_ONCE, None]
         near[own[:, None] == others] = -np.inf
         k = min(count, len(others))
         top = np.argpartition(-near, k - 1, axis=1)[:, :k]
@@ -73,7 +74,7 @@ def block_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(batch), BLOCK):
             block = batch[at:at + BLOCK]
             ids, m = block.id.to_numpy(), matrix(block.code.tolist())
-            yield from top_pairs(ids, m, ids, m, block.length.to_numpy(), DEGREE)
+            yield from top_pairs(ids, m, block.length.to_numpy(), ids, m, DEGREE)
 
 
 def introduce(groups: pd.Series) -> pd.Series:
@@ -82,7 +83,7 @@ def introduce(groups: pd.Series) -> pd.Series:
     for group in groups:
         ids = np.array([g["u"] for g in group])
         m = matrix([g["code"] for g in group])
-        near = (m @ m.T) * np.array([g["length"] for g in group])
+        near = m @ m.T / np.array([g["length"] for g in group])[:, None]
         np.fill_diagonal(near, -np.inf)
         i, j = np.nonzero(near > np.array([g["least"] for g in group])[:, None])
         out.append([{"u": a, "v": b, "s": s} for a, b, s in zip(ids[i].tolist(), ids[j].tolist(), near[i, j].tolist())])
@@ -90,7 +91,7 @@ def introduce(groups: pd.Series) -> pd.Series:
 
 
 def product(a: pd.Series, b: pd.Series, length: pd.Series) -> pd.Series:
-    return pd.Series(np.einsum("ij,ij->i", matrix(a.tolist()), matrix(b.tolist())) * length.to_numpy() if len(a) else [], dtype="float64")
+    return pd.Series(np.einsum("ij,ij->i", matrix(a.tolist()), matrix(b.tolist())) / length.to_numpy() if len(a) else [], dtype="float64")
 
 
 def neighbour_graph(nodes: DataFrame, changed: float = CHANGED) -> DataFrame:
@@ -125,44 +126,50 @@ def neighbour_graph(nodes: DataFrame, changed: float = CHANGED) -> DataFrame:
 
 def true_neighbours(queries: DataFrame, nodes: DataFrame) -> DataFrame:
     """The nearest nodes (u, v) of some queries, found by comparing these with all nodes."""
-    drawn = queries.select("id", "code").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
-    ids, codes = np.array([r.id for r in drawn], np.int64), [bytes(r.code) for r in drawn]
+    drawn = queries.select("id", "code", "length").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+    ids, codes, lengths = np.array([r.id for r in drawn], np.int64), [bytes(r.code) for r in drawn], np.array([r.length for r in drawn])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(ids) and len(batch):
-                yield from top_pairs(ids, matrix(codes), batch.id.to_numpy(), matrix(batch.code.tolist()), batch.length.to_numpy(), NEIGHBOURS)
+                yield from top_pairs(ids, matrix(codes), lengths, batch.id.to_numpy(), matrix(batch.code.tolist()), NEIGHBOURS)
 
-    return stored(best(nodes.select("id", "code", "length").mapInPandas(compare, EDGES), "u", NEIGHBOURS).select("u", "v"), "true")
+    return stored(best(nodes.select("id", "code").mapInPandas(compare, EDGES), "u", NEIGHBOURS).select("u", "v"), "true")
 
 
 def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, recall: float = RECALL) -> DataFrame:
-    """Candidates (u, v, s) for each query (id, code) of the graph, found by greedy moves from its own node.
+    """Candidates (u, v, s) for each query (id, code, length) of the graph, found by greedy moves from its own node.
 
     The moves end when the candidates hold the share ``recall`` of the true
     neighbours of a sample, or everything that the graph leads to.
     """
-    codes = nodes.select(F.col("id").alias("v"), F.col("code").alias("other"), "length")
+    codes = nodes.select(F.col("id").alias("v"), F.col("code").alias("other"))
     start, true = queries.select(F.col("id").alias("u")), true_neighbours(queries, nodes)
     wanted, width = recall * true.count(), EXPANDED
     seen = stored(graph.join(start, "u").withColumn("moved", F.lit(False)), "seen")
     # Many vectors may lead to one long vector; the way back goes to those nearest to it.
     back = best(graph, "v", 2 * DEGREE).select("v", "u")
     steps = stored(graph.select("u", "v").union(back).distinct().toDF("at", "next"), "steps")
-    while best(seen, "u", 3 * NEIGHBOURS).join(true, ["u", "v"], "left_semi").count() < wanted:
-        front = stored(best(seen, "u", width).where(~F.col("moved")), "front")
-        if front.count() <= width / 4 * start.count():
+
+    def waiting() -> DataFrame:
+        return best(best(seen, "u", width).where(~F.col("moved")), "u", LOOKED_FROM)
+
+    while True:
+        front = stored(waiting(), "front")
+        if front.count() <= LOOKED_FROM / 4 * start.count():
             if front.isEmpty() and seen.where("not moved").isEmpty():
                 break
             width *= 2
-            front = stored(best(seen, "u", width).where(~F.col("moved")), "front")
+            front = stored(waiting(), "front")
         reached = front.join(steps, F.col("v") == F.col("at")).select("u", F.col("next").alias("v")).where("u <> v").distinct()
         fresh = reached.join(seen.select("u", "v"), ["u", "v"], "left_anti")
-        scored = fresh.join(codes, "v").join(queries.select(F.col("id").alias("u"), "code"), "u").select(
+        scored = fresh.join(codes, "v").join(queries.select(F.col("id").alias("u"), "code", "length"), "u").select(
             "u", "v", F.pandas_udf(product, "double")("code", "other", "length").alias("s"), F.lit(False).alias("moved"))
         done = front.select("u", "v", F.lit(True).alias("now"))
         kept = seen.join(done, ["u", "v"], "left").select("u", "v", "s", (F.col("moved") | F.coalesce("now", F.lit(False))).alias("moved"))
         seen = stored(best(kept.union(scored), "u", 10 * width), "seen")
+        if best(seen, "u", 3 * NEIGHBOURS).join(true, ["u", "v"], "left_semi").count() >= wanted:
+            break
     return best(seen, "u", 3 * NEIGHBOURS).select("u", "v", "s")
 
 
@@ -182,12 +189,12 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     @F.pandas_udf("code binary, length double, " + ", ".join(f"p{i} float" for i in range(PROJECTIONS)))
     def coded(vecs: pd.Series) -> pd.DataFrame:
         m = np.stack(vecs.tolist())
-        greatest = np.abs(m).max(axis=1, keepdims=True)
-        m = m / greatest
-        norm = np.linalg.norm(m, axis=1, keepdims=True)
-        m, length = m / norm, (greatest / top * norm)[:, 0]
-        side = m @ np.random.default_rng(0).normal(size=(m.shape[1], PROJECTIONS))
-        return pd.DataFrame({"code": [x.tobytes() for x in m.astype(np.float16)], "length": length} | {f"p{i}": side[:, i] for i in range(PROJECTIONS)})
+        # Only doubles can be too great for single precision, in which the vectors travel.
+        m = (m / max(1.0, top / 1e37)).astype(np.float32)
+        greatest = np.maximum(np.abs(m).max(axis=1, keepdims=True), 1e-45).astype(float)
+        length = (greatest * np.linalg.norm(m / greatest, axis=1, keepdims=True))[:, 0]
+        side = m / length[:, None] @ np.random.default_rng(0).normal(size=(m.shape[1], PROJECTIONS))
+        return pd.DataFrame({"code": [x.tobytes() for x in m], "length": length} | {f"p{i}": side[:, i] for i in range(PROJECTIONS)})
 
     nodes = stored(rows.groupBy("vec").agg(F.min("key").alias("id"), F.max("query").alias("query"), F.count("*").alias("copies"))
                    .select("id", "vec", "query", "copies", coded("vec").alias("c")).select("id", "vec", "query", "copies", "c.*"), "nodes")

@@ -276,3 +276,16 @@ def test_neighbours_widen_the_search_until_recall_holds(spark, monkeypatch):
     frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
     got = neighbours.nearest(frame, F.col("vec_id") % 100 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("found")).collect()
     assert sum(len(exact_neighbours(vectors, r.query_id) & set(r.found)) for r in got) >= 0.9 * 20 * 50
+
+
+def test_neighbours_within_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(6000, 32)).astype(np.float32)
+    vectors[:2000] = vectors[0] + rng.normal(size=(2000, 32)) * 1e-5
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {}
+    for r in neighbours.nearest(frame, F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    exact = vectors.astype(float)
+    found = {q: len(got[q] & set([i for i in np.argsort(-(exact @ exact[q]), kind="stable") if i != q][:20])) / 20 for q in got}
+    assert len(found) == 300 and np.mean([x for q, x in found.items() if q < 2000]) >= 0.9 and np.mean(list(found.values())) >= 0.9
