@@ -1,21 +1,12 @@
-"""Keyed merges and versioned tables on plain Parquet.
+"""Keyed merges.
 
 ``merge_frames`` is MERGE INTO expressed as joins: target rows whose key is
 in the source are replaced, source rows marked as deletes remove the key.
-``apply_changes`` folds a batch of change events into a state table that
-keeps a tombstone and the last applied log position per key, so re-reading
-events (a lookback window, a restarted batch) never applies one twice.
-
-``VersionedTable`` gives a directory of Parquet versions plus an append-only
-commit log: a version becomes current only when its commit row is appended,
-after its files are completely written. Readers take the newest committed
-version, so a crash between the two steps leaves the old version current and
-an uncommitted folder that is never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,164 +34,3 @@ def latest_event_per_key(events: DataFrame, key: str, seq: str) -> DataFrame:
     rest = [c for c in events.columns if c not in (key, seq)]
     return events.groupBy(key).agg(F.max(F.struct(seq, *rest)).alias("_e")) \
         .select(key, *[F.col(f"_e.{c}").alias(c) for c in [seq, *rest]])
-
-
-def apply_changes(state: DataFrame, events: DataFrame, key: str, seq: str, values: list[str],
-                  deleted: str = "is_deleted") -> DataFrame:
-    """Fold change events into a state of (key, values..., seq, is_deleted).
-
-    Per key the newest event (greatest ``seq``) is compared with the state's
-    ``seq``; it wins only if it is newer. ``events`` carry ``values``,
-    ``seq`` and a boolean ``deleted`` column.
-    """
-    ev = latest_event_per_key(events.select(key, seq, *values, deleted), key, seq)
-    s = state.select(key, *[F.col(c).alias(f"_s_{c}") for c in [seq, *values, deleted]])
-    j = s.join(ev, key, "full")
-    newer = F.col(seq).isNotNull() & (F.col(f"_s_{seq}").isNull() | (F.col(seq) > F.col(f"_s_{seq}")))
-    return j.select(key, *[F.when(newer, F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c)
-                           for c in [*values, seq, deleted]])
-
-
-class VersionedTable:
-    """Parquet versions under ``path/v=<n>`` with a commit log at ``path/_commits``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.path}/_commits"
-
-    def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.commits_path)
-        except Exception:  # no commit yet
-            return None
-
-    def last_commit(self):
-        c = self.commits()
-        if c is None:
-            return None
-        rows = c.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
-
-    def current(self) -> DataFrame | None:
-        last = self.last_commit()
-        if last is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={last['version']}")
-
-    def next_version(self) -> int:
-        last = self.last_commit()
-        return (last["version"] + 1) if last is not None else 1
-
-    def write_version(self, df: DataFrame, version: int) -> DataFrame:
-        """Write the files of ``version`` (not yet visible) and return them as read back."""
-        path = f"{self.path}/v={version}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def append_commit(self, version: int, batch_id: int, rows: int, watermark=None,
-                      extra: dict | None = None) -> None:
-        """Make ``version`` current by appending its commit row (the table's watermark history)."""
-        wm = F.lit(watermark).cast("timestamp_ntz") if watermark is not None else F.lit(None).cast("timestamp_ntz")
-        row = self.spark.range(1).select(
-            F.lit(version).cast("int").alias("version"), F.lit(int(batch_id)).cast("long").alias("batch_id"),
-            wm.alias("watermark"), F.lit(int(rows)).cast("long").alias("rows"),
-            *[F.lit(str(v)).alias(k) for k, v in (extra or {}).items()])
-        row.write.mode("append").parquet(self.commits_path)
-
-    def commit(self, df: DataFrame, batch_id: int, watermark=None, extra: dict | None = None) -> int:
-        """Write ``df`` as the next version, then append its commit row. Returns the version."""
-        version = self.next_version()
-        written = self.write_version(df, version).count()
-        self.append_commit(version, batch_id, written, watermark, extra)
-        return version
-
-
-class ChangeTable:
-    """Merge-on-read state of keyed change events: a base plus per-batch deltas.
-
-    Each committed batch appends only its newest event per key (``delta/batch=<id>``),
-    so a batch costs in proportion to its own size, not to the table. The current
-    state is the newest event per key (by ``seq``) over the base and the deltas
-    after it; deletes are tombstones. After ``compact_every`` deltas the state is
-    rewritten as a new base. Visibility goes through the append-only commit log:
-    files of an uncommitted batch are never read. One writer owns the table
-    during a run, so it keeps the (small) commit list in memory after reading it
-    once.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, seq: str, compact_every: int = 8):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key, self.seq = key, seq
-        self.compact_every = compact_every
-        self.log = VersionedTable(spark, self.path)
-        self._commits: list[dict] | None = None
-
-    def _committed(self) -> list[dict]:
-        if self._commits is None:
-            c = self.log.commits()
-            self._commits = [] if c is None else [r.asDict() for r in c.orderBy("version").collect()]
-        return self._commits
-
-    def last_commit(self) -> dict | None:
-        commits = self._committed()
-        return commits[-1] if commits else None
-
-    def _base(self) -> int:
-        return max((int(r["base"]) for r in self._committed()), default=0)
-
-    def state(self) -> DataFrame | None:
-        """Newest event per key, tombstones included."""
-        commits = self._committed()
-        if not commits:
-            return None
-        base = self._base()
-        paths = [f"{self.path}/base/v={base}"] if base else []
-        paths += [f"{self.path}/delta/batch={r['batch_id']}" for r in commits
-                  if r["kind"] == "delta" and r["version"] > base]
-        if not paths:
-            return None
-        rows = self.spark.read.parquet(*paths)
-        return latest_event_per_key(rows, self.key, self.seq).select(*rows.columns)
-
-    def _append(self, version: int, batch_id: int, rows: int, watermark, extra: dict) -> None:
-        self.log.append_commit(version, batch_id, rows, watermark, extra=extra)
-        self._committed().append({"version": version, "batch_id": int(batch_id), "watermark": watermark,
-                                  "rows": int(rows), **{k: str(v) for k, v in extra.items()}})
-
-    def commit_batch(self, events: DataFrame, batch_id: int, watermark=None, extra: dict | None = None) -> int:
-        """Append the batch's newest event per key as a delta, then commit it; compact when due.
-
-        The delta is gated while it is written (rows and events without a key
-        are observed), so committing costs the delta write and one commit row.
-        """
-        last = self.last_commit()
-        version = (last["version"] + 1) if last is not None else 1
-        delta = latest_event_per_key(events, self.key, self.seq).select(*events.columns)
-        obs = Observation(f"delta_{batch_id}_{version}")
-        delta.observe(obs, F.count(F.lit(1)).alias("n"), F.count_if(F.col(self.key).isNull()).alias("nulls")) \
-            .write.mode("overwrite").parquet(f"{self.path}/delta/batch={batch_id}")
-        gate = obs.get
-        if gate["nulls"]:
-            raise ValueError(f"batch {batch_id} holds events without a key")
-        self._append(version, batch_id, gate["n"], watermark,
-                     {"kind": "delta", "base": str(self._base()), **(extra or {})})
-        deltas = sum(1 for r in self._committed() if r["kind"] == "delta" and r["version"] > self._base())
-        if deltas >= self.compact_every:
-            self.compact(batch_id, watermark, extra)
-        return version
-
-    def compact(self, batch_id: int, watermark=None, extra: dict | None = None) -> None:
-        """Rewrite the current state as a new base (visible once its commit row is appended)."""
-        state = self.state()
-        last = self.last_commit()
-        version = last["version"] + 1
-        obs = Observation(f"base_{version}")
-        state.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite") \
-            .parquet(f"{self.path}/base/v={version}")
-        self._append(version, batch_id, obs.get["n"], watermark if watermark is not None else last["watermark"],
-                     {"kind": "base", "base": str(version), **(extra or {})})

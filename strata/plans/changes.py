@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from strata.functions.columns import normalize_op, normalize_status, payload_hash
 from strata.operators.analytics import with_one_row
 from strata.operators.dedup import distinct_on, latest_per_key
-from strata.operators.merge import ChangeTable, VersionedTable, check_unique, merge_frames
+from strata.operators.merge import check_unique, latest_event_per_key, merge_frames
 from strata.operators.ordering import positions
-from strata.session import work_path
-from strata.sources.control import GateFailure
+from strata.session import together, work_path
+from strata.sources.control import GateFailure, append_control, new_run_id, publish, read_control, read_if_present
 from strata.sources.tables import Sources
 
 KNOWN_OPS = ["INSERT", "UPDATE", "DELETE", "READ"]
@@ -81,31 +81,38 @@ FROM {LOG_SQL} l LEFT JOIN {SNAPSHOT_SQL} s USING (order_id)
 # --- cdc_apply_orders -------------------------------------------------------------------------
 
 
-def build_cdc_apply(order_changes: DataFrame, market_orders: DataFrame) -> DataFrame:
-    """Snapshot merged with the last event per order: deletes remove, everything else upserts."""
+def last_changes(order_changes: DataFrame) -> DataFrame:
+    """The last event of every order in the log, as the source of a merge."""
     log = build_change_log(order_changes)
     last = latest_per_key(log.select("order_id", "change_seq", "op", "order_status"), ["order_id"], ["change_seq"])
-    source = last.select("order_id", normalize_status("order_status").alias("order_status"),
-                         F.lit("log").alias("origin"), (F.col("op") == "DELETE").alias("_delete"))
+    return last.select("order_id", normalize_status("order_status").alias("order_status"),
+                       F.lit("log").alias("origin"), (F.col("op") == "DELETE").alias("_delete"))
+
+
+def build_cdc_apply(order_changes: DataFrame, market_orders: DataFrame) -> DataFrame:
+    """Snapshot merged with the last event per order: deletes remove, everything else upserts."""
     target = build_order_snapshot(market_orders).select(
         "order_id", F.col("status").alias("order_status"), F.lit("snapshot").alias("origin"))
-    return merge_frames(target, source, ["order_id"], delete_flag="_delete")
+    return merge_frames(target, last_changes(order_changes), ["order_id"], delete_flag="_delete")
+
+
+def apply_to_published(spark: SparkSession, order_changes: DataFrame, market_orders: DataFrame, root: str | None = None) -> DataFrame:
+    """Write the merged orders and publish them in one step; readers see the old or the new table, never a mix.
+
+    A merge source with a repeated key is refused before anything is written.
+    """
+    check_unique(last_changes(order_changes), ["order_id"])
+    path = work_path(spark, "applied_orders")
+    merged = build_cdc_apply(order_changes, market_orders)
+    merged.write.parquet(path)
+    publish(spark, "applied_orders", {"orders": path}, new_run_id(), root)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def cdc_apply_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order snapshot after applying the change log (last event per order wins)."""
     s = Sources(spark, source_dir)
-    return build_cdc_apply(s.order_changes, s.market_orders)
-
-
-def apply_to_table(spark: SparkSession, table: VersionedTable, order_changes: DataFrame,
-                   market_orders: DataFrame, batch_id: int) -> DataFrame:
-    """Write the applied snapshot as the table's next version (atomic commit); duplicate keys are refused."""
-    log = build_change_log(order_changes)
-    last = latest_per_key(log.select("order_id", "change_seq", "op", "order_status"), ["order_id"], ["change_seq"])
-    check_unique(last, ["order_id"])
-    table.commit(build_cdc_apply(order_changes, market_orders), batch_id)
-    return table.current()
+    return apply_to_published(spark, s.order_changes, s.market_orders)
 
 
 CDC_APPLY_SQL = f"""
@@ -280,13 +287,12 @@ def apply_retention(spark: SparkSession, path: str, partition_col: str, column:
         # Materialise the kept rows before their partitions are overwritten.
         keep = touched.where(F.col(column) >= F.lit(cutoff).cast("timestamp_ntz")).checkpoint(eager=True)
         dates = [r[0] for r in touched.select(partition_col).distinct().collect()]
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        keep.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        keep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
         kept_dates = {r[0] for r in keep.select(partition_col).distinct().collect()}
         # Partitions left with no rows at all are replaced by empty ones.
-        for d in set(dates) - kept_dates:
-            spark.createDataFrame([], table.drop(partition_col).schema).write.mode("overwrite") \
-                .parquet(f"{path}/{partition_col}={d}")
+        nothing = spark.createDataFrame([], table.drop(partition_col).schema)
+        together([nothing.write.mode("overwrite").format("parquet").option("path", f"{path}/{partition_col}={d}").save
+                  for d in set(dates) - kept_dates])
     return removed
 
 
@@ -328,63 +334,84 @@ def month_bounds(spark: SparkSession, log: DataFrame, column: str) -> list[dt.da
     return bounds[:-1] + [None]
 
 
-def sync_orders(spark: SparkSession, order_changes: DataFrame, state_path: str, run_id: str = "sync",
-                stop_after: int | None = None) -> ChangeTable:
-    """Batch-by-batch sync of the change log into a merge-on-read current-orders table.
+STATE_COLUMNS = ["order_id", "order_status", "order_total", "changed_at", "change_seq", "is_deleted"]
+STATE_SCHEMA = ("order_id string, order_status string, order_total double, changed_at timestamp_ntz, "
+                "change_seq long, is_deleted boolean")
+
+
+def store_changes(events: DataFrame, root: str, batch_id: int) -> int:
+    """Write a batch's newest event per order to its own partition of the change table; returns the orders in it.
 
-    Each batch reads rows with captured_at > last watermark - 5 minutes and
-    <= the batch bound and stages them with provenance columns (row count,
-    NULL log positions and the new watermark are observed during that
-    write). The staged changes are gated (every row has a log position, every
-    event a key) and committed as the batch's delta together with the new
-    watermark; the commit log is the watermark history. A restart resumes
-    from the last committed watermark; re-read rows are harmless because the
-    newest log position per order wins when the table is read.
+    A batch that is written again replaces what it wrote before.
     """
-    table = ChangeTable(spark, state_path, "order_id", "change_seq")
-    last = table.last_commit()
-    watermark = last["watermark"] if last is not None else None
-    batch_id = last["batch_id"] if last is not None else 0
-    done = 0
-    for bound in month_bounds(spark, order_changes, "captured_at"):
-        if watermark is not None and bound is not None and bound <= watermark:
-            continue
+    obs = Observation()
+    latest_event_per_key(events.select(*STATE_COLUMNS), "order_id", "change_seq").select(*STATE_COLUMNS).observe(
+        obs, F.count(F.lit(1)).alias("n"), F.count_if(F.col("order_id").isNull()).alias("nulls")) \
+        .write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+    if obs.get["nulls"]:
+        raise GateFailure(f"batch {batch_id} holds changes without an order")
+    return obs.get["n"]
+
+
+def order_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest event per order over all batches, deletions included."""
+    rows = read_if_present(spark, f"{root}/changes")
+    if rows is None:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return latest_event_per_key(rows.select(*STATE_COLUMNS), "order_id", "change_seq").select(*STATE_COLUMNS)
+
+
+def advance_watermark(spark: SparkSession, root: str, batch_id: int, watermark: dt.datetime, rows_read: int, orders: int) -> None:
+    """Record that everything up to ``watermark`` is in the change table. Call it last."""
+    row = spark.createDataFrame([(batch_id, watermark, rows_read, orders)], "batch_id long, watermark timestamp_ntz, rows_read long, orders long")
+    append_control(spark, "watermarks", row.coalesce(1), root=f"{root}/control")
+
+
+def last_watermark(spark: SparkSession, root: str) -> tuple[int, dt.datetime | None]:
+    """The last finished batch and the watermark reached; (0, None) before the first."""
+    history = read_control(spark, "watermarks", f"{root}/control")
+    last = history.agg(F.max("batch_id"), F.max("watermark")).first() if history is not None else (None, None)
+    return last[0] or 0, last[1]
+
+
+def sync_orders(spark: SparkSession, order_changes: DataFrame, root: str, run_id: str = "sync", stop_after: int | None = None) -> None:
+    """Batch-by-batch sync of the change log into a table of changes, from which ``order_state`` reads the orders.
+
+    Each batch reads rows with captured_at > last watermark - 5 minutes and <= the batch bound and
+    stages them with provenance columns. Every row needs a log position and an order, and as many
+    rows must be read back from staging as came from the source. Only then does the watermark
+    advance. A restart resumes from it; rows read again are harmless, because the newest log
+    position per order wins.
+    """
+    batch_id, watermark = last_watermark(spark, root)
+    for done, bound in enumerate(b for b in month_bounds(spark, order_changes, "captured_at")
+                                 if watermark is None or b is None or b > watermark):
+        if done == stop_after:
+            break
         batch = incremental_read(order_changes, "captured_at", watermark)
         if bound is not None:
             batch = batch.where(F.col("captured_at") <= F.lit(bound).cast("timestamp_ntz"))
-        staged_path = f"{table.path}/_staging/batch={batch_id + 1}"
-        obs = Observation(f"stage_{batch_id + 1}")
-        batch.withColumns({"_run_id": F.lit(run_id), "_batch_id": F.lit(batch_id + 1),
-                           "_payload_hash": payload_hash(list(batch.columns))}) \
-            .observe(obs, F.count(F.lit(1)).alias("n"), F.max("captured_at").alias("wm"),
-                     F.count_if(F.col("change_seq").isNull()).alias("null_seq")) \
-            .write.mode("overwrite").parquet(staged_path)
-        stats = obs.get
-        if stats["n"] == 0:
+        staged_path, read, back = f"{root}/staged/batch_id={batch_id + 1}", Observation(), Observation()
+        staged = batch.withColumns({"_run_id": F.lit(run_id), "_payload_hash": payload_hash(list(batch.columns))})
+        staged.observe(read, F.count(F.lit(1)).alias("n"), F.max("captured_at").alias("wm"),
+                       F.count_if(F.col("change_seq").isNull()).alias("null_seq")).write.mode("overwrite").parquet(staged_path)
+        if read.get["n"] == 0:
             continue
-        if stats["null_seq"]:
-            raise GateFailure(f"reconciliation failed in batch {batch_id + 1}: change rows without a log position")
-        events = change_events(spark.read.parquet(staged_path)).select(*STATE_COLUMNS)
         batch_id += 1
-        watermark = stats["wm"] if watermark is None or stats["wm"] > watermark else watermark
-        table.commit_batch(events, batch_id, watermark, extra={"run_id": run_id, "rows_read": stats["n"]})
-        done += 1
-        if stop_after is not None and done >= stop_after:
-            break
-    return table
-
-
-STATE_SCHEMA = ("order_id string, order_status string, order_total double, changed_at timestamp_ntz, "
-                "change_seq long, is_deleted boolean")
-STATE_COLUMNS = ["order_id", "order_status", "order_total", "changed_at", "change_seq", "is_deleted"]
+        again = spark.read.schema(staged.schema).parquet(staged_path).observe(back, F.count(F.lit(1)).alias("n"))
+        orders = store_changes(change_events(again), root, batch_id)
+        if read.get["null_seq"] or back.get["n"] != read.get["n"]:
+            raise GateFailure(f"batch {batch_id}: {read.get['n']} rows read, {back.get['n']} staged, "
+                              f"{read.get['null_seq']} without a log position")
+        watermark = max(read.get["wm"], watermark or read.get["wm"])
+        advance_watermark(spark, root, batch_id, watermark, read.get["n"], orders)
 
 
 def incremental_order_sync(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current-orders table after syncing the whole change log batch by batch."""
-    path = work_path(spark, "current_orders")
-    table = sync_orders(spark, Sources(spark, source_dir).order_changes, path)
-    state = table.state()
-    return current_orders(state if state is not None else spark.createDataFrame([], STATE_SCHEMA))
+    """Current orders after syncing the whole change log batch by batch."""
+    root = work_path(spark, "current_orders")
+    sync_orders(spark, Sources(spark, source_dir).order_changes, root)
+    return current_orders(order_state(spark, root))
 
 
 INCREMENTAL_ORDER_SYNC_SQL = r"""

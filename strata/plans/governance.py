@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from strata.functions.columns import strip_ws
 from strata.plans.semantic import AGGREGATIONS, MARKETPLACE, Catalog, marketplace_frames
-from strata.sources.control import GateFailure, append_control, control_path
+from strata.sources.control import GateFailure, append_control, read_control
 from strata.sources.tables import WAREHOUSE_TABLES, Sources, table_path
 
 # --- classify_pii / mask_pii ----------------------------------------------------------------
@@ -338,24 +338,21 @@ def schema_drift(spark: SparkSession, previous: StructType, incoming: StructType
 
 def record_schema_version(spark: SparkSession, table: str, incoming: StructType, drift: DataFrame,
                           strict: bool = True, root: str | None = None) -> int:
-    """Append a schema-version row when anything changed; stop the load on BLOCK.
+    """Append a schema-version row when anything changed; returns the version now current.
 
-    Returns the version now current. The control table holds a few rows per
-    table, so reading its latest version is a small aggregate.
+    In strict mode a schema with a blocked change stops the load and becomes no version; otherwise it is accepted.
     """
-    changed = drift.where(F.col("change") != "unchanged").count() > 0
-    path = control_path(spark, "schema_versions", root)
-    try:
-        last = spark.read.parquet(path).where(F.col("table_name") == table).agg(F.max("version")).collect()[0][0]
-    except Exception:  # no version recorded yet
-        last = None
-    version = (last or 0) + (1 if changed or last is None else 0)
-    if changed or last is None:
-        summary = ", ".join(f"{f.name}:{f.dataType.simpleString()}" for f in incoming.fields)
-        row = spark.createDataFrame([(table, version, summary)], "table_name string, version int, summary string")
-        append_control(spark, "schema_versions", row, root=root)
-    if strict and drift.where(F.col("action") == "BLOCK").count() > 0:
+    found = {(r["change"] != "unchanged", r["action"]) for r in drift.select("change", "action").distinct().collect()}
+    history = read_control(spark, "schema_versions", root)
+    last = history.where(F.col("table_name") == table).agg(F.max("version")).first()[0] if history is not None else None
+    if strict and any(action == "BLOCK" for _, action in found):
         raise GateFailure(f"schema drift blocks the load of {table}")
+    if last is not None and not any(changed for changed, _ in found):
+        return last
+    version = (last or 0) + 1
+    summary = ", ".join(f"{f.name}:{f.dataType.simpleString()}" for f in incoming.fields)
+    append_control(spark, "schema_versions", spark.createDataFrame(
+        [(table, version, summary)], "table_name string, version int, summary string"), root=root)
     return version
 
 
@@ -425,18 +422,20 @@ def build_catalog_validate(spark: SparkSession, frames: dict[str, DataFrame], ca
     for r in catalog.relationships:
         ok = r.many_key in cols.get(r.many, set()) and r.one_key in cols.get(r.one, set())
         rows.append(("relationship", f"{r.many}->{r.one}", "keys_exist", ok, f"{r.many_key} = {r.one_key}"))
-    static = spark.createDataFrame(
-        [(k, n, c, "PASS" if ok else "FAIL", d) for k, n, c, ok, d in rows],
-        "kind string, object string, check string, status string, detail string")
     grains = []
     for name, e in catalog.entities.items():
-        df = frames[name]
-        dup = df.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*e.key))).alias("d"))
+        if name not in frames or not set(e.key) <= cols[name]:
+            rows.append(("entity", name, "key_unique", False, f"{','.join(e.key)}: no such table or column"))
+            continue
+        dup = frames[name].agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*e.key))).alias("d"))
         grains.append(dup.select(F.lit("entity").alias("kind"), F.lit(name).alias("object"),
                                  F.lit("key_unique").alias("check"),
                                  F.when(F.col("d") == 0, "PASS").otherwise("WARN").alias("status"),
                                  F.concat(F.lit(f"{','.join(e.key)}: "), F.col("d").cast("string"),
                                           F.lit(" rows beyond the first")).alias("detail")))
+    static = spark.createDataFrame(
+        [(k, n, c, "PASS" if ok else "FAIL", d) for k, n, c, ok, d in rows],
+        "kind string, object string, check string, status string, detail string")
     out = static
     for g in grains:
         out = out.unionByName(g)

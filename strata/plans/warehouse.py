@@ -133,10 +133,11 @@ def staging_build(spark: SparkSession, source_dir: str) -> DataFrame:
     target = work_path(spark, "staging", "stg_market_buyers")
     buyers = as_text(Sources(spark, source_dir).buyers)
     staged = build_staging(buyers, ["customer_id"])
-    if staged.isEmpty():
-        return spark.createDataFrame([], staged.schema)      # reported as skipped: nothing is written
-    write_counted(staged, target)
-    return spark.read.parquet(target)
+    empty = staged.isEmpty()
+    rows = 0 if empty else write_counted(staged, target)
+    append_control(spark, "staging_runs", spark.createDataFrame(
+        [("stg_market_buyers", "skipped" if empty else "written", rows)], "table_name string, status string, rows long"))
+    return spark.createDataFrame([], staged.schema) if empty else spark.read.schema(staged.schema).parquet(target)
 
 
 _NT = r"CASE WHEN regexp_replace({c}, '^\s+|\s+$', '', 'g') IN ('', 'nan', 'None', 'null') THEN NULL ELSE {c} END"

@@ -3,16 +3,13 @@
 * ``run_dedup``: each log position passed on once, in whatever order files
   arrive. A micro-batch is compared with the rows already stored for its span of
   capture times, so there is no streaming state and nothing is too late.
-* ``run_hourly_counts``: changes per hour of occurrence and operation; the
-  new rows of each micro-batch are counted and merged into a versioned table.
-* ``stream_orders``: the streaming twin of the batch order sync: each
-  micro-batch's newest event per order is committed as a delta of the
-  merge-on-read current-orders table.
-
-Sinks that merge (counts, current orders) use ``foreachBatch`` and record the
-micro-batch id in their commit log, so a batch replayed after a failure is
-skipped: together with the checkpointed offsets this gives exactly-once
-results.
+* ``run_hourly_counts``: changes per hour of occurrence and operation, counted
+  per micro-batch and added up when read.
+* ``run_order_stream``: the streaming twin of the batch order sync: the newest
+  event per order of each micro-batch goes into the same table of changes.
+
+Every micro-batch writes to a partition of its own. One that is replayed after a
+failure replaces it, so together with the checkpointed offsets each row counts once.
 """
 
 from __future__ import annotations
@@ -21,9 +18,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import normalize_op
-from strata.operators.merge import ChangeTable, VersionedTable
-from strata.plans.changes import STATE_COLUMNS, STATE_SCHEMA, change_events, current_orders
+from strata.plans.changes import advance_watermark, change_events, current_orders, order_state, store_changes
 from strata.session import work_path
+from strata.sources.control import read_if_present
 from strata.sources.tables import SCHEMAS
 
 LOG_COLUMNS = SCHEMAS["order_changes"].fieldNames()
@@ -90,80 +87,52 @@ def stream_dedup_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- change_rate_by_hour --------------------------------------------------------------------
 
 
-def _merge_counts(table: VersionedTable, seen: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        last = table.last_commit()
-        if last is not None and last["batch_id"] >= batch_id:
-            return                                   # replayed micro-batch: already merged
-        new = append_new_changes(batch, batch_id, seen).groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"),
-                            normalize_op("op").alias("op")).agg(F.count(F.lit(1)).alias("changes"))
-        old = table.current()
-        merged = new if old is None else old.unionByName(new).groupBy("window_start", "op") \
-            .agg(F.sum("changes").alias("changes"))
-        version = (last["version"] + 1) if last is not None else 1
-        written = table.write_version(merged, version)
-        table.append_commit(version, batch_id, written.count())
-    return merge
-
-
-def run_hourly_counts(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> VersionedTable:
-    table = VersionedTable(spark, table_root)
-    q = read_change_stream(spark, source, max_files_per_trigger).writeStream \
-        .foreachBatch(_merge_counts(table, f"{table_root}_seen")).option("checkpointLocation", checkpoint) \
-        .outputMode("append").trigger(availableNow=True).start()
-    run_available(q)
-    return table
+COUNTS = "window_start timestamp_ntz, op string, changes long"
+
+
+def run_hourly_counts(spark: SparkSession, source: str, root: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count new changes per hour and operation; returns the counts of all micro-batches so far."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start")
+        append_new_changes(batch, batch_id, f"{root}/seen").groupBy(hour, normalize_op("op").alias("op")).agg(
+            F.count(F.lit(1)).alias("changes")).write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+
+    run_available(read_change_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(count)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    counts = read_if_present(spark, f"{root}/counts")
+    if counts is None:
+        return spark.createDataFrame([], COUNTS)
+    return counts.groupBy("window_start", "op").agg(F.sum("changes").alias("changes"))
 
 
 def change_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming count of distinct changes per hour of occurrence and operation."""
     root = work_path(spark, "change_rate")
-    table = run_hourly_counts(spark, stream_path(source_dir, "order_changes"), f"{root}/counts", f"{root}/_checkpoint")
-    cur = table.current()
-    if cur is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, op string, changes long")
-    return cur.select("window_start", "op", F.col("changes").cast("long"))
+    return run_hourly_counts(spark, stream_path(source_dir, "order_changes"), root, f"{root}/_checkpoint")
 
 
 # --- streaming_order_changes ----------------------------------------------------------------
 
 
-def _fold_orders(table: ChangeTable):
+def run_order_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> None:
+    """Fold new changes into the table of changes under ``root``; the watermark follows each finished micro-batch."""
     def fold(batch: DataFrame, batch_id: int) -> None:
-        last = table.last_commit()
-        if last is not None and last["batch_id"] >= batch_id:
-            return                                   # replayed micro-batch: already applied
-        obs = Observation(f"micro_{batch_id}")
-        events = change_events(batch.observe(obs, F.count(F.lit(1)).alias("n"), F.max("captured_at").alias("wm")))
-        # The micro-batch's newest event per order becomes a delta; the watermark is recorded with its commit.
-        delta_path = f"{table.path}/_incoming/batch={batch_id}"
-        events.select(*STATE_COLUMNS).write.mode("overwrite").parquet(delta_path)
-        stats = obs.get
-        if not stats["n"]:
-            return
-        wm = stats["wm"] if last is None or last["watermark"] is None or stats["wm"] > last["watermark"] \
-            else last["watermark"]
-        table.commit_batch(table.spark.read.parquet(delta_path), batch_id, wm)
-    return fold
-
-
-def run_order_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> ChangeTable:
-    table = ChangeTable(spark, table_root, "order_id", "change_seq")
-    q = read_change_stream(spark, source, max_files_per_trigger).writeStream \
-        .foreachBatch(_fold_orders(table)).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    run_available(q)
-    return table
+        obs = Observation()
+        orders = store_changes(change_events(batch.observe(obs, F.count(F.lit(1)).alias("n"), F.max("captured_at").alias("wm"))), root, batch_id)
+        if obs.get["n"]:
+            advance_watermark(spark, root, batch_id, obs.get["wm"], obs.get["n"], orders)
+
+    run_available(read_change_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(fold)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def streaming_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders maintained from the change log as a stream, restartable from its checkpoint."""
     root = work_path(spark, "order_stream")
-    table = run_order_stream(spark, stream_path(source_dir, "order_changes"), f"{root}/orders", f"{root}/_checkpoint")
-    state = table.state()
-    return current_orders(state if state is not None else spark.createDataFrame([], STATE_SCHEMA))
+    run_order_stream(spark, stream_path(source_dir, "order_changes"), root, f"{root}/_checkpoint")
+    return current_orders(order_state(spark, root))
 
 
 # The final results in plain SQL (DuckDB).

@@ -2,9 +2,10 @@ import datetime as dt
 
 import pytest
 
-from strata.operators.merge import DuplicateSourceKeys, VersionedTable, check_unique, merge_frames
+from strata.operators.merge import DuplicateSourceKeys, check_unique, merge_frames
 from strata.plans import changes as ch
-from strata.sources.tables import Sources
+from strata.sources.control import GateFailure
+from strata.sources.tables import SCHEMAS, Sources
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -36,20 +37,29 @@ def test_merge_literal(spark):
 
 
 def test_sync_restart_gives_same_table(spark, sf_dir, tmp_path):
-    log = Sources(spark, sf_dir).order_changes
-    path = str(tmp_path / "orders")
+    log = Sources(spark, sf_dir).order_changes.where("captured_at > TIMESTAMP_NTZ'2024-05-10 00:00:00'")
+    path, whole = str(tmp_path / "orders"), str(tmp_path / "whole")
     ch.sync_orders(spark, log, path, stop_after=3)          # stop after three batches
-    first = VersionedTable(spark, path).last_commit()
-    table = ch.sync_orders(spark, log, path)                # resume from the committed watermark
-    assert table.last_commit()["batch_id"] > first["batch_id"]
-    assert_same_rows(ch.current_orders(table.state()), ch.INCREMENTAL_ORDER_SYNC_SQL, sf_dir)
+    batch, early = ch.last_watermark(spark, path)
+    assert batch == 3
+    ch.sync_orders(spark, log, path)                        # resume from the last watermark
+    ch.sync_orders(spark, log, whole)
     final_wm = log.agg({"captured_at": "max"}).collect()[0][0]
-    assert table.last_commit()["watermark"] == final_wm
+    orders = lambda root: sorted(map(str, ch.current_orders(ch.order_state(spark, root)).collect()))
+    assert early < final_wm and ch.last_watermark(spark, path)[1] == final_wm
+    assert orders(path) == orders(whole)
     # A rerun re-reads the lookback window; applying it again leaves the same orders.
-    again = ch.sync_orders(spark, log, path)
-    assert sorted(tuple(r) for r in ch.current_orders(again.state()).collect()) == \
-        sorted(tuple(r) for r in ch.current_orders(table.state()).collect())
-    assert again.last_commit()["watermark"] == final_wm
+    ch.sync_orders(spark, log, path)
+    assert orders(path) == orders(whole) and ch.last_watermark(spark, path)[1] == final_wm
+
+
+def test_a_failed_batch_does_not_move_the_watermark(spark, tmp_path):
+    rows = [(1, "INSERT", "a", "new", 1.0, dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 5)),
+            (2, "INSERT", None, "new", 1.0, dt.datetime(2024, 2, 5), dt.datetime(2024, 2, 5))]
+    log = spark.createDataFrame(rows, SCHEMAS["order_changes"])
+    with pytest.raises(GateFailure):
+        ch.sync_orders(spark, log, str(tmp_path / "orders"))
+    assert ch.last_watermark(spark, str(tmp_path / "orders")) == (1, dt.datetime(2024, 1, 5))
 
 
 def test_lookback_literal(spark):
@@ -73,21 +83,3 @@ def test_apply_retention_rewrites_only_expired_partitions(spark, sf_dir, tmp_pat
     assert kept.count() == exp.count()
     assert removed == log.count() - exp.count()
     assert kept.exceptAll(exp).count() == 0 and exp.exceptAll(kept).count() == 0
-
-
-def test_apply_changes_and_change_table_literal(spark, tmp_path):
-    from strata.operators.merge import ChangeTable, apply_changes
-    schema = "k string, v string, seq long, is_deleted boolean"
-    state = spark.createDataFrame([("a", "x", 5, False), ("b", "y", 2, False)], schema)
-    events = spark.createDataFrame([("a", "old", 3, False), ("b", None, 4, True), ("c", "z", 1, False),
-                                    ("c", "z2", 6, False)], schema)
-    got = sorted(tuple(r) for r in apply_changes(state, events, "k", "seq", ["v"]).collect())
-    assert got == [("a", "x", 5, False), ("b", None, 4, True), ("c", "z2", 6, False)]
-    t = ChangeTable(spark, str(tmp_path / "ct"), "k", "seq", compact_every=2)
-    t.commit_batch(state.select("k", "v", "seq", "is_deleted"), 1)
-    t.commit_batch(events, 2)                      # second commit triggers a compaction
-    t.commit_batch(spark.createDataFrame([("a", "new", 9, False)], schema), 3)
-    now = sorted(tuple(r) for r in t.state().collect())
-    assert now == [("a", "new", 9, False), ("b", None, 4, True), ("c", "z2", 6, False)]
-    kinds = [r["kind"] for r in t.log.commits().orderBy("version").collect()]
-    assert kinds == ["delta", "delta", "base", "delta"]

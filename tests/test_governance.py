@@ -94,7 +94,16 @@ def test_schema_drift_rules(spark, tmp_path):
     with pytest.raises(GateFailure):
         g.record_schema_version(spark, "t", curr, g.schema_drift(spark, prev, curr, ["a"], ["a"]), root=root)
     assert g.record_schema_version(spark, "t", curr, g.schema_drift(spark, prev, curr, ["a"], ["a"]),
-                                   strict=False, root=root) == 3
+                                   strict=False, root=root) == 2      # the blocked schema became no version
+
+
+def test_catalog_validate_reports_unknown_tables(spark):
+    from strata.plans.semantic import Catalog, Entity
+    catalog = Catalog(entities={"ghosts": Entity("ghosts", ("id",)), "people": Entity("people", ("id",))},
+                      relationships=[], measures={}, metrics={}, dimensions={})
+    rows = g.build_catalog_validate(spark, {"people": spark.createDataFrame([(1,)], "number int")}, catalog).collect()
+    assert {(r.object, r.check): r.status for r in rows} == {
+        ("ghosts", "exists"): "FAIL", ("ghosts", "key_unique"): "FAIL", ("people", "exists"): "PASS", ("people", "key_unique"): "FAIL"}
 
 
 def test_catalog_validate_all_pass(spark, sf_dir):

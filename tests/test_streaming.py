@@ -37,16 +37,15 @@ def test_streams_survive_restart_and_batch_sizes(spark, sf_dir, tmp_path, newest
     dedup_sink, ck3 = str(tmp_path / "dedup"), str(tmp_path / "ck_dedup")
     for _ in range(2):
         st.run_order_stream(spark, str(inbox), orders_root, ck, max_files_per_trigger=1)
-        st.run_hourly_counts(spark, str(inbox), counts_root, ck2, max_files_per_trigger=2)
+        hourly = st.run_hourly_counts(spark, str(inbox), counts_root, ck2, max_files_per_trigger=2)
         st.run_dedup(spark, str(inbox), dedup_sink, ck3, max_files_per_trigger=1)
         for f in files[3:]:
             shutil.copy(f, inbox / f.name)
-    orders = st.ChangeTable(spark, orders_root, "order_id", "change_seq")
-    assert orders.last_commit()["batch_id"] >= 5
-    got = sorted(tuple(r) for r in ch.current_orders(orders.state()).collect())
+    assert ch.last_watermark(spark, orders_root)[0] >= 5
+    got = sorted(tuple(r) for r in ch.current_orders(ch.order_state(spark, orders_root)).collect())
     exp = sorted(tuple(r) for r in st.streaming_order_changes(spark, sf_dir).collect())
     assert got == exp
-    counts = sorted(tuple(r) for r in st.VersionedTable(spark, counts_root).current().collect())
+    counts = sorted(tuple(r) for r in hourly.collect())
     exp_counts = sorted(tuple(r) for r in st.change_rate_by_hour(spark, sf_dir).collect())
     assert counts == exp_counts
     src = spark.read.parquet(f"{sf_dir}/order_changes.parquet")
