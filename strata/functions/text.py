@@ -37,13 +37,13 @@ VAGUE_WORDS = [
     ("activity", r"\b(?:orders?|leads?|reviews?|payments?)\b"),
 ]
 
-# The prepared analysis that answers a question of this shape.
+# The prepared query of this library that answers a question of this shape.
 WORKFLOW_RULES = [
-    ("revenue_decline_analysis", r"\bwhy\b.*\b(?:revenue|orders?)\b"),
-    ("customer_cohort_analysis", r"\bretention\b|\bcohorts?\b|\bcame?\s+back\b"),
-    ("marketing_funnel_analysis", r"\bleads?\b.*\b(?:convert(?:ed)?|won|closed)\b"),
-    ("contribution_analysis", r"\bshare\s+of\b|\bpercent(?:age)?\s+of\b"),
-    ("product_mix_analysis", r"\bcategor(?:y|ies)\b.*\b(?:most\s+of|80\s*%)"),
+    ("diagnostic_workflow", r"\bwhy\b.*\b(?:revenue|orders?)\b"),
+    ("cohort_matrix", r"\bretention\b|\bcohorts?\b|\bcame?\s+back\b"),
+    ("seller_funnel", r"\bleads?\b.*\b(?:convert(?:ed)?|won|closed)\b"),
+    ("payment_contribution", r"\bshare\s+of\b|\bpercent(?:age)?\s+of\b"),
+    ("abc_classification", r"\bcategor(?:y|ies)\b.*\b(?:most\s+of|80\s*%)"),
 ]
 
 

@@ -124,11 +124,18 @@ FOREIGN_KEYS = [
 
 
 def fk_check(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row: orphan_rows (non-NULL keys without parent, repeats counted) and null_rows."""
+    """One row: orphan_rows (non-NULL keys without parent, repeats counted) and null_rows.
+
+    Rows are counted per key before the join, so a key that very many rows share is one row there.
+    """
     parents = parent.select(F.col(parent_column).alias("_k")).distinct().withColumn("_found", F.lit(True))
-    j = child.select(F.col(column).alias("_k")).join(parents, "_k", "left")
-    return j.agg(F.count_if(F.col("_k").isNotNull() & F.col("_found").isNull()).alias("orphan_rows"),
-                 F.count_if(F.col("_k").isNull()).alias("null_rows"))
+    keys = child.groupBy(F.col(column).alias("_k")).agg(F.count("*").alias("_n")).join(parents, "_k", "left")
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
+    return keys.agg(rows_where(F.col("_k").isNotNull() & F.col("_found").isNull()).alias("orphan_rows"),
+                    rows_where(F.col("_k").isNull()).alias("null_rows"))
 
 
 def build_fk_checks(s: Sources, fks: list[ForeignKey] = FOREIGN_KEYS) -> DataFrame:

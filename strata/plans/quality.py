@@ -396,8 +396,9 @@ def build_source_gates(s: Sources) -> DataFrame:
     buyers = s.buyers.agg(F.count_distinct("customer_id").alias("d_buyers"))
     orders = s.market_orders.agg(F.count_distinct("order_id").alias("d_orders"))
     known = s.sellers.select("seller_id").distinct().withColumn("_k", F.lit(True))
-    match = s.order_items.select("seller_id").join(known, "seller_id", "left") \
-        .agg(F.count(F.lit(1)).alias("_i"), F.count_if(F.col("_k").isNotNull()).alias("_m"))
+    # One seller may hold a large share of all lines: count them per seller first.
+    match = s.order_items.groupBy("seller_id").agg(F.count("*").alias("_n")).join(known, "seller_id", "left") \
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_i"), F.coalesce(F.sum(F.when(F.col("_k"), F.col("_n"))), F.lit(0)).alias("_m"))
     has_col = "declared_monthly_revenue" in s.delivered("closed_deals").columns
     j = with_one_row(with_one_row(with_one_row(one, buyers), orders), match)
 

@@ -8,6 +8,8 @@ operators of ``strata.operators.analytics``.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from strata.plans.curated import (
     FACT_CLOSED_DEAL_SQL, LINES_SQL, NORM, ORDERS_SQL, PAYMENTS_SQL, build_fact_closed_deal,
     build_fact_marketplace_order, build_lines, build_payments,
 )
+from strata.session import ensure_checkpoint_dir
 from strata.sources.tables import Sources
 
 R2 = "CAST(round(CAST({x} AS DECIMAL(38,10)), 2) AS DOUBLE)"
@@ -461,9 +464,11 @@ DIAGNOSTIC_STEPS = ["revenue", "order_count", "aov", "period_comparison", "categ
 def build_diagnostic_workflow(market_orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Five diagnostic steps over one base of joined lines, as (step, key, metric, value, status).
 
-    Steps run in order; if a step cannot be planned, later steps are left out
+    Steps run in order. If one fails, it and the later ones are left out
     and every row carries status PARTIAL_SUCCESS.
     """
+    spark = market_orders.sparkSession
+    ensure_checkpoint_dir(spark)
     base = build_joined_lines(market_orders, order_items).select(
         "order_id", "product_id", F.col("price").cast("decimal(20,2)").alias("p"),
         year_month("order_purchase_timestamp").alias("year_month"))
@@ -485,6 +490,8 @@ def build_diagnostic_workflow(market_orders: DataFrame, order_items: DataFrame,
                                    F.lit("aov").alias("metric"), "value")
 
     def comparison():
+        if aov_series().count() < 2:
+            raise ValueError("a comparison needs two months")
         pc = A.period_comparison(aov_series(), "year_month", "value")
         return pc.select(F.explode(F.array(
             F.struct(F.lit("absolute_change").alias("metric"), F.col("absolute_change").alias("value")),
@@ -501,13 +508,14 @@ def build_diagnostic_workflow(market_orders: DataFrame, order_items: DataFrame,
     parts, status = [], "SUCCESS"
     for step in (revenue, order_count, aov, comparison, contribution):
         try:
-            parts.append(step())
-        except Exception:  # a failed step leaves the later steps out
+            parts.append(step().checkpoint())       # runs the step, so that it fails here if it fails
+        except (PySparkException, Py4JJavaError, ValueError):
+            # A failed step leaves the later steps out.
             status = "PARTIAL_SUCCESS"
             break
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = spark.createDataFrame([], "step string, key string, metric string, value double")
+    for p in parts:
+        out = out.unionByName(p.withColumn("value", F.col("value").cast("double")))
     return out.withColumn("value", F.col("value").cast("double")).withColumn("status", F.lit(status))
 
 

@@ -41,12 +41,12 @@ def test_routing_classes(spark):
     assert got[4][0] == "exploration"
     assert got[5][0] == "system"
     assert got[6][0] == "ambiguous"
-    assert got[7] == ("analytical", "revenue_decline_analysis")
+    assert got[7] == ("analytical", "diagnostic_workflow")
     assert got[8] == ("analytical", None)
     assert got[9] == ("analytical", None)
     assert got[10][0] == "exploration"
     assert got[11][0] == "definition"
-    assert got[12] == ("analytical", "marketing_funnel_analysis")
+    assert got[12] == ("analytical", "seller_funnel")
     assert got[13] == ("analytical", None)
 
 

@@ -1,6 +1,10 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import sales as s
+from strata.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -33,3 +37,16 @@ CASES = [
 def test_matches_sql(spark, request, which, fn, sql):
     d = request.getfixturevalue(which)
     assert_same_rows(fn(spark, d), sql, d)
+
+
+def test_workflow_stops_at_a_step_that_fails_while_running(spark):
+    # Made-up orders of one month, so there is nothing to compare; then a price that breaks every sum.
+    when = dt.datetime(2024, 3, 1)
+    orders = spark.createDataFrame([("a", "c", "paid", when, None, None, None, when)], SCHEMAS["market_orders"])
+    items = spark.createDataFrame([("a", 1, "p", 5.0)], "order_id string, order_item_id int, product_id string, price double")
+    products = spark.createDataFrame([("p", "toys")], "product_id string, product_category_name string")
+    rows = s.build_diagnostic_workflow(orders, items, products).collect()
+    assert [(r.step, r.value, r.status) for r in rows] == [
+        ("revenue", 5.0, "PARTIAL_SUCCESS"), ("order_count", 1.0, "PARTIAL_SUCCESS"), ("aov", 5.0, "PARTIAL_SUCCESS")]
+    broken = items.withColumn("price", F.raise_error(F.lit("unreadable")).cast("double"))
+    assert s.build_diagnostic_workflow(orders, broken, products).count() == 0
