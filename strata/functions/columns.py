@@ -7,7 +7,6 @@ stays inside whole-stage code generation; no Python runs per row.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -83,11 +82,6 @@ def round_half_up(c: str | Column, scale: int) -> Column:
     return F.round(col_(c).cast("decimal(38,10)"), scale).cast("double")
 
 
-def money_sum(c: str | Column) -> Column:
-    """Sum of a money column in exact decimal arithmetic (order-independent), as double."""
-    return F.sum(col_(c).cast("decimal(20,2)"))
-
-
 def pct(num: Column, den: Column, scale: int = 2) -> Column:
     """num / den * 100 rounded; NULL when den is 0 or NULL."""
     return round_half_up(F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double")), scale)
@@ -131,14 +125,6 @@ def sanitize_name(name: str) -> str:
     return re.sub(r"[^0-9A-Za-z]", "_", name).strip("_")
 
 
-def all_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
-
-
-def any_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
-
-
 def row_hash(columns: list[str]) -> Column:
     """SHA-256 (hex) of the business values joined by '|' in column order (NULL as empty text)."""
     return F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]), 256)
