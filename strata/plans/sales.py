@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import round_half_up, safe_decimal, year_month
 from strata.operators import analytics as A
 from strata.plans.curated import (
-    FACT_CLOSED_DEAL_SQL, LINES_SQL, NORM, ORDERS_SQL, PAYMENTS_SQL, build_fact_closed_deal,
+    FACT_CLOSED_DEAL_SQL, LINES_SQL, NORM, ORDERS_SQL, PAYMENTS_SQL,
     build_fact_marketplace_order, build_lines, build_payments,
 )
 from strata.session import ensure_checkpoint_dir
@@ -542,3 +542,64 @@ UNION ALL SELECT 'category_contribution', product_category_name, 'contribution_p
        CASE WHEN (SELECT sum(v) FROM c) <= 0 THEN 0.0 ELSE {R2.format(x='v * 100 / (SELECT sum(v) FROM c)')} END,
        'SUCCESS' FROM c
 """
+
+# --- revenue_growth_drivers ----------------------------------------------------------------
+
+
+def build_revenue_growth_drivers(market_orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Change of revenue against the same month a year earlier, split into volume, price and assortment.
+
+    Both months of a comparison are put on the later one, so a product's two sides meet in one
+    aggregation instead of a join. NULL is one product and one category like others.
+    """
+    lines = build_joined_lines(market_orders, order_items).join(
+        products.select("product_id", "product_category_name"), "product_id", "left")
+    sold = lines.groupBy(year_month("order_purchase_timestamp").alias("year_month"), "product_category_name", "product_id").agg(
+        F.count("*").alias("units"), F.sum("price").alias("revenue"))
+    a_year_on = F.concat((F.left("year_month", F.lit(4)).cast("int") + 1).cast("string"), F.right("year_month", F.lit(3)))
+    months = sold.select("year_month").distinct()
+    compared = months.join(months.select(a_year_on.alias("year_month")), "year_month")
+    nothing = F.lit(0)
+    now = sold.select("year_month", "product_category_name", "product_id", F.col("units").alias("u1"), F.col("revenue").alias("r1"),
+                      nothing.cast("long").alias("u0"), nothing.cast("double").alias("r0"))
+    then = sold.select(a_year_on, "product_category_name", "product_id", nothing.cast("long"), nothing.cast("double"), "units", "revenue")
+    pairs = now.union(then).join(compared, "year_month").groupBy("year_month", "product_category_name", "product_id").agg(
+        *[F.sum(c).alias(c) for c in ("u1", "r1", "u0", "r0")])
+    both = (F.col("u1") > 0) & (F.col("u0") > 0)
+    old_price = F.try_divide("r0", "u0")
+
+    def total(effect):
+        return F.coalesce(F.sum(effect), F.lit(0.0))
+
+    effects = pairs.groupBy("year_month", "product_category_name").agg(
+        F.sum("r1").alias("revenue"), F.sum("r0").alias("prev_revenue"),
+        total(F.when(both, (F.col("u1") - F.col("u0")) * old_price)).alias("volume_effect"),
+        total(F.when(both, F.col("r1") - old_price * F.col("u1"))).alias("price_effect"),
+        total(F.when(~both, F.col("r1") - F.col("r0"))).alias("assortment_effect"))
+    earlier = pairs.groupBy("year_month").agg(F.abs(F.sum("r0")).alias("_all"))
+    return effects.join(earlier, "year_month").select(
+        *effects.columns, (F.try_divide(F.col("revenue") - F.col("prev_revenue"), F.col("_all")) * 100).alias("growth_points"))
+
+
+def revenue_growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which categories drove revenue growth over last year's month, and whether by volume, price or assortment."""
+    s = Sources(spark, source_dir)
+    return build_revenue_growth_drivers(s.market_orders, s.order_items, s.products)
+
+
+REVENUE_GROWTH_DRIVERS_SQL = f"""
+WITH l AS (SELECT CAST(year(order_purchase_timestamp) AS INTEGER) * 12 + month(order_purchase_timestamp) AS m, j.product_id, j.price,
+                  p.product_category_name AS cat FROM ({JOINED_LINES_SQL}) j LEFT JOIN products p ON p.product_id = j.product_id),
+g AS (SELECT m, cat, product_id, count(*) AS u, sum(price) AS r FROM l GROUP BY ALL),
+k AS (SELECT DISTINCT m FROM g WHERE m - 12 IN (SELECT m FROM g)),
+j AS (SELECT coalesce(a.m, b.m + 12) AS m, CASE WHEN a.m IS NULL THEN b.cat ELSE a.cat END AS cat, a.u AS u1, a.r AS r1, b.u AS u0, b.r AS r0
+      FROM g a FULL JOIN g b ON b.m + 12 = a.m AND coalesce(b.cat, '-') = coalesce(a.cat, '-') AND coalesce(b.product_id, '-') = coalesce(a.product_id, '-')),
+e AS (SELECT m, cat, coalesce(sum(r1), 0) AS revenue, coalesce(sum(r0), 0) AS prev,
+             coalesce(sum((u1 - u0) * r0 / u0), 0) AS volume, coalesce(sum((r1 / u1 - r0 / u0) * u1), 0) AS price,
+             coalesce(sum(CASE WHEN u0 IS NULL THEN r1 WHEN u1 IS NULL THEN -r0 END), 0) AS assortment
+      FROM j WHERE m IN (SELECT m FROM k) GROUP BY 1, 2)
+SELECT CAST((m - 1) // 12 AS VARCHAR) || '-' || lpad(CAST((m - 1) % 12 + 1 AS VARCHAR), 2, '0') AS year_month, cat AS product_category_name,
+       revenue, prev AS prev_revenue, volume AS volume_effect, price AS price_effect, assortment AS assortment_effect,
+       (revenue - prev) / nullif(abs(sum(prev) OVER (PARTITION BY m)), 0) * 100 AS growth_points
+FROM e
+"""

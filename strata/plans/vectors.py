@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import round_half_up
 from strata.operators.vectors import cosine_topk
 from strata.sources.tables import Sources
 

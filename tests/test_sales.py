@@ -50,3 +50,10 @@ def test_workflow_stops_at_a_step_that_fails_while_running(spark):
         ("revenue", 5.0, "PARTIAL_SUCCESS"), ("order_count", 1.0, "PARTIAL_SUCCESS"), ("aov", 5.0, "PARTIAL_SUCCESS")]
     broken = items.withColumn("price", F.raise_error(F.lit("unreadable")).cast("double"))
     assert s.build_diagnostic_workflow(orders, broken, products).count() == 0
+
+
+def test_growth_drivers_add_up(spark, odd_dir):
+    got = s.revenue_growth_drivers(spark, odd_dir)
+    assert_same_rows(got, s.REVENUE_GROWTH_DRIVERS_SQL, odd_dir)
+    for r in got.collect():
+        assert abs(r.volume_effect + r.price_effect + r.assortment_effect - (r.revenue - r.prev_revenue)) < 1e-6
