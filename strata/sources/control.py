@@ -40,10 +40,10 @@ def append_control(spark: SparkSession, table: str, rows: DataFrame, run_id: str
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """A Parquet table, or None where nothing has been written yet; any other trouble is an error."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
