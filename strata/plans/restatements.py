@@ -61,7 +61,7 @@ def load_delivery(spark: SparkSession, root: str, delivery: str, orders: DataFra
         .write.mode("overwrite").parquet(ledger)
     spark.read.parquet(ledger).select(F.col("orders_after").alias("orders"), F.col("sales_after").cast("double").alias("sales"), "year_month") \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(f"{root}/monthly_sales")
-    append_control(spark, "watermarks", spark.createDataFrame([(delivery,)], "delivery string").coalesce(1), root=root)
+    append_control(spark, "watermarks", spark.range(1, numPartitions=1).select(F.lit(delivery).alias("delivery")), root=root)
     return True
 
 
