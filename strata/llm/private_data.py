@@ -9,6 +9,10 @@ as true where a strict rule agrees. Of accepted proposals that overlap the likel
 stays. A threshold for each kind, set where the proposals above it are true
 often enough, selects what is added to the strict spans.
 
+Long texts are searched in pieces, cut where no match can reach across, so that
+spans are compared with their surroundings only and the time stays in proportion
+to the length.
+
 Everything runs as column expressions. The trees are fitted on a table of how
 often each combination of features occurs, whose size does not depend on the
 corpus, and become expressions themselves.
@@ -53,6 +57,10 @@ CUES = {
     "phone": "(?i)phone|tel|call|fax|mobile|handy",
 }
 
+#: What ends a piece: a sign that no pattern knows, or a blank between words. Between two numbers it may belong to a match.
+CUT = r"(?:[^A-Za-z0-9._%+@ ()\[\]-]|[A-Za-z] (?=[A-Za-z0-9])|[0-9] (?=[A-Za-z]))"
+PIECE = 2000
+
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,match:string,before:string,after:string,place:string>>"
 
 TREES = 30
@@ -82,8 +90,11 @@ def only(kind: str, found: Column | str) -> Column:
     return F.filter(found, lambda s: s["kind"] == kind)
 
 
-def spans(text: Column, kind: str, pattern: str) -> Column:
-    """All matches, leftmost first, with their positions in code points and what stands around them."""
+def spans(text: Column, kind: str, pattern: str, lead: Column) -> Column:
+    """All matches, leftmost first, with their positions in code points and what stands around them.
+
+    ``lead`` is what stands before the text.
+    """
     matches, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     steps = F.zip_with(F.zip_with(matches, between, lambda m, g: F.struct(m.alias("m"), g.alias("g"))),
                        F.slice(between, 2, F.size(between)),
@@ -92,8 +103,9 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
     def advance(done: Column, step: Column) -> Column:
         start = done["at"] + F.length(step["g"])
         end = start + F.length(step["m"])
+        before = F.concat(F.when(done["at"] == 0, lead).otherwise(""), step["g"])
         found = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["m"].alias("match"),
-                         F.right(step["g"], F.lit(CONTEXT)).alias("before"), step["after"].alias("after"), F.lit("whole").alias("place"))
+                         F.right(before, F.lit(CONTEXT)).alias("before"), step["after"].alias("after"), F.lit("whole").alias("place"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
 
     placed = F.aggregate(F.filter(steps, lambda s: s["m"].isNotNull()),
@@ -238,25 +250,34 @@ def boosted(table: list[tuple[dict[str, str], int, int]]) -> Judge:
 
 
 def proposals(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` as ``row``, with the strict spans and all proposals. NULL texts count as empty."""
+    """``docs`` as ``row``, with ``pieces`` of the text: where each starts, its strict spans and all proposals.
+
+    Positions of spans count from the start of their piece. NULL texts count as empty; texts that
+    can't hold anything have no pieces.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
+    some = F.contains(body, F.lit("@")) | F.contains(body, F.lit("at)")) | F.contains(body, F.lit("at]")) | body.rlike("[0-9]")
+    cut = F.regexp_extract_all(body, F.lit(rf"(?s).{{{PIECE}}}.*?{CUT}|.+"), F.lit(0))
+    # The generators keep the optimizer from copying a search to every place of use.
+    texts = docs.select(F.struct("*").alias("row"), F.explode(F.array(F.when(some, cut).otherwise(F.array().cast("array<string>")))).alias("texts"))
+    starts = F.aggregate("texts", F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<bigint>").alias("all")), lambda done, t: F.struct(
+        (done["at"] + F.length(t)).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all")), lambda done: done["all"])
+    leads = F.slice(F.concat(F.array(F.lit("")), F.transform("texts", lambda t: F.right(t, F.lit(CONTEXT)))), 1, F.size("texts"))
+    placed = F.zip_with(F.zip_with("texts", starts, lambda t, at: F.struct(t.alias("text"), at.alias("at"))), leads,
+                        lambda p, lead: F.struct(p["text"].alias("text"), p["at"].alias("at"), lead.alias("lead")))
 
-    def rule(kind: str) -> Column:
-        return F.filter(spans(body, kind, STRICT[kind]), lambda s: certain(kind, s["match"]))
+    def searched(p: Column) -> Column:
+        found = lambda kind, pattern: spans(p["text"], kind, pattern, p["lead"])
+        rule = lambda kind: F.filter(found(kind, STRICT[kind]), lambda s: certain(kind, s["match"]))
+        loose = [parts(found(k, LOOSE[k]), k) if k in ("ip", "card") else found(k, LOOSE[k]) for k in KINDS]
+        return F.struct(p["text"].alias("text"), p["at"].alias("at"), F.concat(*map(rule, KINDS)).alias("strict"), F.concat(*loose).alias("loose"))
 
-    strict = F.concat(*[rule(k) for k in KINDS])
-    loose = F.concat(*[parts(spans(body, k, LOOSE[k]), k) if k in ("ip", "card") else spans(body, k, LOOSE[k]) for k in KINDS])
-    some = F.contains(body, F.lit("@")) | F.contains(body, F.lit("at)")) | F.contains(body, F.lit("at]")) | body.rlike("[0-9]")
-    none = F.array().cast(SPANS)
-    both = F.when(some, F.struct(strict.alias("strict"), loose.alias("loose"))).otherwise(
-        F.struct(none.alias("strict"), none.alias("loose")))
-    # The generator keeps the optimizer from copying the two searches to every place of use.
-    return docs.select(F.struct("*").alias("row"), F.inline(F.array(both)))
+    return texts.select("row", F.explode(F.array(F.transform(placed, searched))).alias("pieces"))
 
 
 def train(docs: DataFrame, text: str = "text") -> Judge:
     """Learn from all proposals in ``docs`` how true ones look."""
-    each = proposals(docs.select(text), text).select("strict", F.explode("loose").alias("s"))
+    each = proposals(docs.select(text), text).select(F.inline("pieces")).select("strict", F.explode("loose").alias("s"))
     s = F.col("s")
     agreed = (F.when(s["kind"] == "card", certain("card", s["match"]))
               .when(s["kind"] == "ip", certain("ip", F.regexp_replace(s["match"], "[^0-9]+", ".")))
@@ -267,35 +288,49 @@ def train(docs: DataFrame, text: str = "text") -> Judge:
     return boosted([({f: r[f] for f in seen}, r["n"], r["k"]) for r in table])
 
 
-def find(docs: DataFrame, judge: Judge, text: str = "text") -> DataFrame:
-    """``docs`` as ``row``, ``strict`` spans and ``spans``: these and the accepted proposals.
+def selected(docs: DataFrame, judge: Judge, text: str) -> DataFrame:
+    """``docs`` as ``row``, with ``pieces``: text, start, ``strict`` spans and ``spans``, these and the accepted proposals.
 
-    Spans are ordered by kind, then start. A proposal that a strict span of its
-    kind overlaps adds nothing.
+    A proposal that a strict span of its kind overlaps adds nothing.
     """
-    found = proposals(docs, text)
-    new = judge.accepted(F.filter("loose", lambda s: ~F.exists("strict", lambda t: overlap(t, s))))
-    both = F.concat("strict", new)
-    ordered = F.concat(*[F.array_sort(only(k, both)) for k in KINDS])
-    return found.select("row", "strict", F.when(F.size("loose") == 0, F.col("strict")).otherwise(ordered).alias("spans"))
+    def judged(p: Column) -> Column:
+        new = judge.accepted(F.filter(p["loose"], lambda s: ~F.exists(p["strict"], lambda t: overlap(t, s))))
+        return F.struct(p["text"].alias("text"), p["at"].alias("at"), p["strict"].alias("strict"),
+                        F.when(F.size(p["loose"]) == 0, p["strict"]).otherwise(F.concat(p["strict"], new)).alias("spans"))
+
+    return proposals(docs, text).select("row", F.explode(F.array(F.transform("pieces", judged))).alias("pieces"))
+
+
+def find(docs: DataFrame, judge: Judge, text: str = "text") -> DataFrame:
+    """``docs`` as ``row``, ``strict`` spans and ``spans``: these and the accepted proposals, by kind, then start."""
+    def whole(name: str) -> Column:
+        """The spans of all pieces with their places in the text."""
+        moved = F.flatten(F.transform("pieces", lambda p: F.transform(p[name], lambda s: s.withField(
+            "start", s["start"] + p["at"]).withField("end", s["end"] + p["at"]))))
+        return F.flatten(F.transform(F.array(moved), lambda all: F.concat(*[F.array_sort(only(k, all)) for k in KINDS])))
+
+    return selected(docs, judge, text).select("row", whole("strict").alias("strict"), whole("spans").alias("spans"))
 
 
 def redact(docs: DataFrame, judge: Judge, text: str = "text") -> DataFrame:
     """``docs`` with each span replaced by its kind in brackets; overlapping spans by that of the first."""
-    found = find(docs, judge, text)
-    whole = F.col(f"row.{text}")
+    def clean(p: Column) -> Column:
+        def replace(done: Column, span: Column) -> Column:
+            kept = F.concat(done["out"], F.substring(p["text"], (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int")),
+                            F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                            F.when(span["start"] >= done["at"], kept).otherwise(done["out"]).alias("out"))
+
+        by_start = F.array_sort(F.transform(p["spans"], lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+        return F.when(F.size(p["spans"]) == 0, p["text"]).otherwise(F.aggregate(
+            by_start, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), replace,
+            lambda d: F.concat(d["out"], F.substring(p["text"], (d["at"] + 1).cast("int"), 2**31 - 1))))
 
-    def replace(done: Column, span: Column) -> Column:
-        kept = F.concat(done["out"], F.substring(whole, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int")),
-                        F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], kept).otherwise(done["out"]).alias("out"))
-
-    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    clean = F.aggregate(by_start, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), replace,
-                        lambda d: F.concat(d["out"], F.substring(whole, (d["at"] + 1).cast("int"), 2**31 - 1)))
-    return found.select(*[F.when(F.size("spans") > 0, clean).otherwise(whole).alias(c) if c == text else F.col("row")[c].alias(c)
-                          for c in docs.columns])
+    whole = F.col(f"row.{text}")
+    some = F.exists("pieces", lambda p: F.size(p["spans"]) > 0)
+    return selected(docs, judge, text).select(*[
+        F.when(some, F.array_join(F.transform("pieces", clean), "")).otherwise(whole).alias(c) if c == text else F.col("row")[c].alias(c)
+        for c in docs.columns])
 
 
 def listed(found: Column) -> Column:
