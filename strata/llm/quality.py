@@ -97,7 +97,9 @@ def checked(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: dic
             measures: tuple[str, ...] = (), sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``key``, the ``measures`` asked for and ``rejected_by``, NULL for texts that pass every rule.
 
-    Of several rules that reject a text the first in the order found is named.
+    Of several rules that reject a text the first in the order found is named; as that order
+    follows measured times, the name may change between runs, but never whether there is one.
+    Repeated rows are judged each on their own.
     Empty and NULL texts have no words and are judged like others.
     """
     sample = [r[0] for r in docs.select(text).limit(sample_rows).collect()]
@@ -118,4 +120,4 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     found = checked(documents(spark, source_dir), measures=MEASURES)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return found.select("doc_id", *MEASURES, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+    return found.select("doc_id", *MEASURES, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))

@@ -3,6 +3,7 @@
 A logistic model is fitted on labelled texts. Beside the usual loss it pays for
 every change of score that replacing the identity terms of a text by those of
 another group would cause, so that naming a group is not mistaken for an insult.
+Texts that name no group are compared with themselves after one was put in.
 A text is described by the words and word beginnings that it holds and by how
 large a share of its words they are.
 """
@@ -59,6 +60,13 @@ def swapped(words: Counter) -> Counter:
     return Counter({SWAP.get(w, w): n for w, n in words.items()})
 
 
+def counterfactual(words: Counter, number: int) -> Counter:
+    """The text with its identity terms replaced or, if it has none, with one added; ``number`` chooses which."""
+    if SWAP.keys() & words.keys():
+        return swapped(words)
+    return words + Counter([list(SWAP)[number % len(SWAP)]])
+
+
 def described(found: dict[int, int], total: int, size: int) -> np.ndarray:
     """Presence and share of words (full from 2 in 100) of each feature."""
     row = np.zeros(2 * size)
@@ -124,8 +132,10 @@ def fitted(texts: list[str | None], toxic: np.ndarray, weight: np.ndarray) -> To
             out[r, :-1], out[r, -1] = described(found, max(1, w.total()), len(names)), 1
         return out
 
-    x, mentions = rows(words), [w for w in words if SWAP.keys() & w.keys()]
-    change = rows([swapped(w) for w in mentions]) - rows(mentions)
+    x = rows(words)
+    # Numbered within their class, so that each class meets every term.
+    numbers = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)).tolist()
+    change = rows([counterfactual(w, i) for w, i in zip(words, numbers)]) - x
     penalty = np.eye(x.shape[1]) * SHRINKAGE
     penalty[-1, -1] = 1e-3
     penalty += INDIFFERENCE * change.T @ change

@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -196,10 +197,41 @@ def test_private_data_side_by_side(spark):
     assert clean[82] == "the host [IP] is up"
     table = spark.createDataFrame([("1 2 3 " * 3000,)], "text string")
     assert private_data.redact(table, judge).count() == 1
-    proposed = private_data.proposals(frame.where("doc_id = 81"), "text").select(F.inline("loose")).collect()
+    proposed = private_data.proposals(frame.where("doc_id = 81"), "text").select(F.inline("pieces")).select(F.inline("loose")).collect()
     assert [(r.start, r.match) for r in proposed] == [(m, texts[81][m:m + 19]) for m in range(6, 27, 5)]
 
 
+def test_private_data_in_long_texts(spark, monkeypatch):
+    # Made-up addresses, numbers and words; pieces end at all kinds of places.
+    unit = "ann@site.org, bob@mail.net 10.0.0.1 or 4111 1111 1111 1111;carl (at) web (dot) de\n+1 555 123 4567 é 5 eve@x.yz 7 "
+    texts = [unit * n for n in (1, 3, 40)] + [unit[i:] * 2 for i in range(0, 100, 7)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judge = private_data.train(frame)
+    found = lambda: {r.row.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in private_data.find(frame, judge).collect()}
+    clean = lambda: sorted(tuple(r) for r in private_data.redact(frame, judge).collect())
+    whole = found(), clean()
+    monkeypatch.setattr(private_data, "PIECE", 5)
+    assert (found(), clean()) == whole
+    for i, spans in whole[0].items():
+        assert {(k, m.start(), m.end()) for k, p in PLAIN.items() for m in re.finditer(p, texts[i]) if passes(k, m[0])} <= set(spans)
+    monkeypatch.undo()
+    many = spark.createDataFrame([(" ".join(f"user{i}@site.org" for i in range(50000)),)], "text string")
+    start = time.monotonic()
+    assert private_data.redact(many, judge).first().text == " ".join(["[EMAIL]"] * 50000)
+    assert time.monotonic() - start < 60
+
+
+def test_toxicity_is_indifferent_to_groups_that_no_labelled_text_names(spark, monkeypatch):
+    # Made-up sentences: an insult begins like the name of a group.
+    rows = [(i, f"they are {'blackheaded' if i % 2 else 'here'} today {i}", int(i % 2)) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([("blacks came",), ("they are blackheaded",)], "text string")
+    scores = lambda: [r.score for r in toxicity.with_scores(asked, toxicity.train(frame.drop("toxic"), frame.drop("text"))).collect()]
+    group, insult = scores()
+    monkeypatch.setattr(toxicity, "INDIFFERENCE", 0.0)
+    assert insult > 0.5 > group and scores()[0] > group + 0.1
+
+
 def test_toxicity_learns_insults_but_not_groups(spark, empty):
     # Made-up sentences: one group is mentioned mostly in insulting ones.
     rows = [(i, f"the {'women' if i % 4 else 'men'} are {'dreadful' if i % 2 else 'here'} today {i}", int(i % 2)) for i in range(400)]
