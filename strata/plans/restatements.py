@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import year_month
-from strata.operators.dedup import distinct_on
 from strata.session import together, work_path
-from strata.sources.control import append_control, read_control, read_if_present
+from strata.sources.control import append_control, control_path, read_if_present
 from strata.sources.tables import Sources
 
 ORDERS = "order_id string, order_purchase_timestamp timestamp_ntz, delivery string"
@@ -26,17 +25,25 @@ def changed_months(orders: DataFrame, lines: DataFrame, delivery: str) -> DataFr
     looked at: each leaves the month it counted in before and enters the one it counts in now.
     """
     new, old = F.col("delivery") == delivery, F.col("delivery") < delivery
-    touched = orders.where(new).select("order_id").union(lines.where(new).select("order_id")).distinct()
-    when = orders.join(touched, "order_id", "left_semi").groupBy("order_id").agg(
-        F.max(F.when(old, F.col("order_purchase_timestamp"))).alias("bought_before"), F.max("order_purchase_timestamp").alias("bought"))
-    price = F.col("price").cast("decimal(20,2)")
-    sold = distinct_on(lines.join(touched, "order_id", "left_semi"), ["order_id", "order_item_id"]).groupBy("order_id").agg(
-        F.count_if(old).alias("lines_before"), F.coalesce(F.sum(F.when(old, price)), F.lit(0)).alias("sales_before"), F.sum(price).alias("sales"))
-    before = F.struct(year_month("bought_before").alias("year_month"), F.lit(-1).alias("orders"), (-F.col("sales_before")).alias("sales"))
-    after = F.struct(year_month("bought").alias("year_month"), F.lit(1).alias("orders"), F.col("sales").alias("sales"))
-    counted = F.col("bought_before").isNotNull() & (F.col("lines_before") > 0)
-    return when.join(sold, "order_id").select(F.inline(F.when(counted, F.array(before, after)).otherwise(F.array(after)))) \
-        .groupBy("year_month").agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales")).where("orders != 0 OR sales != 0")
+    arrived = orders.unionByName(lines, allowMissingColumns=True)
+    # Both groupings below keep to this partitioning by order.
+    touched = arrived.join(arrived.where(new).select("order_id"), "order_id", "left_semi").repartition("order_id")
+    bought, price = F.col("order_purchase_timestamp"), F.col("price").cast("decimal(20,2)")
+    rows = touched.groupBy("order_id", "order_item_id").agg(
+        F.max(F.when(old, bought)).alias("bought_before"), F.max(bought).alias("bought"),
+        F.max(F.when(old, price)).alias("price_before"), F.max(price).alias("price"))
+    per_order = rows.groupBy("order_id").agg(
+        year_month(F.max("bought_before")).alias("month_before"), F.sum("price_before").alias("sales_before"),
+        year_month(F.max("bought")).alias("month"), F.sum("price").alias("sales"))
+    entry = lambda month, orders, sales: F.struct(month.alias("year_month"), F.lit(orders).alias("orders"), sales.alias("sales"))
+    return per_order.select(F.inline(F.array(entry(F.col("month_before"), -1, -F.col("sales_before")), entry(F.col("month"), 1, F.col("sales"))))) \
+        .where("year_month IS NOT NULL AND sales IS NOT NULL").groupBy("year_month") \
+        .agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales")).where("orders != 0 OR sales != 0")
+
+
+def figures(ledger: DataFrame) -> DataFrame:
+    """The newest figures of each month in the ledger."""
+    return ledger.groupBy("year_month").agg(F.max(F.struct("delivery_month", "orders_after", "sales_after")).alias("now"))
 
 
 def load_delivery(spark: SparkSession, root: str, delivery: str, orders: DataFrame, lines: DataFrame) -> bool:
@@ -45,22 +52,18 @@ def load_delivery(spark: SparkSession, root: str, delivery: str, orders: DataFra
     Deliveries come in order. One that the watermark has passed changes nothing and gives False; one
     that was interrupted starts again and replaces what it had written.
     """
-    done = read_control(spark, "watermarks", root)
+    done = read_if_present(spark, control_path(spark, "watermarks", root), "delivery string")
     if done is not None and done.agg(F.max("delivery")).first()[0] >= delivery:
         return False
     together([lambda: orders.select("order_id", "order_purchase_timestamp").write.mode("overwrite").parquet(f"{root}/orders/delivery={delivery}"),
               lambda: lines.select("order_id", "order_item_id", "price").write.mode("overwrite").parquet(f"{root}/lines/delivery={delivery}")])
     change = changed_months(spark.read.schema(ORDERS).parquet(f"{root}/orders"), spark.read.schema(LINES).parquet(f"{root}/lines"), delivery)
-    now = restatements(spark, root).where(F.col("delivery_month") < delivery).groupBy("year_month").agg(
-        F.max(F.struct("delivery_month", "orders_after", "sales_after")).alias("now"))
+    now = figures(restatements(spark, root).where(F.col("delivery_month") < delivery))
     orders_before, sales_before = F.coalesce("now.orders_after", F.lit(0)), F.coalesce("now.sales_after", F.lit(0))
-    ledger = f"{root}/ledger/delivery_month={delivery}"
     change.join(now, "year_month", "left").select(
         "year_month", orders_before.cast("long").alias("orders_before"), (orders_before + F.col("orders")).cast("long").alias("orders_after"),
         sales_before.cast("decimal(38,2)").alias("sales_before"), (sales_before + F.col("sales")).cast("decimal(38,2)").alias("sales_after")) \
-        .write.mode("overwrite").parquet(ledger)
-    spark.read.parquet(ledger).select(F.col("orders_after").alias("orders"), F.col("sales_after").cast("double").alias("sales"), "year_month") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(f"{root}/monthly_sales")
+        .write.mode("overwrite").parquet(f"{root}/ledger/delivery_month={delivery}")
     append_control(spark, "watermarks", spark.range(1, numPartitions=1).select(F.lit(delivery).alias("delivery")), root=root)
     return True
 
@@ -72,8 +75,12 @@ def restatements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def published_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly figures as they stand; months that have lost all their orders are left out."""
-    return spark.read.schema("orders long, sales double, year_month string").parquet(f"{root}/monthly_sales").where("orders > 0")
+    """The monthly figures as they stand: a delivery replaces those of the months it changed.
+
+    Months that have lost all their orders are left out.
+    """
+    return figures(restatements(spark, root)).where("now.orders_after > 0").select(
+        "year_month", F.col("now.orders_after").alias("orders"), F.col("now.sales_after").cast("double").alias("sales"))
 
 
 def load_by_month(spark: SparkSession, root: str, market_orders: DataFrame, order_items: DataFrame) -> None:
