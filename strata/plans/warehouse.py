@@ -83,6 +83,16 @@ def all_text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
+# A line that is one whole row: every field is free of quotes, or quoted from end to end.
+_FIELD = r'(?:"(?:[^"\\\r]++|\\.)*+"|[^",\r]*+)'
+WHOLE_ROW = rf"^(?!\s+$){_FIELD}(?:,{_FIELD})*+\r?$"
+
+
+def rows_are_lines(spark: SparkSession, csv_path: str) -> bool:
+    """Whether no field of a CSV file holds a line break, so that several tasks can read parts of the file."""
+    return spark.read.option("lineSep", "\n").text(csv_path).where(~F.col("value").rlike(WHOLE_ROW)).isEmpty()
+
+
 @dataclass
 class IngestResult:
     rows_written: int
@@ -96,11 +106,12 @@ def ingest_csv(spark: SparkSession, csv_path: str, columns: list[str], target: s
     """Land a delivered CSV file as an all-text raw table with provenance and payload hashes.
 
     The file is read with an explicit all-text schema (never inferred); an
-    empty field is NULL, text is kept untrimmed. ``mode`` is "overwrite" for
+    empty field is NULL, text is kept untrimmed. Only a file with line breaks
+    within fields is read by one task. ``mode`` is "overwrite" for
     snapshots and "append" for increments. An audit row is appended.
     """
     raw = spark.read.schema(all_text_schema(columns)).option("header", True).option("mode", "PERMISSIVE") \
-        .option("multiLine", True).csv(csv_path)
+        .option("multiLine", not rows_are_lines(spark, csv_path)).csv(csv_path)
     landed = add_provenance(raw, run_id, as_of, source_system, source_table).drop("_batch_id")
     n = write_counted(landed, target, mode)
     status = "ok" if n else "empty"

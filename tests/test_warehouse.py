@@ -91,3 +91,28 @@ def test_discovery_ignores_the_case_of_the_suffix(spark):
     files = spark.createDataFrame([("BUYERS.PARQUET",), ("leads_1.parquet",), ("LEADS.parquet",)], "file_name string")
     got = {r.table_name: r.matched_file for r in w.build_file_discovery(spark, files, ["buyers", "leads", "sellers"]).collect()}
     assert got == {"buyers": "BUYERS.PARQUET", "leads": "leads_1.parquet", "sellers": None}
+
+
+def test_csv_files_are_read_in_parts_unless_fields_hold_line_breaks(spark, tmp_path):
+    # Made-up deliveries.
+    plain = 'a,b\r\n1,"x, \\"y\\""\r\n2,\r\n 3 ,z\r\n'
+    broken = 'a,b\n1,"x\ny"\n2,z\n'
+    for name, text, want in (("plain", plain, [("1", 'x, "y"'), ("2", None), (" 3 ", "z")]), ("broken", broken, [("1", "x\ny"), ("2", "z")])):
+        path = tmp_path / f"{name}.csv"
+        path.write_bytes(text.encode())
+        assert w.rows_are_lines(spark, str(path)) == (name == "plain")
+        got = w.ingest_csv(spark, str(path), ["a", "b"], str(tmp_path / name), "r", w.FULL_REFRESH_AS_OF, "s", "t", audit_root=str(tmp_path / "audit"))
+        assert sorted((r.a, r.b) for r in got.table.collect()) == sorted(want)
+
+
+def test_large_csv_file_is_shared_by_tasks(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text("a,b\n" + "".join(f"{i},{'x' * 50}\n" for i in range(20000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        got = w.ingest_csv(spark, str(path), ["a", "b"], str(tmp_path / "raw"), "r", w.FULL_REFRESH_AS_OF, "s", "t", audit_root=str(tmp_path / "audit"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got.rows_written == got.table.select("a").distinct().count() == 20000
+    assert len(list((tmp_path / "raw").glob("part-*.parquet"))) > 3
