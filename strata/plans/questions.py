@@ -103,6 +103,14 @@ def text_routing(spark: SparkSession, source_dir: str) -> DataFrame:
 CACHE_THRESHOLD = 0.92
 
 
+TEXTS_PER_TASK = 10_000
+
+
+def spread(texts: DataFrame, key: str) -> DataFrame:
+    """Texts dealt by ``key`` to tasks of about ``TEXTS_PER_TASK`` each: their features take many times the room of the texts."""
+    return texts.repartition(texts.count() // TEXTS_PER_TASK + 1, key)
+
+
 def gram_counts(texts: DataFrame, text: str = "text") -> DataFrame:
     """(text, gram, c): counts of each character trigram per text."""
     return texts.select(text, F.explode(char_trigrams(F.col(text))).alias("gram")) \
@@ -118,29 +126,28 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float, text: str = "text")
     texts with cosine >= threshold always share a prefix gram (all shared
     grams outside one prefix lie in that text's light suffix, whose dot
     product with a unit vector is below the threshold). So candidates come
-    from an equi-join on prefix grams only, and every candidate is re-scored
-    on its full gram vectors. Text length never prunes a pair.
+    from an equi-join on prefix grams only. Each text brings its grams along, so a
+    pair is scored where it meets, under the first prefix gram that both have, and
+    only near duplicates leave the join. Text length never prunes a pair.
     """
-    g = gram_counts(texts, text)
-    norms = g.groupBy(text).agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
+    g = gram_counts(spread(texts, text), text)
     df = g.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    w = g.join(df, "gram").join(norms, text).withColumn("w2", F.pow(F.col("c") / F.col("norm"), 2))
+    whole = Window.partitionBy(text)
     # Suffix weight from this gram to the end, in (rarest first, gram) order; one text per window group.
-    suffix = Window.partitionBy(text).orderBy("df", "gram").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    prefix = w.withColumn("_suffix", F.sum("w2").over(suffix)) \
-        .where(F.col("_suffix") >= threshold * threshold - 1e-9).select(text, "gram")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = a.join(b, "gram").where(F.col(f"a.{text}") < F.col(f"b.{text}")) \
-        .select(F.col(f"a.{text}").alias("text_a"), F.col(f"b.{text}").alias("text_b")).distinct()
-    ga = g.select(F.col(text).alias("text_a"), "gram", F.col("c").alias("ca"))
-    gb = g.select(F.col(text).alias("text_b"), "gram", F.col("c").alias("cb"))
-    dots = cand.join(ga, "text_a").join(gb, ["text_b", "gram"]) \
-        .groupBy("text_a", "text_b").agg(F.sum(F.col("ca") * F.col("cb")).alias("dot"))
-    na = norms.select(F.col(text).alias("text_a"), F.col("norm").alias("na"))
-    nb = norms.select(F.col(text).alias("text_b"), F.col("norm").alias("nb"))
-    scored = dots.join(na, "text_a").join(nb, "text_b") \
-        .withColumn("cosine", F.col("dot") / (F.col("na") * F.col("nb")))
-    return scored.where(F.col("cosine") >= threshold).select("text_a", "text_b", "cosine")
+    suffix = whole.orderBy("df", "gram").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    w = g.join(df, "gram").withColumn("norm", F.sqrt(F.sum(F.col("c") * F.col("c")).over(whole))) \
+        .withColumn("_suffix", F.sum(F.pow(F.col("c") / F.col("norm"), 2)).over(suffix))
+    vectors = w.groupBy(text).agg(
+        F.map_from_entries(F.collect_list(F.struct("gram", "c"))).alias("grams"), F.first("norm").alias("norm"),
+        F.collect_list(F.when(F.col("_suffix") >= threshold * threshold - 1e-9, F.col("gram"))).alias("prefix"))
+    keyed = vectors.select("*", F.explode("prefix").alias("gram"))
+    a, b = (keyed.select("gram", *[F.col(c).alias(f"{name}_{side}") for c, name in
+                                   ((text, "text"), ("grams", "grams"), ("norm", "norm"), ("prefix", "prefix"))]) for side in "ab")
+    first = F.array_min(F.array_intersect("prefix_a", "prefix_b"))
+    dot = F.aggregate(F.map_entries("grams_a"), F.lit(0).cast("long"), lambda s, x: s + x["value"] * F.coalesce(
+        F.try_element_at("grams_b", x["key"]), F.lit(0).cast("long")))
+    return a.join(b, "gram").where((F.col("text_a") < F.col("text_b")) & (F.col("gram") == first)) \
+        .select("text_a", "text_b", (dot / (F.col("norm_a") * F.col("norm_b"))).alias("cosine")).where(F.col("cosine") >= threshold)
 
 
 def negation_set(text):
@@ -150,11 +157,8 @@ def negation_set(text):
 def build_question_cache_matches(question_log: DataFrame, threshold: float = CACHE_THRESHOLD) -> DataFrame:
     texts = question_log.select(F.lower(strip_ws("question")).alias("text")).distinct()
     pairs = near_duplicate_pairs(texts, threshold)
-    neg = texts.select("text", negation_set(F.col("text")).alias("neg"))
-    na = neg.select(F.col("text").alias("text_a"), F.col("neg").alias("neg_a"))
-    nb = neg.select(F.col("text").alias("text_b"), F.col("neg").alias("neg_b"))
-    j = pairs.join(na, "text_a").join(nb, "text_b").where(F.col("neg_a") == F.col("neg_b"))
-    return j.select("text_a", "text_b", F.round("cosine", 6).alias("cosine"))
+    return pairs.where(negation_set(F.col("text_a")) == negation_set(F.col("text_b"))) \
+        .select("text_a", "text_b", F.round("cosine", 6).alias("cosine"))
 
 
 def question_cache_matches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,3 +62,12 @@ def test_weighted_match_and_tags(spark, sf_dir):
     assert tags[1].metric_tags == ["average_order_value"]
     assert "customer_state" in tags[1].dimension_tags
     assert tags[2].entity_tags == []
+
+
+def test_texts_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    # Made-up questions for the test.
+    texts = spark.createDataFrame([(f"show revenue of shop {i}",) for i in range(60)], "text string")
+    want = q.near_duplicate_pairs(texts, 0.9).collect()
+    monkeypatch.setattr(q, "TEXTS_PER_TASK", 10)
+    assert q.spread(texts, "text").rdd.getNumPartitions() == 7
+    assert want and sorted(q.near_duplicate_pairs(texts, 0.9).collect()) == sorted(want)
