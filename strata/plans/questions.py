@@ -249,7 +249,7 @@ def weighted_features(df: DataFrame, id_cols: list[str], text: str) -> DataFrame
 
 def build_weighted_text_match(question_log: DataFrame, entries: DataFrame) -> DataFrame:
     """Best catalog entry per question by weighted feature cosine (> 0.15), or none."""
-    qf = weighted_features(question_log.select("request_id", "question"), ["request_id"], "question")
+    qf = weighted_features(spread(question_log.select("request_id", "question"), "request_id"), ["request_id"], "question")
     ef = weighted_features(entries, ["kind", "name"], "text")
     qn = qf.groupBy("request_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("qn"))
     en = ef.groupBy("kind", "name").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("en"))
