@@ -52,7 +52,9 @@ def build_stale_cached_answers(question_log: DataFrame, audit_log: DataFrame) ->
     hits = question_log.where("cache_hit").select("request_id", "asked_at", text)
     answers = question_log.where("NOT cache_hit AND status = 'success'").select(text, "asked_at").distinct()
     pairs = build_question_cache_matches(question_log)
-    links = pairs.select(F.col("text_a").alias("text"), F.col("text_b").alias("other")).union(pairs.select("text_b", "text_a"))
+    # Both directions from one pass over the pairs.
+    links = pairs.select(F.inline(F.array(*[F.struct(F.col(x).alias("text"), F.col(y).alias("other"))
+                                            for x, y in (("text_a", "text_b"), ("text_b", "text_a"))])))
     usable = answers.union(answers.join(links, "text").select(F.col("other").alias("text"), "asked_at"))
     served = latest_before(hits, usable, "text", "asked_at").select("request_id", "asked_at", F.col("latest").alias("answered_at"))
     days = reloads_by_day(build_run_history(build_events(audit_log)), hits.agg(F.to_date(F.max("asked_at")).alias("last_day")))
