@@ -41,10 +41,14 @@ SOURCE_SYSTEMS = {"market_orders": "market", "order_items": "market", "order_pay
                   "question_log": "assistant", "audit_log": "warehouse"}
 
 
+# Ids and hashes are hexadecimal text, which this packs to about half its length.
+COMPRESSION = "zstd"
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
     """Write ``df`` and return its row count, observed during the write."""
     obs = Observation()
-    w = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode)
+    w = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).option("compression", COMPRESSION)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -125,6 +129,18 @@ def ingest_csv(spark: SparkSession, csv_path: str, columns: list[str], target: s
 # --- staging -----------------------------------------------------------------------------------
 
 
+def one_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
+    """The greatest row per key by ``order``; without it, rows with equal keys must be copies."""
+    return latest_per_key(df, keys, order).select(*df.columns) if order else df.dropDuplicates(keys)
+
+
+def cleaned(df: DataFrame) -> DataFrame:
+    """snake_case names, and null tokens to NULL in business columns."""
+    renamed = df.toDF(*[snake_case(c) for c in df.columns])
+    return renamed.select(*[null_tokens_to_null(c).alias(c) if t == "string" and not c.startswith("_")
+                            else F.col(c) for c, t in renamed.dtypes])
+
+
 def build_staging(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
     """snake_case names, one row per key (keys compared exactly, as landed), null tokens to NULL.
 
@@ -132,11 +148,7 @@ def build_staging(df: DataFrame, keys: list[str], order: list[str] | None = None
     without, rows with equal keys must be copies. Text other than the null
     tokens is kept untouched.
     """
-    renamed = df.toDF(*[snake_case(c) for c in df.columns])
-    keys = [snake_case(k) for k in keys]
-    one = latest_per_key(renamed, keys, order).select(*renamed.columns) if order else renamed.dropDuplicates(keys)
-    return one.select(*[null_tokens_to_null(c).alias(c) if t == "string" and not c.startswith("_")
-                        else F.col(c) for c, t in one.dtypes])
+    return cleaned(one_per_key(df.toDF(*[snake_case(c) for c in df.columns]), [snake_case(k) for k in keys], order))
 
 
 def staging_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,19 +259,23 @@ def write_measured(df: DataFrame, path: str, amount: str | None = None) -> tuple
     """Write ``df``; its number of rows and the sum of the column ``amount``, both observed during the write."""
     obs = Observation()
     sums = [F.sum(amount).alias("total")] if amount else []
-    df.observe(obs, F.count(F.lit(1)).alias("n"), *sums).write.parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("n"), *sums).write.option("compression", COMPRESSION).parquet(path)
     return int(obs.get["n"]), obs.get.get("total")
 
 
 def land(src: DataFrame, name: str, wh: Warehouse, run_id: str, as_of: dt.datetime, keys: list[str],
          order: list[str] | None = None, system: str | None = None) -> tuple[int, int]:
-    """Replace a table's raw copy (text with provenance) and its staging table; the rows of both."""
+    """Replace a table's raw copy (text with provenance) and its staging table; the rows of both.
+
+    Rows are compared without their provenance, which follows from the row and the run and is added again to those kept.
+    """
     system = system or SOURCE_SYSTEMS[name]
+    traced = partial(add_provenance, run_id=run_id, as_of=as_of, system=system, table=name)
     raw, staging = wh.table("raw", name), wh.table("staging", f"stg_{system}_{name}")
-    text = add_provenance(as_text(src), run_id, as_of, system, name)
+    text = traced(as_text(src))
     raw_rows = write_counted(text, raw)
     landed = src.sparkSession.read.schema(text.schema).parquet(raw)
-    return raw_rows, write_counted(build_staging(landed, keys, order) if keys else landed, staging)
+    return raw_rows, write_counted(cleaned(traced(one_per_key(landed.select(src.columns), keys, order))) if keys else landed, staging)
 
 
 # What each extract is published as: name, builder and key.

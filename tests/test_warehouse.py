@@ -2,6 +2,7 @@ import datetime as dt
 import hashlib
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,16 @@ def test_large_csv_file_is_shared_by_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got.rows_written == got.table.select("a").distinct().count() == 20000
     assert len(list((tmp_path / "raw").glob("part-*.parquet"))) > 3
+
+
+def test_staged_rows_carry_the_hash_of_their_raw_row(spark, tmp_path):
+    wh = w.Warehouse(str(tmp_path))
+    rows = [("a", "x", "null"), ("a", "x", "null"), ("b", "y", None)]
+    source = spark.createDataFrame(rows, "seller_id string, seller_city string, seller_state string")
+    assert w.land(source, "sellers", wh, "r", w.FULL_REFRESH_AS_OF, ["seller_id"]) == (3, 2)
+    raw, staged = (spark.read.parquet(wh.table(*where)) for where in (("raw", "sellers"), ("staging", "stg_market_sellers")))
+    assert staged.columns == raw.columns
+    hashes = {(r.seller_id, r._payload_hash) for r in raw.collect()}
+    assert {(r.seller_id, r._payload_hash) for r in staged.collect()} == hashes and staged.where("seller_state is not null").isEmpty()
+    files = [pq.ParquetFile(f).metadata for f in tmp_path.glob("*/*.parquet/part-*")]
+    assert {f.row_group(0).column(0).compression for f in files if f.num_row_groups} == {"ZSTD"}
