@@ -267,7 +267,7 @@ def land(src: DataFrame, name: str, wh: Warehouse, run_id: str, as_of: dt.dateti
          order: list[str] | None = None, system: str | None = None) -> tuple[int, int]:
     """Replace a table's raw copy (text with provenance) and its staging table; the rows of both.
 
-    Rows are compared without their provenance, which follows from the row and the run and is added again to those kept.
+    Without ``keys`` every row is staged, with the types of its source. Rows are compared without their provenance, which follows from the row and the run and is added again to those kept.
     """
     system = system or SOURCE_SYSTEMS[name]
     traced = partial(add_provenance, run_id=run_id, as_of=as_of, system=system, table=name)
@@ -275,7 +275,7 @@ def land(src: DataFrame, name: str, wh: Warehouse, run_id: str, as_of: dt.dateti
     text = traced(as_text(src))
     raw_rows = write_counted(text, raw)
     landed = src.sparkSession.read.schema(text.schema).parquet(raw)
-    return raw_rows, write_counted(cleaned(traced(one_per_key(landed.select(src.columns), keys, order))) if keys else landed, staging)
+    return raw_rows, write_counted(cleaned(traced(one_per_key(landed.select(src.columns), keys, order))) if keys else typed(landed, name), staging)
 
 
 # What each extract is published as: name, builder and key.

@@ -79,3 +79,11 @@ def test_gates_see_the_columns_that_came(spark, odd_dir, tmp_path):
     assert contract["order_items", "column:price"] == "FAIL" and contract["order_items", "column:order_id"] == "PASS"
     gates = {r.gate_id: r.status for r in quality.build_source_gates(Sources(spark, folder)).collect()}
     assert gates["G11"] == gates["G4"] == "FAIL"
+
+
+def test_mart_stages_the_types_of_its_sources(spark, sf_dir, tmp_path):
+    lines = Sources(spark, sf_dir).lineitem
+    wh = warehouse.Warehouse(str(tmp_path))
+    warehouse.land(lines, "lineitem", wh, "r", warehouse.FULL_REFRESH_AS_OF, [], system="business")
+    staged = spark.read.parquet(wh.table("staging", "stg_business_lineitem")).select(lines.columns)
+    assert staged.dtypes == lines.dtypes and staged.exceptAll(lines).isEmpty()
