@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -70,7 +71,15 @@ def deletion_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, path in paths.items():
         write_counted(s.table(name), path)
     publish(spark, area, paths, new_run_id(), root)
-    return purge_deleted(spark, area, lambda name: deleted_orders(s.order_changes), new_run_id(), root=root)
+
+    @cache
+    def deleted() -> DataFrame:
+        # Every table asks for the same ids; the change log is searched for them once.
+        path = work_path(spark, area, "deleted_orders")
+        write_counted(deleted_orders(s.order_changes), path)
+        return spark.read.parquet(path)
+
+    return purge_deleted(spark, area, lambda name: deleted(), new_run_id(), root=root)
 
 
 _GONE = r"""(SELECT order_id FROM order_changes GROUP BY order_id

@@ -90,3 +90,9 @@ def test_rewordings_lead_from_one_question_to_another(spark):
     assert 0 < pairs < 66
     got = {r.wordings: (r.requests, r.failed) for r in questions.build_failing_question_groups(frame).collect()}
     assert got == {12: (12, 6), 1: (1, 1)}
+
+
+def test_change_log_is_searched_once_for_all_tables(spark, sf_dir, monkeypatch):
+    searched, search = [], deletions.deleted_orders
+    monkeypatch.setattr(deletions, "deleted_orders", lambda log: searched.append(1) or search(log))
+    assert deletions.deletion_reconciliation(spark, sf_dir).where("status = 'purged'").count() > 0 and len(searched) == 1
