@@ -268,6 +268,29 @@ def test_likelihood_prefers_familiar_order(spark, empty):
     assert pseudo_likelihood.with_likelihood(empty, pseudo_likelihood.train(empty)).count() == 0
 
 
+def test_likelihood_of_rare_words_depends_on_their_neighbours(spark):
+    tok = tokenizer("byte_bpe_50k.json")[1]
+    # Made-up language: 1,000 word pairs, all equally rare.
+    rare = [w for w in (tok.decode([i]) for i in range(2000, 20000)) if re.fullmatch(" [a-z]{4,}", w)][:2000]
+    pairs = [a + b for a, b in zip(rare[::2], rare[1::2])]
+    lines = [(i, "".join(pairs[(i + 7 * k * k) % 1000] for k in range(50))) for i in range(1000)]
+    swapped = "".join(a + b for a, b in zip(rare[::2], rare[3::2] + rare[1:2]))
+    docs = spark.createDataFrame(lines, "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "".join(pairs)), (1, swapped)], "doc_id long, text string")
+    known, new = pseudo_likelihood.with_likelihood(asked, pseudo_likelihood.train(docs)).orderBy("doc_id").collect()
+    assert known.n_tokens == new.n_tokens == 2000
+    assert known.mean_log_likelihood > new.mean_log_likelihood + 5
+
+
+def test_likelihood_is_the_same_in_any_company(spark):
+    ids = [np.arange(n, dtype="<u4") % 7 for n in (0, 1, 5000, 0, 3, 4096, 0)]
+    network = pseudo_likelihood.TokenNetwork(np.arange(7))
+    together = network.score([i.tobytes() for i in ids])
+    assert together.n_tokens.tolist() == [len(i) for i in ids]
+    alone = [network.score([i.tobytes()]).log_likelihood[0] for i in ids]
+    assert together.log_likelihood.to_numpy() == pytest.approx(alone, rel=1e-5)
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(600, 16)).round(3).tolist()
