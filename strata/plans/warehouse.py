@@ -278,15 +278,15 @@ def land(src: DataFrame, name: str, wh: Warehouse, run_id: str, as_of: dt.dateti
     return raw_rows, write_counted(cleaned(traced(one_per_key(landed.select(src.columns), keys, order))) if keys else typed(landed, name), staging)
 
 
-# What each extract is published as: name, builder and key.
+# What each extract is published as: name, builder from its staging table and key.
 CURATED = {
-    "market_orders": ("fact_marketplace_order", curated.build_fact_marketplace_order, ["order_id"]),
-    "order_items": ("fact_marketplace_order_item", curated.build_fact_marketplace_order_item, ["order_id", "order_item_id"]),
-    "order_payments": ("fact_marketplace_payment", curated.build_fact_marketplace_payment, ["order_id", "payment_sequential"]),
-    "order_reviews": ("fact_marketplace_review", curated.build_fact_marketplace_review, ["review_id", "order_id"]),
-    "buyers": ("dim_marketplace_customer", curated.build_dim_marketplace_customer, ["customer_id"]),
-    "sellers": ("dim_marketplace_seller", curated.build_dim_marketplace_seller, ["seller_id"]),
-    "products": ("dim_marketplace_product", curated.build_dim_marketplace_product, ["product_id"]),
+    "market_orders": ("fact_marketplace_order", partial(curated.build_fact_marketplace_order, staged=True), ["order_id"]),
+    "order_items": ("fact_marketplace_order_item", partial(curated.build_fact_marketplace_order_item, staged=True), ["order_id", "order_item_id"]),
+    "order_payments": ("fact_marketplace_payment", partial(curated.build_fact_marketplace_payment, staged=True), ["order_id", "payment_sequential"]),
+    "order_reviews": ("fact_marketplace_review", partial(curated.build_fact_marketplace_review, staged=True), ["review_id", "order_id"]),
+    "buyers": ("dim_marketplace_customer", partial(curated.build_dim_marketplace_customer, staged=True), ["customer_id"]),
+    "sellers": ("dim_marketplace_seller", partial(curated.build_dim_marketplace_seller, staged=True), ["seller_id"]),
+    "products": ("dim_marketplace_product", partial(curated.build_dim_marketplace_product, staged=True), ["product_id"]),
     "leads": ("fact_marketing_lead", curated.build_fact_marketing_lead, ["mql_id"]),
     "closed_deals": ("fact_closed_deal", curated.build_fact_closed_deal, ["mql_id"]),
 }

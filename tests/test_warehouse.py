@@ -79,6 +79,15 @@ def test_full_refresh_rerun_same_counts(spark, sf_dir, tmp_path):
     assert gates["raw_tables"] == "PASS" and gates["provenance"] == "PASS"
 
 
+@pytest.mark.parametrize("table", w.EXTRACT_TABLES)
+def test_staged_rows_are_published_without_a_shuffle(spark, sf_dir, table):
+    keys = w.CURATED[table][2]
+    staged = spark.createDataFrame(spark.read.parquet(f"{sf_dir}/{table}.parquet").dropDuplicates(keys).limit(50).toArrow())
+    published = w.CURATED[table][1](staged)
+    assert "Exchange" not in published._jdf.queryExecution().executedPlan().toString()
+    assert sorted(published.select(keys).collect()) == sorted(staged.select(keys).collect())
+
+
 def test_registry_and_extract(spark, sf_dir):
     reg = w.register_sources(spark, sf_dir).collect()
     assert len(reg) == 12 and all(r.keys_present for r in reg)
