@@ -25,7 +25,7 @@ from strata.llm.tokens import encoder
 
 DIGITS = 3
 HIDDEN = 16
-BATCH = 2048
+BATCH = 4096
 RATE = 0.1
 WINDOWS_PER_TASK = 2_000_000
 ROUNDS = 2
