@@ -2,24 +2,24 @@
 extraction, intent routing, near-duplicate matching for the answer cache,
 grounding to the semantic catalog and keyword tagging.
 
-All matching is done with built-in regex and array functions. Similarity
-joins are equi-joins on features (grams, words), never cross joins: the
-near-duplicate join indexes only each text's rare-gram prefix, which is
-exact for a cosine threshold (see ``near_duplicate_pairs``).
+Patterns are matched with built-in regex and array functions. Near-duplicate
+questions are compared block by block (see ``strata.operators.similar_texts``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import strip_ws
 from strata.operators.components import connected
+from strata.operators.similar_texts import similar_links, similar_pairs
 from strata.functions.text import (
     INJECTION_PATTERNS, NEGATION_REGEX, ROUTE_RULES, VAGUE_WORDS, WORKFLOW_RULES,
     char_trigrams, ci, first_match_label, words,
 )
 from strata.plans.semantic import MARKETPLACE, Catalog
+from strata.session import ensure_checkpoint_dir
 from strata.sources.tables import Sources
 
 # --- injection_flags -------------------------------------------------------------------
@@ -111,54 +111,28 @@ def spread(texts: DataFrame, key: str) -> DataFrame:
     return texts.repartition(texts.count() // TEXTS_PER_TASK + 1, key)
 
 
-def gram_counts(texts: DataFrame, text: str = "text") -> DataFrame:
-    """(text, gram, c): counts of each character trigram per text."""
-    return texts.select(text, F.explode(char_trigrams(F.col(text))).alias("gram")) \
-        .groupBy(text, "gram").agg(F.count(F.lit(1)).alias("c"))
+def numbered(texts: DataFrame) -> DataFrame:
+    """``texts`` with an ``id`` per row that stays the same however often they are read."""
+    ensure_checkpoint_dir(texts.sparkSession)
+    return texts.withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
 
-def near_duplicate_pairs(texts: DataFrame, threshold: float, text: str = "text") -> DataFrame:
-    """Pairs (text_a < text_b) with trigram-count cosine >= threshold, exactly.
+def near_duplicate_pairs(texts: DataFrame, threshold: float, text: str = "text", kind: Column | None = None) -> DataFrame:
+    """Pairs (text_a < text_b) with trigram-count cosine >= threshold, exactly; with ``kind``, only pairs that agree in it."""
+    rows = numbered(texts.select(F.col(text).alias("text"), (F.lit("") if kind is None else kind).alias("kind")).where("text IS NOT NULL"))
+    named = [rows.select(F.col("id").alias(side), F.col("text").alias(f"_{side}")) for side in "ab"]
+    return similar_pairs(rows, threshold).join(named[0], "a").join(named[1], "b") \
+        .select(F.least("_a", "_b").alias("text_a"), F.greatest("_a", "_b").alias("text_b"), "cosine")
 
-    Prefix filtering: grams are ranked globally, rarest first. With weights
-    normalised to unit length, a text's *prefix* is its grams up to the point
-    where the remaining grams' weight norm falls below the threshold. Two
-    texts with cosine >= threshold always share a prefix gram (all shared
-    grams outside one prefix lie in that text's light suffix, whose dot
-    product with a unit vector is below the threshold). So candidates come
-    from an equi-join on prefix grams only. Each text brings its grams along, so a
-    pair is scored where it meets, under the first prefix gram that both have, and
-    only near duplicates leave the join. Text length never prunes a pair.
-    """
-    g = gram_counts(spread(texts, text), text)
-    df = g.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    whole = Window.partitionBy(text)
-    # Suffix weight from this gram to the end, in (rarest first, gram) order; one text per window group.
-    suffix = whole.orderBy("df", "gram").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    w = g.join(df, "gram").withColumn("norm", F.sqrt(F.sum(F.col("c") * F.col("c")).over(whole))) \
-        .withColumn("_suffix", F.sum(F.pow(F.col("c") / F.col("norm"), 2)).over(suffix))
-    vectors = w.groupBy(text).agg(
-        F.map_from_entries(F.collect_list(F.struct("gram", "c"))).alias("grams"), F.first("norm").alias("norm"),
-        F.collect_list(F.when(F.col("_suffix") >= threshold * threshold - 1e-9, F.col("gram"))).alias("prefix"))
-    keyed = vectors.select("*", F.explode("prefix").alias("gram"))
-    a, b = (keyed.select("gram", *[F.col(c).alias(f"{name}_{side}") for c, name in
-                                   ((text, "text"), ("grams", "grams"), ("norm", "norm"), ("prefix", "prefix"))]) for side in "ab")
-    first = F.array_min(F.array_intersect("prefix_a", "prefix_b"))
-    dot = F.aggregate(F.map_entries("grams_a"), F.lit(0).cast("long"), lambda s, x: s + x["value"] * F.coalesce(
-        F.try_element_at("grams_b", x["key"]), F.lit(0).cast("long")))
-    return a.join(b, "gram").where((F.col("text_a") < F.col("text_b")) & (F.col("gram") == first)) \
-        .select("text_a", "text_b", (dot / (F.col("norm_a") * F.col("norm_b"))).alias("cosine")).where(F.col("cosine") >= threshold)
-
-
-def negation_set(text):
-    return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(NEGATION_REGEX), 1)))
+
+def negations(text: str) -> Column:
+    """The distinct negation words of a text, in order."""
+    return F.array_join(F.array_sort(F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(NEGATION_REGEX), 1))), ",")
 
 
 def build_question_cache_matches(question_log: DataFrame, threshold: float = CACHE_THRESHOLD) -> DataFrame:
     texts = question_log.select(F.lower(strip_ws("question")).alias("text")).distinct()
-    pairs = near_duplicate_pairs(texts, threshold)
-    return pairs.where(negation_set(F.col("text_a")) == negation_set(F.col("text_b"))) \
-        .select("text_a", "text_b", F.round("cosine", 6).alias("cosine"))
+    return near_duplicate_pairs(texts, threshold, kind=negations("text")).withColumn("cosine", F.round("cosine", 6))
 
 
 def question_cache_matches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,14 +162,15 @@ WHERE cosine >= 0.92 AND x.ws = y.ws
 
 def build_failing_question_groups(question_log: DataFrame) -> DataFrame:
     """Requests and failures per group of questions that small rewordings lead between."""
-    per_text = question_log.groupBy(F.lower(strip_ws("question")).alias("text")).agg(
+    per_text = numbered(question_log.groupBy(F.lower(strip_ws("question")).alias("text")).agg(
         F.count("*").alias("requests"), F.count_if(~F.col("status").eqNullSafe("success")).alias("failed"),
-        F.max("asked_at").alias("last_asked_at"))
-    groups = connected(build_question_cache_matches(question_log), "text_a", "text_b")
-    grouped = per_text.join(groups, per_text["text"].eqNullSafe(groups["node"]), "left")
-    return grouped.groupBy(F.coalesce("root", "text").alias("group_question")).agg(
-        F.count("*").alias("wordings"), F.sum("requests").alias("requests"), F.sum("failed").alias("failed"),
-        (F.sum("failed") / F.sum("requests")).alias("fail_rate"), F.max("last_asked_at").alias("last_asked_at"))
+        F.max("asked_at").alias("last_asked_at")))
+    texts = per_text.where("text IS NOT NULL").select("id", "text", negations("text").alias("kind"))
+    groups = connected(similar_links(texts, CACHE_THRESHOLD), "a", "b")
+    return per_text.join(groups, per_text["id"] == groups["node"], "left").groupBy(F.coalesce("root", "id").alias("group")).agg(
+        F.min("text").alias("group_question"), F.count("*").alias("wordings"), F.sum("requests").alias("requests"),
+        F.sum("failed").alias("failed"), (F.sum("failed") / F.sum("requests")).alias("fail_rate"),
+        F.max("last_asked_at").alias("last_asked_at")).drop("group")
 
 
 def failing_question_groups(spark: SparkSession, source_dir: str) -> DataFrame:

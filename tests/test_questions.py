@@ -71,3 +71,22 @@ def test_texts_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
     monkeypatch.setattr(q, "TEXTS_PER_TASK", 10)
     assert q.spread(texts, "text").rdd.getNumPartitions() == 7
     assert want and sorted(q.near_duplicate_pairs(texts, 0.9).collect()) == sorted(want)
+
+
+def test_similar_texts_over_many_blocks(spark, odd_dir, monkeypatch):
+    from strata.operators import similar_texts
+    monkeypatch.setattr(similar_texts, "TEXTS_PER_BLOCK", 40)
+    monkeypatch.setattr(similar_texts, "GRAMS_AT_ONCE", 100)
+    assert_same_rows(q.question_cache_matches(spark, odd_dir), q.QUESTION_CACHE_MATCHES_SQL, odd_dir)
+    assert_same_rows(q.failing_question_groups(spark, odd_dir), q.FAILING_QUESTION_GROUPS_SQL, odd_dir)
+
+
+def test_a_large_group_is_linked_without_naming_every_pair(spark, monkeypatch):
+    from strata.plans import questions
+    seen, connected = [], questions.connected
+    monkeypatch.setattr(questions, "connected", lambda links, a, b: seen.append(links.count()) or connected(links, a, b))
+    # Made-up questions: all resemble each other.
+    rows = [(f"show the revenue of every seller in the northern states for shop {i}", "error", None) for i in range(300)]
+    frame = spark.createDataFrame(rows, "question string, status string, asked_at timestamp_ntz")
+    assert [r.wordings for r in questions.build_failing_question_groups(frame).collect()] == [300]
+    assert seen[0] <= 600
