@@ -13,6 +13,8 @@ rerun with the same input leaves the same rows. Row counts are taken with
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +22,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from types import SimpleNamespace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -472,9 +475,44 @@ def list_files(spark: SparkSession, folder: str, with_content: bool = False) ->
     return df.select(*cols, *(["content"] if with_content else []))
 
 
+# Larger Parquet files are hashed line by line, so that no task holds a whole one.
+WHOLE_FILE_BYTES = 256 * 1024 * 1024
+
+
+def sha256_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of one file from its lines (start of their part of the file, size of the file, bytes), in file order."""
+    digest, done, at, size = hashlib.sha256(), -1, 0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        starts, size = [at, *batch["start"].to_pylist()], batch["size"][0].as_py()
+        if any(a > b for a, b in zip(starts, starts[1:])):
+            raise ValueError("the parts of the file came out of order")
+        data = (b"" if done < 0 else b"\n") + b"\n".join(batch["line"].to_pylist())
+        digest.update(data)
+        done, at = max(done, 0) + len(data), starts[-1]
+    if done == size - 1:    # the last line ends with a line break, too
+        digest.update(b"\n")
+    elif done != size:
+        raise ValueError(f"read {done} of {size} bytes")
+    yield pa.RecordBatch.from_pydict({"sha256": [digest.hexdigest()]})
+
+
+def large_file_hash(spark: SparkSession, path: str) -> DataFrame:
+    """(sha256) of one file of any size. The hash is one chain over all bytes, so a single task reads them, a batch of lines at a time."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.col("_metadata.file_block_start").alias("start"), F.col("_metadata.file_size").alias("size"),
+                        F.col("value").cast("binary").alias("line")).coalesce(1).mapInArrow(sha256_of_lines, "sha256 string")
+
+
 def build_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return list_files(spark, folder, with_content=True).select(
-        "file_name", "size_bytes", F.sha2("content", 256).alias("sha256"))
+    whole = lambda files: files.select("file_name", "size_bytes", F.sha2("content", 256).alias("sha256"))
+    manifest = whole(list_files(spark, folder, with_content=True).where(F.col("size_bytes") <= WHOLE_FILE_BYTES))
+    for file in list_files(spark, folder).where(F.col("size_bytes") > WHOLE_FILE_BYTES).collect():
+        path = re.sub(r"([\[\]{}*?\\])", r"\\\1", file.path)
+        manifest = manifest.union(large_file_hash(spark, path).select(F.lit(file.file_name), F.lit(file.size_bytes).cast("long"), "sha256")
+                                  if file.file_name.endswith(".parquet") else whole(list_files(spark, path, with_content=True)))
+    return manifest
 
 
 def file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime as dt
 import hashlib
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,6 +53,22 @@ def test_file_manifest_and_discovery(spark, sf_dir):
                   "leads": (None, "missing", "partial")}
 
 
+def test_large_files_are_hashed_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(w, "WHOLE_FILE_BYTES", 1_000)
+    # Made-up bytes, not real tables.
+    noise = random.Random(5).randbytes(300_000)
+    files = {"a.parquet": noise, "b [1].parquet": noise + b"\n", "c.parquet": b"\n" * 5_000, "small.parquet": b"x\n", "d.csv": noise}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = {r.file_name: (r.size_bytes, r.sha256) for r in w.build_file_manifest(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()}
+
+
 def test_rollup_refresh_skips_unchanged(spark, sf_dir, tmp_path):
     from strata.sources.tables import Sources
     s = Sources(spark, sf_dir)
