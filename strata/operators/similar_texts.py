@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Means over all blocks; long texts make blocks of fewer texts.
 TEXTS_PER_BLOCK = 1_000
+CHARACTERS_PER_BLOCK = 2_000_000
 GRAMS_AT_ONCE = 4_096
 NO_CHARACTER = 0x1FFFFF     # above all code points
 
@@ -67,7 +69,8 @@ def links_of(near: np.ndarray, cosine: np.ndarray, left: np.ndarray, right: np.n
 
 def _meet(texts: DataFrame, threshold: float, found: Callable, schema: str) -> DataFrame:
     """``found`` for every two blocks of ``texts`` (id, text, kind); only texts of one kind are compared."""
-    blocks = texts.count() // TEXTS_PER_BLOCK + 1
+    count, characters = texts.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    blocks = max(count // TEXTS_PER_BLOCK, characters // CHARACTERS_PER_BLOCK) + 1
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))) \
         .select("id", "text", "kind", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
